@@ -1,7 +1,5 @@
 """Models learned from trips: station types, next week's demand and trip durations."""
 
-from datetime import timedelta
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 from georec.analytics.stations import station_legs
 from georec.analytics.trips import SIDES, measured_trips
 from georec.functions.times import DAYPARTS, calendar_date, daypart, daypart_index, is_weekend
-from georec.plans.joins import lookup_join
+from georec.operators.quantiles import for_sketching
 from georec.plans.lineage import materialize, materialize_measured
 
 TEST_DAYS = 7
@@ -118,34 +116,42 @@ def predict_trip_durations(trips: DataFrame) -> DataFrame:
     usable = measured_trips(trips).where(
         F.col("start_time").isNotNull() & (F.col("trip_duration") > 0) & (F.col("distance_m") > 0)
     )
-    last = usable.agg(F.max(calendar_date("start_time"))).first()[0]
-    is_test = calendar_date("start_time") > F.lit(last and last - timedelta(days=TEST_DAYS))
-    features = _duration_features()
-    pace = F.col("trip_duration") / F.col("distance_m")
-    described = usable.withColumn("features", array_to_vector(F.array(features)))
-    train, test = described.where(~is_test), described.where(is_test)
+    last = F.lit(usable.agg(F.max(calendar_date("start_time"))).first()[0]).cast("date")
+    is_test = calendar_date("start_time") > F.date_sub(last, TEST_DAYS)
+    pace = _fit_pace(usable.where(~is_test))
+    return usable.where(is_test).withColumn("predicted_seconds", pace * F.col("distance_m"))
 
-    typical, count = train.agg(F.percentile_approx(pace, 0.5), F.count("*")).first()
+
+def _fit_pace(train: DataFrame) -> Column:
+    """The fitted seconds per metre, as an expression over a trip's columns."""
+    features = _pace_features()
+    pace = F.col("trip_duration") / F.col("distance_m")
+    typical, count = for_sketching(train).agg(F.percentile_approx(pace, 0.5), F.count("*")).first()
     if count < MIN_TRIPS_PER_FEATURE * len(features):
-        predicted_pace = F.lit(typical or DEFAULT_SECONDS_PER_METRE)
-    else:
-        rides = train.where(pace.between(typical / PLAUSIBLE_PACE_RATIO, typical * PLAUSIBLE_PACE_RATIO))
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        test = regression.fit(rides.select("features", F.log(pace).alias("label"))).transform(test)
-        predicted_pace = F.exp("prediction")
-    return test.select(*usable.columns, (predicted_pace * F.col("distance_m")).alias("predicted_seconds"))
-
-
-def _duration_features() -> list[Column]:
-    """What is known when a trip starts. An unknown value counts as 0, the typical case."""
-    log_km = F.log(F.col("distance_m") / 1000)
+        return F.lit(typical or DEFAULT_SECONDS_PER_METRE)
+
+    # Trips with equal features enter the regression as one weighted row.
+    kinds = materialize(
+        train.where(pace.between(typical / PLAUSIBLE_PACE_RATIO, typical * PLAUSIBLE_PACE_RATIO))
+        .groupBy(*[feature.alias(f"feature_{n}") for n, feature in enumerate(features)])
+        .agg(F.avg(F.log(pace)).alias("label"), F.count("*").alias("trips"))
+    )
+    kinds = kinds.withColumn("features", array_to_vector(F.array(kinds.columns[: len(features)])))
+    model = LinearRegression(solver="normal", regParam=1e-4, weightCol="trips").fit(kinds)
+    terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
+    return F.exp(sum((weight * feature for weight, feature in terms), F.lit(model.intercept)))
+
+
+def _pace_features() -> list[Column]:
+    """What is known when a trip starts, in coarse steps. An unknown value counts as 0."""
+    log_km = F.rint(4 * F.log(F.col("distance_m") / 1000)) / 4
     age = F.year("start_time") - F.col("birth_year").cast("long")
     hour = F.hour("start_time")
     weekend = is_weekend("start_time")
     features = [
         log_km,
         F.least(log_km, F.lit(0.0)),
-        F.when(age.between(10, 100), (age - 40) / 10),
+        F.when(age.between(10, 100), F.rint((age - 40) / 10)),
         F.col("user_type") == "Customer",
         F.col("gender") == 1,
         F.col("gender") == 2,

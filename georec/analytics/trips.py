@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from georec.functions.geo import haversine
 from georec.functions.times import daypart, hour_start
-from georec.operators.quantiles import exact_median
+from georec.operators.quantiles import exact_median, for_sketching
 from georec.operators.ranking import top_k, top_k_per_group
 from georec.operators.sequences import with_previous
-from georec.plans.joins import lookup_join
 
 ROUTE = ["start_station_id", "end_station_id"]
 SIDES = ("start", "end")
@@ -88,11 +87,11 @@ def distance_summary() -> list[Column]:
 def trip_distance_stats(trips: DataFrame, exact: bool = False) -> DataFrame:
     """One row of ``distance_summary`` and ``median_m``, an observed distance, sketched or exact."""
     measured = measured_trips(trips)
-    if not exact:
-        median = F.percentile_approx("distance_m", 0.5, MEDIAN_ACCURACY)
-        return measured.agg(*distance_summary(), median.alias("median_m"))
-    median = exact_median(measured.withColumn("whole", F.lit(True)), ["whole"], "distance_m")
-    return measured.agg(*distance_summary()).withColumn("median_m", median.select("median").scalar())
+    if exact:
+        whole = exact_median(measured.withColumn("whole", F.lit(True)), ["whole"], "distance_m")
+        return measured.agg(*distance_summary()).withColumn("median_m", whole.select("median").scalar())
+    median = F.percentile_approx("distance_m", 0.5, MEDIAN_ACCURACY)
+    return for_sketching(measured).agg(*distance_summary(), median.alias("median_m"))
 
 
 def distance_by_rider_type(trips: DataFrame) -> DataFrame:
@@ -101,8 +100,8 @@ def distance_by_rider_type(trips: DataFrame) -> DataFrame:
     distances = measured_trips(trips.where(F.col("start_time").isNotNull())).withColumn(
         "daypart", F.explode(F.array(daypart("start_time"), F.lit("all")))
     )
-    medians = exact_median(distances, group, "distance_m").withColumnRenamed("median", "median_m")
-    return lookup_join(distances.groupBy(*group).agg(*distance_summary()), medians, group)
+    summaries = exact_median(distances, group, "distance_m", *distance_summary())
+    return summaries.withColumnRenamed("median", "median_m")
 
 
 def station_distance_quantiles(trips: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def station_distance_quantiles(trips: DataFrame) -> DataFrame:
     sketch = F.percentile_approx("distance_m", list(quantiles.values()), STATION_QUANTILE_ACCURACY)
     named = [F.col("quantiles")[position].alias(name) for position, name in enumerate(quantiles)]
     return (
-        measured_trips(trips)
+        for_sketching(measured_trips(trips))
         .groupBy(F.col("start_station_id").alias("station_id"))
         .agg(F.count("*").alias("trips"), sketch.alias("quantiles"))
         .select("station_id", "trips", *named)

@@ -5,11 +5,11 @@ zone, and points outside every zone have the null zone. Trips are summed per dis
 the lookup, so its cost follows the number of stations and not the number of trips.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georec.analytics.stations import POINT
-from georec.analytics.trips import changes_station, count_sides, distance_m, legs
+from georec.analytics.trips import SIDES, changes_station, count_sides, distance_m, legs
 from georec.functions.times import calendar_date, daypart, hour_start, is_weekend
 from georec.operators.ranking import top_k_per_group
 from georec.operators.spatial.polygons import ZoneIndex, assign_zones
@@ -110,27 +110,20 @@ def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_daypart_means(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """``active_days`` and ``mean_trips`` on them per side, zone, kind of day and daypart."""
-    points = (
-        legs(trips)
-        .where(F.col("time").isNotNull())
-        .groupBy("side", *POINT, calendar_date("time").alias("date"), daypart("time").alias("daypart"))
-        .agg(F.count("*").alias("legs"))
-    )
+    periods = {"date": calendar_date("time"), "daypart": daypart("time")}
     return (
-        assign_zones(points, zones)
-        .groupBy("side", "zone_name", "date", "daypart")
-        .agg(F.sum("legs").alias("legs"))
+        _traffic_per_period(trips, ZoneIndex.build(zones), periods)
+        .withColumnsRenamed({"starts": "start", "ends": "end"})
+        .unpivot(["zone_name", *periods], list(SIDES), "side", "legs")
+        .where(F.col("legs") > 0)
         .groupBy("side", "zone_name", is_weekend("date").alias("is_weekend"), "daypart")
         .agg(F.count("*").alias("active_days"), F.avg("legs").alias("mean_trips"))
     )
 
 
-def zone_hourly_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """``starts`` and ``ends`` per zone and ``hour_start``; ``trips`` may be a stream."""
-    timed = legs(trips).where(F.col("time").isNotNull())
-    points = timed.select("side", *POINT, hour_start("time").alias("hour_start"))
-    hours = assign_zones(points, zones).groupBy("zone_name", "hour_start")
-    return hours.agg(*count_sides("starts", "ends"))
+def zone_hourly_traffic(trips: DataFrame, index: ZoneIndex) -> DataFrame:
+    """``starts`` and ``ends`` per zone and ``hour_start``."""
+    return _traffic_per_period(trips, index, {"hour_start": hour_start("time")})
 
 
 def busiest_stations(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
@@ -148,6 +141,17 @@ def busiest_stations(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFra
     return shares.select("zone_name", "rank", "station_id", "traffic", "share_of_zone")
 
 
+def _traffic_per_period(trips: DataFrame, index: ZoneIndex, periods: dict[str, Column]) -> DataFrame:
+    timed = legs(trips).where(F.col("time").isNotNull()).withColumns(periods)
+    counts = timed.groupBy(*POINT, *periods).agg(*count_sides("starts", "ends"))
+    point_zones = index.assign(timed.select(*POINT).distinct())
+    return (
+        lookup_join(counts, point_zones, POINT)
+        .groupBy("zone_name", *periods)
+        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    )
+
+
 def _with_share(rows: DataFrame, whole: DataFrame, key: str, value: str, name: str) -> DataFrame:
     totals = whole.groupBy(key).agg(F.sum(value).alias("_total"))
     return lookup_join(rows, totals, key).withColumn(name, F.col(value) / F.col("_total"))

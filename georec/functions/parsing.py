@@ -23,19 +23,21 @@ PLAIN_FORMATS = {
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def split_csv(line: Column) -> Column:
-    """The fields of one CSV record, still in their quotes. An unclosed quote ends with the line."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV record, null where empty. An unclosed quote ends with the line."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.transform(F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")), _unquote)
 
 
-def unquote_csv(field: Column) -> Column:
-    """The text of one field from ``split_csv``; null if it is empty."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
+def _unquote(field: Column) -> Column:
+    simple = F.substring_index(F.substr(field, F.lit(2)), '"', 1)
+    inside = F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1)
+    after_quote = F.substr(field, F.length(inside) + 3)
     return (
         F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
+        .when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == F.length(field), simple)
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after_quote))
     )
 
 
@@ -46,11 +48,8 @@ def is_plain(text: Column, data_type: str) -> Column:
 
 def parse_plain(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type``; null unless it is plainly written and fits the type."""
-    value = F.trim(text).try_cast(data_type)
-    readable = is_plain(text, data_type)
-    if data_type == "double":
-        readable &= F.abs(value) < float("inf")
-    return F.when(readable, value)
+    value = F.when(is_plain(text, data_type), text).try_cast(data_type)
+    return F.when(F.abs(value) < float("inf"), value) if data_type == "double" else value
 
 
 def parse_json_object(line: Column, schema: StructType) -> Column:

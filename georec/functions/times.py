@@ -21,7 +21,7 @@ def daypart_index(time: Column | str) -> Column:
 
 def daypart(time: Column | str) -> Column:
     """``night``, ``morning``, ``day`` or ``evening``; null for a null time."""
-    return F.lit(list(DAYPARTS))[daypart_index(time)]
+    return F.get(F.lit(list(DAYPARTS)), daypart_index(time))
 
 
 def calendar_date(time: Column | str) -> Column:

@@ -2,73 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from georec.plans.joins import lookup_join
-from georec.plans.lineage import materialize_measured
+from georec.plans.lineage import materialize
 
-SKETCH_ACCURACY = 10_000
+SKETCHES_PER_CORE = 4
+
+
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """Cap the number of tasks, because one reducer merges a sketch from each of them."""
+    return frame.coalesce(SKETCHES_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
 
 
 def exact_median(
-    frame: DataFrame, group: Sequence[str], value: str, sort_rows: int = 200_000
+    frame: DataFrame, group: Sequence[str], value: str, *others: Column, accuracy: int = 20_000
 ) -> DataFrame:
-    """Per group, as ``median``, the non-null ``value`` at position n/2 rounded up.
+    """Per group, the aggregates ``others`` and as ``median`` the value at position n/2 rounded up.
 
-    Every group has a bracket ``[low, high]`` known to hold its median. While more than
-    ``sort_rows`` values lie strictly inside a bracket, a quantile sketch of them narrows it a few
-    thousand times. Only the values left inside are sorted; the others are merely counted.
+    Rows with a null ``value`` are ignored. A quantile sketch brackets the median, and values
+    beyond the bracket are then counted at its ends, which leaves the median where it is. What
+    remains to be sorted are the distinct values in between, about ``4 / accuracy`` of the group.
     """
-    values = frame.select(*group, F.col(value).alias("_value")).dropna(subset="_value")
-    brackets = values.groupBy(*group).agg(
-        F.lit(float("-inf")).alias("low"),
-        F.lit(float("inf")).alias("high"),
-        F.ceil(F.count("*") / 2).alias("wanted"),
-        F.lit(0).alias("up_to_low"),
-        F.count("*").alias("inside"),
-    )
-    position = F.col("wanted") - F.col("up_to_low")
-    is_open = position.between(1, F.col("inside"))
-    is_inside = (F.col("_value") > F.col("low")) & (F.col("_value") < F.col("high"))
-
-    while True:
-        brackets, measured = materialize_measured(
-            brackets, wide=F.count_if(is_open & (F.col("inside") > sort_rows))
-        )
-        inner = lookup_join(values, brackets.where(is_open), group).where(is_inside)
-        if not measured["wide"]:
-            break
-        brackets = (
-            lookup_join(values, _narrow(brackets, inner, group), group)
-            .groupBy(*group, "low", "high", "wanted")
-            .agg(
-                F.count_if(F.col("_value") <= F.col("low")).alias("up_to_low"),
-                F.count_if(is_inside).alias("inside"),
-            )
-        )
-
-    in_order = F.row_number().over(Window.partitionBy(*group).orderBy("_value"))
-    sorted_out = inner.withColumn("_position", in_order).where(F.col("_position") == position)
-    edge = F.when(position < 1, F.col("low")).otherwise(F.col("high"))
-    return sorted_out.select(*group, F.col("_value").alias("median")).unionByName(
-        brackets.where(~is_open).select(*group, edge.alias("median"))
-    )
-
-
-def _narrow(brackets: DataFrame, inner: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Move both ends to sketch quantiles that lie beyond the sketch's error from the median."""
-    steps = SKETCH_ACCURACY
-    fractions = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
-    sketches = inner.groupBy(*group).agg(
-        F.percentile_approx("_value", fractions, 2 * SKETCH_ACCURACY).alias("marks")
-    )
-    step = (F.col("wanted") - F.col("up_to_low")) / F.greatest("inside", F.lit(1)) * steps
-    below = F.get("marks", F.greatest(F.floor(step) - 2, F.lit(0)).try_cast("int"))
-    above = F.get("marks", F.least(F.ceil(step) + 2, F.lit(steps)).try_cast("int"))
-    return lookup_join(brackets, sketches, group, "left").select(
-        *group,
-        F.coalesce(below, "low").alias("low"),
-        F.coalesce(above, "high").alias("high"),
-        "wanted",
+    values = frame.where(F.col(value).isNotNull())
+    margin = min(2 / accuracy, 0.5)
+    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
+    summaries = materialize(for_sketching(values).groupBy(*group).agg(bracket, *others))
+
+    clamped = F.greatest(F.col("_bracket")[0], F.least(F.col("_bracket")[1], value))
+    whole = Window.partitionBy(*group)
+    past_half = 2 * F.sum("count").over(whole.orderBy("median")) >= F.sum("count").over(whole)
+    medians = (
+        lookup_join(values.select(*group, value), summaries, group)
+        .groupBy(*group, clamped.alias("median"))
+        .count()
+        .withColumn("_past_half", past_half)
+        .where("_past_half")
+        .groupBy(*group)
+        .agg(F.min("median").alias("median"))
     )
+    return lookup_join(medians, summaries, group).select(*summaries.drop("_bracket").columns, "median")

@@ -22,7 +22,8 @@ def summarise_cells(points: DataFrame, *keys: str) -> DataFrame:
     """
     anchor = [F.min("id").alias("id"), *[F.min_by(c, "id").alias(c) for c in ("lat", "lon")]]
     cells = points.groupBy(*keys).agg(F.count("*").alias("members"), *anchor, *grid.extent())
-    return cells.withColumn("radius", chord_to_arc_km(Box.of_cell().span(Box.at(grid.position()))))
+    radius = chord_to_arc_km(Box.of_cell().span(Box.at("xyz")))
+    return grid.with_position(cells).withColumn("radius", radius).drop("xyz")
 
 
 def narrow_to_point_pairs(

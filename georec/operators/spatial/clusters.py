@@ -34,7 +34,7 @@ def linkage_clusters(points: DataFrame, step_km: float, direct_pairs: int = 1024
     located, counted = materialize_measured(located.withColumn("cell", grid.cube_name("xyz", width)))
     cells = materialize(summarise_cells(located, "cell"))
 
-    close = materialize(_close_cells(cells, step_km))
+    close = materialize(_close_cells(cells, width, step_km))
     sure = close.where("anchors_link").select("cell_a", "cell_b")
     labels = _merge(cells.select("cell", "id", "members", F.col("cell").alias("label")), sure)
     labels = materialize(labels)
@@ -69,12 +69,11 @@ def linkage_clusters(points: DataFrame, step_km: float, direct_pairs: int = 1024
     return lookup_join(located, by_cell, "cell").select("id", "cluster_id", "cluster_size")
 
 
-def _close_cells(cells: DataFrame, step_km: float) -> DataFrame:
+def _close_cells(cells: DataFrame, width: float, step_km: float) -> DataFrame:
     """Pairs of cells whose boxes are within a step; a cell has only a few dozen such neighbours."""
-    reach = 3 * step_km
-    anchors = grid.with_position(cells)
-    probes = grid.cover(suffixed(anchors, "_a"), "xyz_a", reach, 2 * reach)
-    members = suffixed(anchors, "_b").withColumn("cell", grid.cube_key("xyz_b", 2 * reach))
+    reach = step_km + width
+    probes = grid.cover(suffixed(cells, "_a"), "low_a", reach, 2 * reach)
+    members = suffixed(cells, "_b").withColumn("cell", grid.cube_key("low_b", 2 * reach))
     return (
         probes.join(members.hint("merge"), "cell")
         .where(F.col("id_a") < F.col("id_b"))

@@ -16,6 +16,8 @@ from georec.plans.concurrency import side_by_side
 from georec.plans.joins import lookup_join, suffixed
 from georec.plans.lineage import materialize, materialize_measured
 
+# Cells this much wider than the search radius spare most points a look at neighbouring cells.
+RADII_PER_CELL = 8
 # A few hundred cubes of this width cover the globe.
 CONTINENTAL_CELL_KM = 2048.0
 # Close to the antipode, great-circle distances are good to a few decimetres only.
@@ -49,7 +51,7 @@ def _closest(points: DataFrame, k: int, group: str | None) -> DataFrame:
     """Compare each point with those in touching cells of a grid that just fits the answer.
 
     Consecutive points along a space-filling curve are real pairs, so the k-th shortest step bounds
-    the answer. Cells of that width hold only a few points each, or there would be shorter steps.
+    the answer. Cells of that scale hold only a few points each, or there would be shorter steps.
     """
     run = Window.partitionBy("run", "scope").orderBy("curve", "id")
     step = haversine("lat", "lon", F.lag("lat").over(run), F.lag("lon").over(run))
@@ -63,7 +65,7 @@ def _closest(points: DataFrame, k: int, group: str | None) -> DataFrame:
     bounds = materialize(shortest.groupBy("scope").agg(F.max("step").alias("radius")))
 
     bounded = lookup_join(points, bounds, "scope")
-    width = 2 * (F.col("radius") + SLACK_KM)
+    width = RADII_PER_CELL * (F.col("radius") + SLACK_KM)
     probes = grid.cover(bounded, "xyz", "radius", width)
     members = bounded.withColumn("cell", grid.cube_key("xyz", width))
     keys = ["scope", "cell"]

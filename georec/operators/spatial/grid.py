@@ -4,6 +4,7 @@ Positions are Cartesian kilometres, so the poles and longitude 180 need no speci
 is never longer than its arc, which makes a search by chord safe for great-circle distances.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,40 +20,45 @@ SLACK_KM = 1e-8
 
 
 class Box(NamedTuple):
-    """An axis-parallel box between two positions."""
+    """An axis-parallel box between the positions in two columns."""
 
-    low: Column
-    high: Column
+    low: str
+    high: str
 
     @classmethod
-    def at(cls, point: Column | str) -> "Box":
+    def at(cls, point: str) -> "Box":
         """The box that is a single position."""
-        return cls(as_column(point), as_column(point))
+        return cls(point, point)
 
     @classmethod
     def of_cell(cls, suffix: str = "") -> "Box":
         """The box in the columns that ``extent`` made."""
-        return cls(F.col(f"low{suffix}"), F.col(f"high{suffix}"))
+        return cls(f"low{suffix}", f"high{suffix}")
 
     def gap(self, other: "Box") -> Column:
         """The shortest chord between the two boxes."""
-        zero = F.lit(0.0)
         return _length(
-            [F.greatest(self.low[a] - other.high[a], other.low[a] - self.high[a], zero) for a in AXES]
+            f"greatest({self.low}.{a} - {other.high}.{a}, {other.low}.{a} - {self.high}.{a}, 0)"
+            for a in AXES
         )
 
     def span(self, other: "Box") -> Column:
         """The longest chord between the two boxes."""
         return _length(
-            [F.greatest(self.high[a] - other.low[a], other.high[a] - self.low[a]) for a in AXES]
+            f"greatest({self.high}.{a} - {other.low}.{a}, {other.high}.{a} - {self.low}.{a})"
+            for a in AXES
         )
 
 
 def position(lat: str = "lat", lon: str = "lon") -> Column:
     """A point as a struct of ``x``, ``y`` and ``z``."""
     phi, lam = F.radians(lat), F.radians(lon)
-    unit = [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
-    return _vector([value * EARTH_RADIUS_KM for value in unit])
+    from_axis = EARTH_RADIUS_KM * F.cos(phi)
+    return F.struct(
+        (from_axis * F.cos(lam)).alias("x"),
+        (from_axis * F.sin(lam)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(phi)).alias("z"),
+    )
 
 
 def with_position(points: DataFrame) -> DataFrame:
@@ -60,9 +66,9 @@ def with_position(points: DataFrame) -> DataFrame:
     return points.withColumn("xyz", position())
 
 
-def chord(a: Column | str, b: Column | str) -> Column:
+def chord(a: str, b: str) -> Column:
     """The straight-line kilometres between two positions."""
-    return _length([as_column(a)[axis] - as_column(b)[axis] for axis in AXES])
+    return _length(f"{a}.{axis} - {b}.{axis}" for axis in AXES)
 
 
 def pair_distance() -> Column:
@@ -73,44 +79,31 @@ def pair_distance() -> Column:
 def extent() -> list[Column]:
     """Aggregates for the ``low`` and ``high`` corners of the box around a group's ``xyz``."""
     return [
-        _vector([F.min(f"xyz.{axis}") for axis in AXES]).alias("low"),
-        _vector([F.max(f"xyz.{axis}") for axis in AXES]).alias("high"),
+        F.struct(*[extreme(f"xyz.{axis}").alias(axis) for axis in AXES]).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
     ]
 
 
-def cube_index(point: Column | str, width: ColumnLike) -> list[Column]:
-    """The three grid coordinates of the cube that holds ``point``."""
-    return [F.floor(as_column(point)[axis] / as_column(width)) for axis in AXES]
-
-
-def cube_name(point: Column | str, width: ColumnLike) -> Column:
+def cube_name(point: str, width: ColumnLike) -> Column:
     """A string that identifies the cube holding ``point`` among the cubes of its width."""
-    return F.concat_ws(",", *cube_index(point, width))
+    return F.concat_ws(",", *_cube_index(point, width))
 
 
-def cube_key(point: Column | str, width: ColumnLike) -> Column:
+def cube_key(point: str, width: ColumnLike) -> Column:
     """A compact join key for the cube holding ``point``; a collision only adds candidates."""
-    return F.xxhash64(as_column(width).cast("double"), *cube_index(point, width))
+    return F.xxhash64(as_column(width).cast("double"), *_cube_index(point, width))
 
 
 def cover(frame: DataFrame, point: str, radius: ColumnLike, width: ColumnLike) -> DataFrame:
-    """Repeat each row for every ``cell``, a ``cube_key``, that may hold a point within reach."""
-    centre, width = F.col(point), as_column(width).cast("double")
-    reach = as_column(radius) + SLACK_KM
-    steps = [F.col(f"_step_{axis}") for axis in AXES]
+    """Repeat each row for every ``cell``, a ``cube_key``, within ``radius`` along all axes."""
+    width, reach = as_column(width).cast("double"), as_column(radius) + SLACK_KM
     covered = frame
     for axis in AXES:
-        first, last = F.floor((centre[axis] - reach) / width), F.floor((centre[axis] + reach) / width)
-        covered = covered.withColumn(f"_step_{axis}", F.explode(F.sequence(first, last)))
-
-    cube = Box(_vector([s * width for s in steps]), _vector([(s + 1) * width for s in steps]))
-    core = Box.at(_vector([F.lit(0.0)] * len(AXES)))
-    meets_surface = F.lit(EARTH_RADIUS_KM).between(
-        cube.gap(core) - SLACK_KM, cube.span(core) + SLACK_KM
-    )
-    return covered.where(meets_surface & (cube.gap(Box.at(centre)) <= reach)).select(
-        *frame.columns, F.xxhash64(width, *steps).alias("cell")
-    )
+        centre = F.col(f"{point}.{axis}")
+        steps = F.sequence(F.floor((centre - reach) / width), F.floor((centre + reach) / width))
+        covered = covered.withColumn(f"_step_{axis}", F.explode(steps))
+    key = F.xxhash64(width, *[f"_step_{axis}" for axis in AXES])
+    return covered.select(*frame.columns, key.alias("cell"))
 
 
 def curve_order() -> Column:
@@ -123,10 +116,9 @@ def curve_order() -> Column:
     return spread_bits((F.col("lat") + 90) / 180) * 2 + spread_bits((F.col("lon") + 180) / 360)
 
 
-def _vector(values: list[Column]) -> Column:
-    return F.struct(*[value.alias(axis) for value, axis in zip(values, AXES, strict=True)])
+def _cube_index(point: str, width: ColumnLike) -> list[Column]:
+    return [F.floor(F.col(f"{point}.{axis}") / as_column(width)) for axis in AXES]
 
 
-def _length(sides: list[Column]) -> Column:
-    x, y, z = sides
-    return F.sqrt(x * x + y * y + z * z)
+def _length(sides: Iterable[str]) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({side}, 2)" for side in sides)))

@@ -57,7 +57,8 @@ def nearest_neighbours(
             haversine("origin_lat", "origin_lon", "lat", "lon").alias("distance_km"),
         )
     )
-    return top_k_per_group(candidates, ["lat", "lon"], [ranking_key("distance_km"), "id"], k)
+    ranked = top_k_per_group(candidates, ["lat", "lon"], [ranking_key("distance_km"), "id"], k)
+    return ranked.select("lat", "lon", "rank", "id", "distance_km")
 
 
 def _search_circles(origins: DataFrame, targets: DataFrame, k: int) -> DataFrame:

@@ -12,8 +12,10 @@ MAX_CONCURRENT_JOBS = 8
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run ``actions`` in threads that keep the caller's job group; results come in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,7 +16,7 @@ def hash_bucket(buckets: int | Column, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 
-def in_buckets(frame: DataFrame, buckets: int, *columns: str) -> DataFrame:
-    """Hash rows into a ``bucket`` column and give every bucket a partition of its own."""
-    bucketed = frame.withColumn("bucket", hash_bucket(buckets, *columns))
-    return bucketed.repartitionById(buckets, "bucket")
+def in_buckets(frame: DataFrame, key: str, tasks: int, buckets: int) -> GroupedData:
+    """Group rows into at least ``buckets`` hash buckets of ``key``, equally many for each task."""
+    bucket = hash_bucket(tasks * max(1, math.ceil(buckets / tasks)), key)
+    return frame.withColumn("bucket", bucket).repartitionById(tasks, "bucket").groupBy("bucket")

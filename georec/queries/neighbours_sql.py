@@ -162,20 +162,21 @@ QUALIFY rank <= 10"""
 YEARLY_BASELINE_BACKTEST = f"""
 WITH {_RATED},
 dated AS (SELECT *, year({RATING_TIME})::INT AS rating_year FROM rated WHERE rated_at IS NOT NULL),
+past AS (
+    SELECT years.rating_year, user_id, movie_id, rating
+    FROM (SELECT DISTINCT rating_year FROM dated) years
+    JOIN dated ON dated.rating_year < years.rating_year),
 means AS (
-    SELECT rating_year, rating,
-           avg(rating) OVER (ORDER BY rating_year
-                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overall,
-           avg(rating) OVER (PARTITION BY movie_id ORDER BY rating_year
-                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS of_movie,
-           avg(rating) OVER (PARTITION BY user_id ORDER BY rating_year
-                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS of_user
-    FROM dated),
+    FROM dated
+    JOIN (SELECT rating_year, avg(rating) AS overall FROM past GROUP BY ALL) USING (rating_year)
+    LEFT JOIN (SELECT rating_year, movie_id, avg(rating) AS of_movie FROM past GROUP BY ALL)
+         USING (rating_year, movie_id)
+    LEFT JOIN (SELECT rating_year, user_id, avg(rating) AS of_user FROM past GROUP BY ALL)
+         USING (rating_year, user_id)),
 guesses AS (
     SELECT *, unnest(['global_mean', 'item_mean', 'user_mean']) AS model,
            unnest([overall, of_movie, of_user]) AS guess
-    FROM means
-    WHERE overall IS NOT NULL)
+    FROM means)
 SELECT rating_year, model, count(*) AS test_rows, count(*) - count(guess) AS cold_rows,
        sqrt(avg(pow(rating - coalesce(guess, overall), 2))) AS rmse
 FROM guesses

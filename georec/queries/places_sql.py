@@ -11,7 +11,7 @@ points AS (
     FROM places
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)"""
 
-_PAIRS = f"""{_POINTS},
+PAIRS = f"""{_POINTS},
 pairs AS (
     SELECT a.id AS id_a, b.id AS id_b, a.place_name AS name_a, b.place_name AS name_b,
            {_DISTANCE} AS distance_km
@@ -25,7 +25,7 @@ stations AS (
     GROUP BY ALL)"""
 
 PLACE_PROXIMITY_REPORT = f"""
-WITH {_PAIRS},
+WITH {PAIRS},
 lists AS (
     (SELECT 'nearest' AS kind, id AS id_a, NULL::BIGINT AS id_b, place_name AS name_a,
             NULL::VARCHAR AS name_b,
@@ -43,7 +43,7 @@ SELECT kind,
 FROM lists
 QUALIFY rank <= 10"""
 
-PLACE_PAIRS_WITHIN_RADIUS = f"WITH {_PAIRS} SELECT * FROM pairs WHERE distance_km <= 0.1"
+PLACE_PAIRS_WITHIN_RADIUS = f"WITH {PAIRS} SELECT * FROM pairs WHERE distance_km <= 0.1"
 
 CLOSEST_DISTINCT_SITES = f"""
 WITH {_POINTS},

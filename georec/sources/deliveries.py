@@ -3,23 +3,62 @@
 The parsers keep those four columns and add the typed ones and ``is_malformed``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from georec.functions import parsing
 from georec.plans.joins import lookup_join
-from georec.plans.lineage import materialize_measured
+from georec.plans.lineage import materialize, materialize_measured
 from georec.sources import schemas
 
 LINE_COLUMNS = schemas.DELIVERED_LINES.names
+LINE_IDS_PER_SECOND = 2**31
 
 # The word that the feeds write for a missing value.
 NULL_WORD = "NULL"
+_NO_VALUE = rf"\A *+(?:{NULL_WORD})? *+\z"
+
 # The types that a column can be inferred to have, from the narrowest.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as delivered lines. Large files are read and numbered block by block.
+
+    A ``line_id`` starts with the second in which its file was written, so ids ascend in order of
+    delivery even across separate calls.
+    """
+    block = ["file_modification_time", "file_path", "file_block_start"]
+    raw = materialize(
+        spark.read.text(path).select(
+            *[f"_metadata.{name}" for name in (*block, "file_name")],
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("raw_line"),
+        )
+    )
+
+    def lines_before(scope: Column | str) -> Column:
+        return F.sum("lines").over(Window.partitionBy(scope).orderBy(*block)) - F.col("lines")
+
+    second = F.unix_seconds("file_modification_time")
+    shifts = (
+        raw.groupBy(*block)
+        .agg((1 - F.min("serial")).alias("shift"), F.count("*").alias("lines"))
+        .select(
+            *block,
+            (F.col("shift") + lines_before("file_path")).alias("to_line_no"),
+            (F.col("shift") + lines_before(second) + second * LINE_IDS_PER_SECOND).alias("to_id"),
+        )
+    )
+    return lookup_join(raw, shifts, block).select(
+        (F.col("serial") + F.col("to_id")).alias("line_id"),
+        "file_name",
+        (F.col("serial") + F.col("to_line_no")).cast("int").alias("line_no"),
+        "raw_line",
+    )
+
+
 def parse_csv_lines(
     lines: DataFrame, schema: StructType, *, header: bool, null_word_in_text: bool = False
 ) -> DataFrame:
@@ -29,23 +68,21 @@ def parse_csv_lines(
     its other fields. Empty fields are null, as is ``NULL`` except, by default, in text columns.
     """
     records = _non_blank(lines.where(F.col("line_no") > 1) if header else lines)
-    texts = records.withColumn("fields", parsing.split_csv(F.col("raw_line"))).select(
-        *LINE_COLUMNS,
-        F.size("fields").alias("field_count"),
-        *[parsing.unquote_csv(F.get("fields", at)).alias(f"text_{at}") for at in range(len(schema))],
-    )
+    texts = records.withColumn("fields", parsing.csv_fields(F.col("raw_line")))
 
-    values, is_malformed = {}, F.col("field_count") != len(schema)
+    values, is_malformed = {}, F.size("fields") != len(schema)
     for position, field in enumerate(schema):
-        text, data_type = F.col(f"text_{position}"), field.dataType.simpleString()
+        text, data_type = F.get("fields", position), field.dataType.simpleString()
         if data_type == "string":
             values[field.name] = F.when(text != NULL_WORD, text) if null_word_in_text else text
         else:
             values[field.name] = parsing.parse_plain(text, data_type)
-            is_given = text.isNotNull() & ~F.trim(text).isin("", NULL_WORD)
-            is_malformed |= is_given & F.col(field.name).isNull()
+            is_malformed |= F.col(field.name).isNull() & ~text.rlike(_NO_VALUE)
     return texts.withColumns(values).select(
-        *LINE_COLUMNS, *schema.names, "field_count", is_malformed.alias("is_malformed")
+        *LINE_COLUMNS,
+        *schema.names,
+        F.size("fields").alias("field_count"),
+        F.coalesce(is_malformed, F.lit(False)).alias("is_malformed"),
     )
 
 
@@ -63,11 +100,8 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     column = ["file_name", "column_pos"]
 
     def fields(rows: DataFrame) -> DataFrame:
-        split = F.posexplode(parsing.split_csv(F.col("raw_line"))).alias("position", "field")
-        text = parsing.unquote_csv(F.col("field")).alias("text")
-        return rows.select("file_name", split).select(
-            "file_name", (F.col("position") + 1).alias("column_pos"), text
-        )
+        split = F.posexplode(parsing.csv_fields(F.col("raw_line"))).alias("position", "text")
+        return rows.select("file_name", split).withColumn("column_pos", F.col("position") + 1)
 
     headers = fields(lines.groupBy("file_name").agg(F.min_by("raw_line", "line_id").alias("raw_line")))
     widest = (
@@ -75,10 +109,11 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         .groupBy(*column)
         .agg(F.max(_type_width(F.col("text"))).alias("width"), F.count("text").alias("num_values"))
     )
+    type_name = F.get(F.lit(list(INFERRED_TYPES)), "width")
     return headers.join(widest, column, "left").select(
         *column,
         F.coalesce("text", F.lit("")).alias("column_name"),
-        F.coalesce(F.lit(list(INFERRED_TYPES))[F.col("width")], F.lit("string")).alias("inferred_type"),
+        F.coalesce(type_name, F.lit("string")).alias("inferred_type"),
         F.zeroifnull("num_values").alias("num_values"),
     )
 

@@ -1,6 +1,6 @@
 """A stored table fed by a stream, exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from georec.plans.lineage import materialize
-from georec.sources.stored import StoredTable, empty_frame, greatest_by
+from georec.sources.stored import Merge, StoredTable, empty_frame, greatest_by
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -24,37 +24,48 @@ STATE_SETTINGS = {
 }
 
 
+def latest_batch(*keys: str) -> Merge:
+    """Upsert rule for a streaming aggregate, whose every batch holds final values for its keys."""
+    return greatest_by(keys, ["batch_id"])
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """The rows of the stream ``changes``, kept in ``folder`` together with the stream's checkpoint.
 
-    With ``keys`` each batch is upserted, and of the rows of one key the greatest by ``newest``
-    stays; without, batches are appended. ``enrich`` transforms a batch before it is stored.
-    ``publish`` derives from the whole table what readers see, anew after each batch.
+    Each batch passes through ``per_batch`` and is then upserted by the rule ``merge``, or appended
+    if there is none. ``publish`` derives what readers see from the whole table after each batch.
 
     Batch n becomes commit n + 1, so a batch that Spark replays after a stop is recognised.
     """
 
     changes: DataFrame
     folder: str
-    keys: Sequence[str] = ()
-    newest: Sequence[str] = ("batch_id",)
-    enrich: Step | None = None
+    merge: Merge | None = None
+    per_batch: Step | None = None
     publish: Step | None = None
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Start or resume the job, with any arguments of ``DataStreamWriter.trigger``."""
+    def start(self, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start or resume the job, with any arguments of ``DataStreamWriter.trigger``.
+
+        ``state_partitions`` defaults to the session's shuffle partitions. Spark fixes it for good
+        at the first start, and every partition costs a little in every batch.
+        """
+        spark = self.changes.sparkSession
+        settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
-            self.changes.writeStream.outputMode("update" if self.keys else "append")
+            self.changes.writeStream.outputMode("update" if self.merge else "append")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store)
         )
-        with _defaults(self.changes.sparkSession, STATE_SETTINGS):
+        with _configured(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
         """The result as of the last completed batch."""
@@ -67,11 +78,10 @@ class LiveTable:
     def _table(self) -> StoredTable:
         spark = self.changes.sparkSession
         schema = self._rows(empty_frame(spark, self.changes.schema), 0).schema
-        merge = greatest_by(self.keys, self.newest) if self.keys else None
-        return StoredTable(spark, f"{self.folder}/table", schema, merge)
+        return StoredTable(spark, f"{self.folder}/table", schema, self.merge)
 
     def _rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = self.enrich(batch) if self.enrich else batch
+        rows = self.per_batch(batch) if self.per_batch else batch
         return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
@@ -90,13 +100,16 @@ class LiveTable:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, just long enough for a query to copy them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply ``settings`` just long enough for a starting query to copy them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -8,13 +8,14 @@ from georec.analytics.products import monthly_low_ratings, product_titles
 from georec.plans.lineage import materialize
 from georec.recommend.factorization import FactorModel
 from georec.recommend.ratings import CELL
-from georec.streaming.live_table import LiveTable
+from georec.sources.stored import greatest_by
+from georec.streaming.live_table import LiveTable, latest_batch
 
 
 def current_ratings(ratings: DataFrame, folder: str) -> LiveTable:
     """Each user's latest rating of each item; ties go to the highest rating."""
     rated = ratings.where(F.col("rating").isNotNull())
-    return LiveTable(rated, folder, CELL, newest=["rated_at", "rating"])
+    return LiveTable(rated, folder, greatest_by(CELL, ["rated_at", "rating"]))
 
 
 def genre_leaders(ratings: DataFrame, folder: str, items: DataFrame, k: int = 10) -> LiveTable:
@@ -26,7 +27,7 @@ def genre_leaders(ratings: DataFrame, folder: str, items: DataFrame, k: int = 10
     def leaders(totals: DataFrame) -> DataFrame:
         return best_rated_per_genre(totals_by_genre(totals, items), k).drop("rank")
 
-    return LiveTable(item_totals(ratings), folder, ["item_id"], publish=leaders)
+    return LiveTable(item_totals(ratings), folder, latest_batch("item_id"), publish=leaders)
 
 
 def low_rating_watch(ratings: DataFrame, folder: str, meta: DataFrame) -> LiveTable:
@@ -37,7 +38,7 @@ def low_rating_watch(ratings: DataFrame, folder: str, meta: DataFrame) -> LiveTa
     def with_titles(months: DataFrame) -> DataFrame:
         return months.join(titles, "asin", "left").select(*keys, "title", *months.drop(*keys).columns)
 
-    return LiveTable(monthly_low_ratings(ratings), folder, keys, enrich=with_titles)
+    return LiveTable(monthly_low_ratings(ratings), folder, latest_batch(*keys), per_batch=with_titles)
 
 
 def scored_ratings(ratings: DataFrame, folder: str, model_folder: str) -> LiveTable:
@@ -51,4 +52,4 @@ def scored_ratings(ratings: DataFrame, folder: str, model_folder: str) -> LiveTa
             *batch.columns, source.alias("source"), prediction.alias("prediction")
         )
 
-    return LiveTable(ratings, folder, enrich=score)
+    return LiveTable(ratings, folder, per_batch=score)

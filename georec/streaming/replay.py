@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from georec.plans.lineage import new_folder
+from georec.plans.partitions import task_count
 from georec.sources import filesystem
 from georec.streaming.live_table import LiveTable
 
+ROWS_PER_STATE_PARTITION = 20_000_000
+
 
 def replay(
     rows: DataFrame, job: Callable[[DataFrame, str], LiveTable], batches: int = 3
@@ -23,6 +26,7 @@ def replay(
     staging, inbox = f"{folder}/staging", f"{folder}/inbox"
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % batches)
     dealt.write.partitionBy("delivery").parquet(staging)
+    state_partitions = task_count(spark, rows.count(), ROWS_PER_STATE_PARTITION)
 
     filesystem.create_folder(spark, inbox)
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
@@ -30,5 +34,5 @@ def replay(
     for name in filesystem.list_names(spark, staging):
         if name.startswith("delivery="):
             filesystem.move(spark, f"{staging}/{name}", f"{inbox}/{name}")
-            live.catch_up()
+            live.catch_up(state_partitions)
     return live.read()

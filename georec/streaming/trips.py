@@ -1,5 +1,7 @@
 """Tables kept current from a stream of trips."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +9,15 @@ from georec.analytics.stations import station_legs
 from georec.analytics.trips import distance_summary, measured_trips
 from georec.analytics.zones import zone_hourly_traffic
 from georec.functions.times import calendar_date, daypart
-from georec.streaming.live_table import LiveTable
+from georec.operators.spatial.polygons import ZoneIndex
+from georec.sources.stored import greatest_by, sum_by
+from georec.streaming.live_table import LiveTable, latest_batch
 
 
 def hourly_zone_traffic(trips: DataFrame, folder: str, zones: DataFrame) -> LiveTable:
-    """``starts`` and ``ends`` per zone and hour."""
-    return LiveTable(zone_hourly_traffic(trips, zones), folder, ["zone_name", "hour_start"])
+    """``starts`` and ``ends`` per zone and hour; each batch's counts add to the stored ones."""
+    count = partial(zone_hourly_traffic, index=ZoneIndex.build(zones))
+    return LiveTable(trips, folder, sum_by(["zone_name", "hour_start"]), per_batch=count)
 
 
 def daypart_demand(trips: DataFrame, folder: str) -> LiveTable:
@@ -29,14 +34,14 @@ def daypart_demand(trips: DataFrame, folder: str) -> LiveTable:
         )
         .withColumn("mean_departures", F.col("departures") / F.col("active_days"))
     )
-    return LiveTable(demand, folder, ["station_id", "daypart"])
+    return LiveTable(demand, folder, latest_batch("station_id", "daypart"))
 
 
 def daily_distance_stats(trips: DataFrame, folder: str) -> LiveTable:
     """Distance statistics per start date, counting a trip once however often it is delivered."""
     unique = measured_trips(trips.where(F.col("start_time").isNotNull())).dropDuplicates()
     days = unique.groupBy(calendar_date("start_time").alias("trip_date"))
-    return LiveTable(days.agg(*distance_summary()), folder, ["trip_date"])
+    return LiveTable(days.agg(*distance_summary()), folder, latest_batch("trip_date"))
 
 
 def bike_positions(trips: DataFrame, folder: str) -> LiveTable:
@@ -47,4 +52,4 @@ def bike_positions(trips: DataFrame, folder: str) -> LiveTable:
         .select("bike_id", "stop_time", "end_station_id", "end_lat", "end_lon")
         .toDF("bike_id", *position)
     )
-    return LiveTable(returns, folder, ["bike_id"], newest=position)
+    return LiveTable(returns, folder, greatest_by(["bike_id"], position))

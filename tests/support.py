@@ -1,12 +1,17 @@
-"""Access to the test tables, and comparison of results."""
+"""Building small inputs, reaching the test tables and comparing results."""
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -28,12 +33,45 @@ def data_folder(name: str) -> str:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for every table in ``folder``."""
     connection = duckdb.connect()
-    for table in Path(folder).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
+def table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A small frame from tuples, or from dicts that leave their other columns null."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [r if isinstance(r, dict) else dict(zip(struct.names, r, strict=True)) for r in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; the final adaptive one if the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    """What DuckDB gives for ``sql`` over the tables in ``folder``."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows of a small frame, as plain tuples."""
     return [tuple(row) for row in frame.collect()]
