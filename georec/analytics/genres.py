@@ -160,7 +160,7 @@ def favourite_genres(ratings: DataFrame, items: DataFrame, k: int = 3) -> DataFr
 
 
 def _rated_by_genre(ratings: DataFrame, items: DataFrame) -> DataFrame:
-    rated = ratings.where(F.col("rating").isNotNull())
+    rated = ratings.where(F.col("item_id").isNotNull() & F.col("rating").isNotNull())
     return by_genre(lookup_join(rated, items.select("item_id", "genres"), "item_id"))
 
 

@@ -77,7 +77,9 @@ def chain_extreme_pairs(places: DataFrame) -> DataFrame:
 def closest_sites(places: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` closest pairs of different locations, each named by its lowest place id."""
     sites = materialize(
-        as_points(places).groupBy("lat", "lon").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+        as_points(places)
+        .groupBy("lat", "lon")
+        .agg(F.min("id").alias("id"), F.count("*").alias("n"))
     )
     pairs = _describe_ends(extremes.closest_pairs(sites, k), sites.select("id", "n"), "places")
     pairs = pairs.withColumnsRenamed({"id_a": "site_a", "id_b": "site_b"})

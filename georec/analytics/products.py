@@ -91,7 +91,9 @@ def bought_together_families(ratings: DataFrame, meta: DataFrame) -> DataFrame:
     products = materialize(_products(meta).select("asin").distinct())
     links = _products(meta).select("asin", F.explode("also_buy")).toDF("source", "target")
     links = lookup_join(links, products.toDF("target"), "target", "left_semi")
-    totals = ratings.groupBy("asin").agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    totals = ratings.groupBy("asin").agg(
+        F.count("rating").alias("n"), F.sum("rating").alias("total")
+    )
     members = materialize(
         products.join(connected_components(links).toDF("asin", "family"), "asin", "left")
         .join(totals, "asin", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georec.functions.columns import sum_where
+from georec.functions.geo import is_valid_point
 from georec.functions.times import calendar_date
 
 
@@ -32,6 +33,23 @@ def trip_audit(trips: DataFrame) -> DataFrame:
     )
 
 
+def place_audit(places: DataFrame) -> DataFrame:
+    """Per administrative area, the places that proximity searches leave out or find at distance 0.
+
+    ``sharing_a_point`` counts places at the same valid point as another one of their area.
+    """
+    is_missing = F.col("latitude").isNull() | F.col("longitude").isNull()
+    is_valid = is_valid_point("latitude", "longitude")
+    defects = {
+        "missing_point": is_missing,
+        "out_of_range": ~is_missing & ~is_valid,
+        "sharing_a_point": is_valid & (F.col("count") > 1),
+    }
+    counts = [sum_where("count", defect).alias(name) for name, defect in defects.items()]
+    points = places.groupBy("adm_area", "latitude", "longitude").count()
+    return points.groupBy("adm_area").agg(F.sum("count").alias("places"), *counts)
+
+
 def rating_audit(ratings: DataFrame, catalog: DataFrame, rater: str, item: str) -> DataFrame:
     """One row counting missing values, unlisted items, surplus copies and conflicting pairs.
 
@@ -42,6 +60,7 @@ def rating_audit(ratings: DataFrame, catalog: DataFrame, rater: str, item: str)
         return F.coalesce(F.col(key).cast("string"), F.lit("")) == ""
 
     lacks_key = is_missing(rater) | is_missing(item)
+    disagrees = F.min("rating") < F.max("rating")
     pairs = (
         ratings.groupBy(*ratings.columns)
         .agg(F.count("*").alias("copies"))
@@ -52,7 +71,7 @@ def rating_audit(ratings: DataFrame, catalog: DataFrame, rater: str, item: str)
             sum_where("copies", F.col("rating").isNull()).alias("missing_rating"),
             sum_where("copies", ~is_missing(item)).alias("unlisted"),
             F.sum(F.col("copies") - 1).alias("surplus_copies"),
-            (~lacks_key & (F.min("rating") < F.max("rating"))).cast("int").alias("conflicting_pairs"),
+            (~lacks_key & disagrees).cast("int").alias("conflicting_pairs"),
         )
     )
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in pairs.columns[2:]]

@@ -56,7 +56,9 @@ def station_weekday_profile(
     return _two_sided_means(chosen.withColumn("daypart", daypart("time")), keys, day)
 
 
-def station_daypart_means(trips: DataFrame, side: str | None = None, day: str = "date") -> DataFrame:
+def station_daypart_means(
+    trips: DataFrame, side: str | None = None, day: str = "date"
+) -> DataFrame:
     """``mean_trips`` per side, station and daypart, once for each position of the station.
 
     Legs without a station form one station, which has no position.
@@ -135,7 +137,8 @@ def station_daily_imbalance(trips: DataFrame) -> DataFrame:
 
 def station_pagerank(trips: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each station's ``score`` in the network of trips between different stations."""
-    edges = trips.where(changes_station()).select(*ROUTE, F.lit(1)).toDF("source", "target", "weight")
+    rides = trips.where(changes_station())
+    edges = rides.select(*ROUTE, F.lit(1)).toDF("source", "target", "weight")
     return pagerank(edges, iterations, damping).withColumnRenamed("node", "station_id")
 
 
@@ -150,7 +153,7 @@ def station_nearest_places(trips: DataFrame, places: DataFrame, k: int = 10) ->
 
 
 def station_catchments(trips: DataFrame, places: DataFrame, radius_km: float = 0.5) -> DataFrame:
-    """For each position of each station, its ``traffic`` and the ``places`` and ``seats`` nearby."""
+    """Per position of each station: its ``traffic`` and the ``places`` and ``seats`` nearby."""
     stations = materialize(_station_points(trips))
     supply = as_points(places, "seats_count").withColumns(
         {"places": F.lit(1), "seats": F.zeroifnull("seats_count")}

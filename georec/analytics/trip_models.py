@@ -76,7 +76,8 @@ def station_demand_forecast(trips: DataFrame) -> DataFrame:
     last = F.lit(dates["last"]).cast("date")
     first = F.date_sub(last, TEST_DAYS - 1)
     slot = ["weekend", "daypart"]
-    history = counts.where(F.col("trip_date") < first).withColumn("weekend", is_weekend("trip_date"))
+    history = counts.where(F.col("trip_date") < first)
+    history = history.withColumn("weekend", is_weekend("trip_date"))
 
     own = history.groupBy("station_id", *slot).agg(F.sum("actual").alias("own"))
     network = history.groupBy(*slot).agg(F.sum("actual").alias("network"))

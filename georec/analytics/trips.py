@@ -49,7 +49,8 @@ def is_departure() -> Column:
 
 def count_sides(departures: str, arrivals: str) -> list[Column]:
     """Aggregates that count the two kinds of leg under the given names."""
-    return [F.count_if(is_departure()).alias(departures), F.count_if(~is_departure()).alias(arrivals)]
+    departs = is_departure()
+    return [F.count_if(departs).alias(departures), F.count_if(~departs).alias(arrivals)]
 
 
 def changes_station() -> Column:
@@ -88,8 +89,8 @@ def trip_distance_stats(trips: DataFrame, exact: bool = False) -> DataFrame:
     """One row of ``distance_summary`` and ``median_m``, an observed distance, sketched or exact."""
     measured = measured_trips(trips)
     if exact:
-        whole = exact_median(measured.withColumn("whole", F.lit(True)), ["whole"], "distance_m")
-        return measured.agg(*distance_summary()).withColumn("median_m", whole.select("median").scalar())
+        summary = exact_median(measured, [], "distance_m", *distance_summary())
+        return summary.withColumnRenamed("median", "median_m")
     median = F.percentile_approx("distance_m", 0.5, MEDIAN_ACCURACY)
     return for_sketching(measured).agg(*distance_summary(), median.alias("median_m"))
 

@@ -63,7 +63,7 @@ def zone_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def choropleth_table(traffic: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every feature of a zone with traffic, with the zone's whole ``total`` and its own geometry."""
+    """Every feature of a zone with traffic: the zone's whole ``total`` and its own geometry."""
     shaded = lookup_join(zones, traffic.dropna(subset="zone_name"), "zone_name")
     return shaded.select("feature_pos", "zone_name", "total", "geometry_json")
 
@@ -141,7 +141,9 @@ def busiest_stations(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFra
     return shares.select("zone_name", "rank", "station_id", "traffic", "share_of_zone")
 
 
-def _traffic_per_period(trips: DataFrame, index: ZoneIndex, periods: dict[str, Column]) -> DataFrame:
+def _traffic_per_period(
+    trips: DataFrame, index: ZoneIndex, periods: dict[str, Column]
+) -> DataFrame:
     timed = legs(trips).where(F.col("time").isNotNull()).withColumns(periods)
     counts = timed.groupBy(*POINT, *periods).agg(*count_sides("starts", "ends"))
     point_zones = index.assign(timed.select(*POINT).distinct())

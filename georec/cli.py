@@ -15,6 +15,7 @@ from georec.jobs import ingest, reports
 from georec.queries.registry import all_queries
 from georec.session import build_session
 from georec.sources.deliveries import infer_file_schemas, read_lines
+from georec.sources.files import Records
 
 
 def load_places(spark: SparkSession, files_path: str, table_dir: str) -> DataFrame:
@@ -34,12 +35,14 @@ def load_products(spark: SparkSession, files_path: str, table_dir: str) -> DataF
 
 def merge_ratings(spark: SparkSession, history: str, files_path: str, table_dir: str) -> DataFrame:
     """Upsert new rating files into a stored table that starts from a Parquet history."""
-    return ingest.merge_ratings(spark.read.parquet(history), read_lines(spark, files_path), table_dir)
+    lines = read_lines(spark, files_path)
+    return ingest.merge_ratings(spark.read.parquet(history), lines, table_dir)
 
 
 def merge_movies(spark: SparkSession, catalog: str, files_path: str, table_dir: str) -> DataFrame:
     """Upsert new catalog files into a stored table that starts from a Parquet catalog."""
-    return ingest.merge_movies(spark.read.parquet(catalog), read_lines(spark, files_path), table_dir)
+    lines = read_lines(spark, files_path)
+    return ingest.merge_movies(spark.read.parquet(catalog), lines, table_dir)
 
 
 def refresh_counts(spark: SparkSession, history: str, files_path: str, table_dir: str) -> DataFrame:
@@ -87,7 +90,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_argument(command, parameter)
@@ -112,6 +116,16 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         choices = sorted(all_queries()) if parameter.name == "name" else None
         command.add_argument(parameter.name, choices=choices)
         return
+    if parameter.annotation is Records:
+        command.add_argument(
+            "--split-files",
+            help="read large CSV files in parallel; their values must not hold line breaks",
+            dest=parameter.name,
+            action="store_const",
+            const=Records(multi_line=False),
+            default=parameter.default,
+        )
+        return
     if parameter.annotation is bool:
         form = {"action": argparse.BooleanOptionalAction}
     elif typing.get_origin(parameter.annotation) is Sequence:

@@ -9,6 +9,7 @@ from georec.functions.columns import as_column
 DAYPARTS = ("night", "morning", "day", "evening")
 HOURS_PER_DAYPART = 6
 SECONDS_PER_DAY = 86_400
+EXACT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Weekdays as numbered by Spark's dayofweek.
 SUNDAY, WEDNESDAY, SATURDAY = 1, 4, 7

@@ -145,7 +145,8 @@ def _parse_trips(lines: DataFrame) -> DataFrame:
 def _parse_required(lines: DataFrame, schema: StructType, required: list[str]) -> DataFrame:
     """Parse lines under a header, also counting those that lack a required value as malformed."""
     flaws = [F.col("is_malformed"), *[F.col(name).isNull() for name in required]]
-    return parse_csv_lines(lines, schema, header=True).withColumn("is_malformed", F.greatest(*flaws))
+    parsed = parse_csv_lines(lines, schema, header=True)
+    return parsed.withColumn("is_malformed", F.greatest(*flaws))
 
 
 def _well_formed(parsed: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports that start from CSV, JSON-lines and GeoJSON files.
 
 Each returns its main table. Further tables go to named subfolders of ``output_dir``, and a rerun
-replaces only those. ``multi_line`` is passed to ``georec.sources.files.read_csv``.
+replaces only those. ``records`` tells how the CSV inputs are cut into records.
 """
 
 from collections.abc import Sequence
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from georec.analytics import genres, places, products, stations, trips, zones
 from georec.plans.concurrency import side_by_side
-from georec.plans.lineage import materialize, materialize_all
+from georec.plans.lineage import materialize
 from georec.recommend import evaluation, neighbourhood, tuning
 from georec.recommend.ratings import CELL, holdout_split, usable_ratings
 from georec.sources import files
-from georec.sources.files import MOVIE_FEED, MOVIE_RATING_FEED, PLACE_FEED, TRIP_FEED
+from georec.sources.files import DETECTED, MOVIE_FEED, MOVIE_RATING_FEED, TRIP_FEED, Records
 from georec.sources.geojson import feature_json, read_zones
 from georec.sources.tables import as_items, as_movies
 
@@ -30,18 +30,19 @@ def place_proximity(
     lat: float = places.CITY_CENTRE[0],
     lon: float = places.CITY_CENTRE[1],
     k: int = 10,
-    multi_line: bool = True,
+    records: Records = DETECTED,
 ) -> DataFrame:
     """The places nearest a point, and the closest and the farthest pairs of places."""
-    register = PLACE_FEED.read(spark, places_path, multi_line)
-    register = materialize(register.select("place_id", "place_name", "latitude", "longitude"))
+    name = F.nullif("place_name", F.lit("")).alias("place_name")
+    register = files.PLACE_FEED.read(spark, places_path, records)
+    register = materialize(register.select("place_id", name, "latitude", "longitude"))
     nearest = (
         places.nearest_places(register, lat, lon, k)
         .withColumnsRenamed({"place_id": "id_a", "place_name": "name_a"})
         .withColumn("kind", F.lit("nearest"))
     )
     lists = places.extreme_pairs(register, k).unionByName(nearest, allowMissingColumns=True)
-    return lists.orderBy("kind", "rank").limit(3 * k)
+    return materialize(lists).orderBy("kind", "rank")
 
 
 def product_ratings(
@@ -50,14 +51,14 @@ def product_ratings(
     meta_path: str,
     output_dir: str,
     k: int = 10,
-    multi_line: bool = True,
+    records: Records = DETECTED,
 ) -> DataFrame:
     """The overall mean rating and the lowest-rated titles, which also go to ``lowest_rated``."""
-    ratings = files.PRODUCT_RATING_FEED.read(spark, ratings_path, multi_line)
+    ratings = files.PRODUCT_RATING_FEED.read(spark, ratings_path, records)
     tallies = materialize(ratings.groupBy("asin", "rating").count())
     meta = files.read_product_meta(spark, meta_path)
     lowest = materialize(products.lowest_rated_items(tallies, meta, k=k))
-    _deliver(output_dir, lowest_rated=lowest.orderBy("rank").limit(k).select("rating", "title"))
+    _deliver(output_dir, lowest_rated=lowest.orderBy("rank").select("rating", "title"))
     return lowest.withColumn("mean_rating", products.mean_rating(tallies, weight="count").scalar())
 
 
@@ -66,7 +67,7 @@ def export_low_ratings(ratings: DataFrame, meta: DataFrame, output_dir: str) ->
     pairs = products.low_rated_titles(ratings, meta)
     _deliver(output_dir, low_ratings=pairs)
     folder = f"{output_dir}/low_ratings"
-    return files.read_csv(ratings.sparkSession, folder, pairs.schema, header=True, line_end="\n")
+    return files.read_csv(ratings.sparkSession, folder, pairs.schema, files.AS_WRITTEN, header=True)
 
 
 def similar_movies(
@@ -76,17 +77,21 @@ def similar_movies(
     movie_id: int = TARGET_MOVIE,
     k: int = 10,
     profile: str = "users",
-    multi_line: bool = True,
+    records: Records = DETECTED,
 ) -> DataFrame:
     """The movies whose ratings are most similar to those of one movie."""
-    ratings = as_items(MOVIE_RATING_FEED.read(spark, ratings_path, multi_line))
+    ratings = as_items(MOVIE_RATING_FEED.read(spark, ratings_path, records))
     ratings = materialize(ratings.select(*CELL, "rating"))
-    movies = as_items(MOVIE_FEED.read(spark, movies_path, multi_line))
+    movies = as_items(MOVIE_FEED.read(spark, movies_path, records))
     return as_movies(neighbourhood.similar_items(ratings, movies, movie_id, k, profile))
 
 
 def zone_traffic(
-    spark: SparkSession, trips_path: str, zones_path: str, output_dir: str, multi_line: bool = True
+    spark: SparkSession,
+    trips_path: str,
+    zones_path: str,
+    output_dir: str,
+    records: Records = DETECTED,
 ) -> DataFrame:
     """Departures and arrivals per zone.
 
@@ -94,7 +99,7 @@ def zone_traffic(
     GeoJSON Feature per line with its zone's total.
     """
     features = materialize(read_zones(spark, zones_path))
-    traffic = materialize(zones.zone_traffic(TRIP_FEED.read(spark, trips_path, multi_line), features))
+    traffic = materialize(zones.zone_traffic(TRIP_FEED.read(spark, trips_path, records), features))
     shaded = zones.choropleth_table(traffic, features).orderBy("feature_pos")
     map_lines = shaded.select(feature_json(zone=F.col("zone_name"), total=F.col("total")))
     map_lines.write.mode("overwrite").text(f"{output_dir}/map")
@@ -107,21 +112,26 @@ def zone_traffic(
 
 
 def trip_distance(
-    spark: SparkSession, trips_path: str, exact: bool = False, multi_line: bool = True
+    spark: SparkSession, trips_path: str, exact: bool = False, records: Records = DETECTED
 ) -> DataFrame:
     """The maximum, mean, standard deviation and median of the distance between trips' stations."""
-    return trips.trip_distance_stats(TRIP_FEED.read(spark, trips_path, multi_line), exact)
+    return trips.trip_distance_stats(TRIP_FEED.read(spark, trips_path, records), exact)
 
 
 def station_demand(
-    spark: SparkSession, trips_path: str, output_dir: str, day: str = "date", multi_line: bool = True
+    spark: SparkSession,
+    trips_path: str,
+    output_dir: str,
+    day: str = "date",
+    records: Records = DETECTED,
 ) -> DataFrame:
     """Every station's mean departures and arrivals per day.
 
     Writes ``daypart_means``, ``weekday_profile``, ``heatmap_frames`` and ``heatmap_center``.
     """
-    needed = [name for leg in ("station_id", "time", "lat", "lon") for name in trips.LEG_COLUMNS[leg]]
-    rentals = materialize(TRIP_FEED.read(spark, trips_path, multi_line).select(needed))
+    facts = ("station_id", "time", "lat", "lon")
+    needed = [name for fact in facts for name in trips.LEG_COLUMNS[fact]]
+    rentals = materialize(TRIP_FEED.read(spark, trips_path, records).select(needed))
     daypart_means = materialize(stations.station_daypart_means(rentals, day=day))
     frames = stations.heatmap_frames(daypart_means)
     _deliver(
@@ -141,24 +151,24 @@ def genre_rankings(
     output_dir: str,
     selected: Sequence[str] = genres.SELECTED_GENRES,
     k: int = 10,
-    multi_line: bool = True,
+    records: Records = DETECTED,
 ) -> DataFrame:
     """The most, least, best and worst rated movies of the selected genres.
 
     Writes the number of movies in every genre to ``genre_counts``.
     """
-    movies = as_items(MOVIE_FEED.read_by_header(spark, movies_path, multi_line))
-    ratings = as_items(MOVIE_RATING_FEED.read_by_header(spark, ratings_path, multi_line))
+    movies = as_items(MOVIE_FEED.read_by_header(spark, movies_path, records))
+    ratings = as_items(MOVIE_RATING_FEED.read_by_header(spark, ratings_path, records))
     _deliver(output_dir, genre_counts=genres.genre_counts(movies).toDF("genre", "num_movies"))
     return as_movies(genres.genre_rankings(genres.genre_item_stats(ratings, movies, selected), k))
 
 
 def user_cf_evaluation(
-    spark: SparkSession, ratings_path: str, movies_path: str, multi_line: bool = True
+    spark: SparkSession, ratings_path: str, movies_path: str, records: Records = DETECTED
 ) -> DataFrame:
     """The errors of the mean baseline and of user-based filtering on held-out ratings."""
-    ratings = as_items(MOVIE_RATING_FEED.read_by_header(spark, ratings_path, multi_line, infer=True))
-    movies = as_items(MOVIE_FEED.read_by_header(spark, movies_path, multi_line, infer=True))
+    ratings = as_items(MOVIE_RATING_FEED.read_by_header(spark, ratings_path, records, infer=True))
+    movies = as_items(MOVIE_FEED.read_by_header(spark, movies_path, records, infer=True))
     listed = materialize(usable_ratings(ratings, movies).select(*CELL, "rating"))
     return evaluation.evaluate_user_cf(*holdout_split(listed))
 
@@ -170,10 +180,10 @@ def als_tuning(
     reg_grid: Sequence[float] = tuning.REG_GRID,
     folds: int = tuning.FOLDS,
     seed: int = 42,
-    multi_line: bool = True,
+    records: Records = DETECTED,
 ) -> DataFrame:
     """Cross-validated errors of a grid of factorizations, and the winner's held-out error."""
-    ratings = as_items(MOVIE_RATING_FEED.read_by_header(spark, ratings_path, multi_line, infer=True))
+    ratings = as_items(MOVIE_RATING_FEED.read_by_header(spark, ratings_path, records, infer=True))
     train, test = holdout_split(materialize(ratings.select(*CELL, "rating")))
     return tuning.evaluate_tuned_als(train, test, factor_grid, reg_grid, folds, seed)
 
@@ -182,4 +192,5 @@ def _deliver(output_dir: str, **tables: DataFrame) -> None:
     """Write each table as CSV to the subfolder of its name."""
     spark = next(iter(tables.values())).sparkSession
     write = partial(files.write_csv, mode="overwrite")
-    side_by_side(spark, [partial(write, rows, f"{output_dir}/{name}") for name, rows in tables.items()])
+    writes = [partial(write, rows, f"{output_dir}/{name}") for name, rows in tables.items()]
+    side_by_side(spark, writes)

@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
             break
         contractions.append(labels)
         remaining = lookup_join(pieces, labels.toDF("node", "source"), "node")
-        remaining = lookup_join(remaining, labels.toDF("root", "target"), "root").drop("node", "root")
+        remaining = lookup_join(remaining, labels.toDF("root", "target"), "root")
+        remaining = remaining.select("source", "target")
 
     for finer in reversed(contractions):
         labels = lookup_join(finer, labels.toDF("component", "merged"), "component", "left").select(
@@ -109,7 +110,9 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     even_share = 1 / max(counts["rows"], 1)
     pool = F.lit(None).cast(nodes.schema["node"].dataType)
     everyone = nodes.select("node", F.lit(even_share).alias("share")).unionByName(
-        nodes.limit(1).select(pool.alias("node"), F.lit(counts["sinks"] * even_share).alias("share"))
+        edges.sparkSession.range(1).select(
+            pool.alias("node"), F.lit(counts["sinks"] * even_share).alias("share")
+        )
     )
 
     along_edges = lookup_join(edges, nodes.toDF("source", "outflow"), "source").select(

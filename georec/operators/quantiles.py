@@ -30,11 +30,17 @@ def exact_median(
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
     summaries = materialize(for_sketching(values).groupBy(*group).agg(bracket, *others))
 
+    def with_summary(rows: DataFrame) -> DataFrame:
+        if group:
+            return lookup_join(rows, summaries, group)
+        only = summaries.select(F.struct("*")).scalar()
+        return rows.withColumn("_summary", only).select(*rows.columns, "_summary.*")
+
     clamped = F.greatest(F.col("_bracket")[0], F.least(F.col("_bracket")[1], value))
     whole = Window.partitionBy(*group)
     past_half = 2 * F.sum("count").over(whole.orderBy("median")) >= F.sum("count").over(whole)
     medians = (
-        lookup_join(values.select(*group, value), summaries, group)
+        with_summary(values.select(*group, value))
         .groupBy(*group, clamped.alias("median"))
         .count()
         .withColumn("_past_half", past_half)
@@ -42,4 +48,4 @@ def exact_median(
         .groupBy(*group)
         .agg(F.min("median").alias("median"))
     )
-    return lookup_join(medians, summaries, group).select(*summaries.drop("_bracket").columns, "median")
+    return with_summary(medians).select(*summaries.drop("_bracket").columns, "median")

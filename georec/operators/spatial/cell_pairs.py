@@ -16,7 +16,7 @@ COMPARISONS_PER_POINT = 16
 
 
 def summarise_cells(points: DataFrame, *keys: str) -> DataFrame:
-    """Per cell: its ``members``, their box, and one of them as an anchor (``id``, ``lat``, ``lon``).
+    """Per cell: its ``members``, their box, and one of them as the anchor ``id, lat, lon``.
 
     No member is more than ``radius`` kilometres from the anchor.
     """
@@ -54,14 +54,15 @@ def narrow_to_point_pairs(
         once = (F.col("parent_a") != F.col("parent_b")) | (F.col("cell_a") <= F.col("cell_b"))
         pairs, left = materialize_measured(prune(pairs.where(once)), comparisons=comparisons)
 
-        live = pairs.select("cell_a", "radius_a").union(pairs.select("cell_b", "radius_b")).distinct()
+        ends = pairs.select("cell_a", "radius_a").union(pairs.select("cell_b", "radius_b"))
         width = F.greatest(F.col("radius_a"), F.lit(SLACK_KM)) / PARTS_PER_RADIUS
-        live = live.select(F.col("cell_a").alias("cell"), width.alias("width"))
+        live = ends.select(F.col("cell_a").alias("cell"), width.alias("width")).distinct()
         points = materialize(lookup_join(points.drop("parent", "width"), live, "cell"))
         if (left["comparisons"] or 0) <= COMPARISONS_PER_POINT * point_count:
             break
 
     points = points.drop("width")
-    firsts = lookup_join(suffixed(points, "_a"), pairs.select(*carried, "cell_a", "cell_b"), "cell_a")
+    pairs = pairs.select(*carried, "cell_a", "cell_b")
+    firsts = lookup_join(suffixed(points, "_a"), pairs, "cell_a")
     once = (F.col("cell_a") != F.col("cell_b")) | (F.col("id_a") < F.col("id_b"))
     return tiled_join(firsts, suffixed(points, "_b"), ["cell_b"]).where(once)

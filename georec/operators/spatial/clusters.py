@@ -31,7 +31,8 @@ def linkage_clusters(points: DataFrame, step_km: float, direct_pairs: int = 1024
     step_chord = 2 * EARTH_RADIUS_KM * math.sin(step_km / (2 * EARTH_RADIUS_KM))
     width = (step_chord - SLACK_KM) / math.sqrt(3)
     located = grid.with_position(points.select("id", "lat", "lon"))
-    located, counted = materialize_measured(located.withColumn("cell", grid.cube_name("xyz", width)))
+    located = located.withColumn("cell", grid.cube_name("xyz", width))
+    located, counted = materialize_measured(located)
     cells = materialize(summarise_cells(located, "cell"))
 
     close = materialize(_close_cells(cells, width, step_km))

@@ -90,7 +90,7 @@ def _farthest(points: DataFrame, count: int, k: int, group: str | None) -> DataF
         longest = top_k_per_group(
             pairs.select("scope", "anchors_km"), ["scope"], [F.desc("anchors_km")], k
         )
-        floors = longest.where(F.col("rank") == k).select("scope", F.col("anchors_km").alias("floor"))
+        floors = longest.where(F.col("rank") == k).drop("rank").toDF("scope", "floor")
         ceiling = F.col("anchors_km") + F.col("radius_a") + F.col("radius_b") + ANTIPODE_SLACK_KM
         return lookup_join(pairs, floors, "scope", "left").where(
             F.col("floor").isNull() | (ceiling >= F.col("floor"))

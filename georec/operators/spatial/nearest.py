@@ -23,6 +23,8 @@ from georec.operators.spatial.grid import AXES, SLACK_KM, Box
 from georec.plans.joins import lookup_join
 from georec.plans.lineage import materialize, materialize_measured
 
+# Comparing with a candidate costs far less than shuffling a probe, so cells err on the wide side.
+RADII_PER_CELL = 3
 MIN_CELL_KM = 4.0**-7
 SUBDIVISION = 16
 
@@ -38,11 +40,13 @@ def nearest_neighbours(
     targets, counted = materialize_measured(grid.with_position(contenders.drop("rank")))
 
     # Widths are powers of four, which keeps the number of grids in use small.
-    width = F.pow(4.0, F.ceil(F.log(4.0, F.greatest("radius", F.lit(MIN_CELL_KM)))))
-    circles = _search_circles(origins, targets, k).withColumn("width", width)
-    probes, used = materialize_measured(
-        grid.cover(circles, "centre", "radius", "width"), widths=F.collect_set("width")
+    least_width = F.greatest(RADII_PER_CELL * F.col("radius"), F.lit(MIN_CELL_KM))
+    width = F.pow(4.0, F.ceil(F.log(4.0, least_width)))
+    circles, used = materialize_measured(
+        _search_circles(origins, targets, k).withColumn("width", width),
+        widths=F.collect_set("width"),
     )
+    probes = grid.cover(circles, "centre", "radius", "width")
     widths = set(used["widths"])
     if widths and counted["rows"] > crowded_cell:
         probes, widths = _subdivide_crowded(probes, targets, widths, k, crowded_cell)

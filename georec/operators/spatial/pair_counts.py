@@ -30,10 +30,11 @@ def estimate_pairs_within(
     all_pairs = count * (count - 1) // 2
     partners = math.ceil(comparisons / max(count, 1))
 
+    rings = max(count // RING_SIZE, 1)
     ring = Window.partitionBy("ring")
     seat = F.row_number().over(ring.orderBy(F.xxhash64("id", F.lit(seed)), "id")) - 1
     seated = materialize(
-        points.withColumn("ring", hash_bucket(max(count // RING_SIZE, 1), F.lit(seed), "id")).select(
+        points.withColumn("ring", hash_bucket(rings, F.lit(seed), "id")).select(
             "ring", seat.alias("seat"), F.count("*").over(ring).alias("seats"), "lat", "lon"
         )
     )
@@ -52,10 +53,11 @@ def estimate_pairs_within(
 
     def estimate(limit: float) -> Column:
         share = F.coalesce(F.avg((F.col("distance") <= limit).cast("int")), F.lit(0.0))
+        close_pairs = F.round(share * all_pairs).cast("long")
         return F.struct(
             F.lit(limit).alias("within_km"),
             F.lit(all_pairs).cast("long").alias("all_pairs"),
-            F.least(F.round(share * all_pairs).cast("long"), F.lit(all_pairs)).alias("approx_pairs"),
+            F.least(close_pairs, F.lit(all_pairs)).alias("approx_pairs"),
         )
 
     distances = compared.select(grid.pair_distance().alias("distance"))

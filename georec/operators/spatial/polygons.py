@@ -101,7 +101,8 @@ def _polygon_edges(zones: DataFrame) -> DataFrame:
     return (
         with_polygons(zones)
         .select(*identity, F.posexplode_outer("geometry").alias("polygon_pos", "rings"))
-        .select(*identity, "polygon_pos", F.flatten(F.transform("rings", ring_edges)).alias("edges"))
+        .withColumn("edges", F.flatten(F.transform("rings", ring_edges)))
+        .drop("rings")
         .withColumns(
             {
                 "west": F.array_min(F.concat("edges.x1", "edges.x2")),

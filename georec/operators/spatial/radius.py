@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from georec.functions.geo import chord_to_arc_km
 from georec.operators.spatial import grid
 from georec.operators.spatial.grid import SLACK_KM, Box
-from georec.plans.joins import lookup_join, suffixed, tiled_join
+from georec.plans.joins import suffixed, tiled_join
 from georec.plans.lineage import materialize
 
 # A power of two, so that patches nest exactly in cells.
@@ -50,7 +50,7 @@ def sum_within(
     centre, patch = Box.at("xyz_a"), Box.of_cell()
     on_rim = chord_to_arc_km(patch.span(centre) + SLACK_KM) >= radius_km
     reached = materialize(
-        lookup_join(grid.cover(centres, "xyz_a", radius_km, width), patches, "cell")
+        tiled_join(grid.cover(centres, "xyz_a", radius_km, width), patches, ["cell"])
         .where(patch.gap(centre) <= radius_km + SLACK_KM)
         .groupBy(*centres.columns, F.when(on_rim, F.col("patch")).alias("patch"))
         .agg(*totals)

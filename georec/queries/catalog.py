@@ -7,13 +7,14 @@ from georec.analytics import genres, products, quality
 from georec.jobs import reports
 from georec.plans.lineage import new_folder
 from georec.queries.staging import lay_out
+from georec.sources.files import AS_WRITTEN
 from georec.sources.tables import as_items, as_movies, read_table, read_tables
 
 
 def genre_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files: the most, least, best and worst rated movies of three genres."""
     inputs = lay_out(spark, data_dir, "movies", "movie_ratings")
-    return reports.genre_rankings(spark, *inputs, new_folder(spark, "genre-rankings"))
+    return reports.genre_rankings(spark, *inputs, new_folder(spark, "genres"), records=AS_WRITTEN)
 
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def user_favourite_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV and JSON files: the mean rating and the ten lowest-rated titles."""
     inputs = lay_out(spark, data_dir, "product_ratings", "product_meta")
-    return reports.product_ratings(spark, *inputs, new_folder(spark, "product-ratings"))
+    return reports.product_ratings(spark, *inputs, new_folder(spark, "lowest"), records=AS_WRITTEN)
 
 
 def export_low_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,16 +121,16 @@ SELECT '{feed}' AS feed, count(*) AS total_rows,
        count(*) FILTER (rater IS NULL OR item IS NULL) AS missing_key,
        count(*) FILTER (rating IS NULL) AS missing_rating,
        count(*) FILTER (item IS NOT NULL AND NOT is_listed) AS unlisted,
-       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {ratings})) AS surplus_copies,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {feed}_ratings)) AS surplus_copies,
        count(DISTINCT (rater, item))
            FILTER (rater IS NOT NULL AND item IS NOT NULL AND opinions > 1) AS conflicting_pairs
 FROM (SELECT nullif({rater}::VARCHAR, '') AS rater, nullif({item}::VARCHAR, '') AS item, rating,
              coalesce({item} IN (SELECT {item} FROM {catalog}), false) AS is_listed,
              count(DISTINCT rating) OVER (PARTITION BY {rater}, {item}) AS opinions
-      FROM {ratings})"""
+      FROM {feed}_ratings)"""
 
 RATING_QUALITY_AUDIT = " UNION ALL ".join(
-    _FEED_AUDIT.format(feed=feed, ratings=f"{feed}_ratings", catalog=catalog, rater=rater, item=item)
+    _FEED_AUDIT.format(feed=feed, catalog=catalog, rater=rater, item=item)
     for feed, catalog, rater, item in [
         ("movie", "movies", "user_id", "movie_id"),
         ("product", "product_meta", "reviewer_id", "asin"),

@@ -8,17 +8,20 @@ from georec.jobs import reports
 from georec.queries.staging import lay_out
 from georec.recommend import baselines, evaluation, neighbourhood, ratings
 from georec.recommend.ratings import holdout_split
+from georec.sources.files import AS_WRITTEN
 from georec.sources.tables import as_items, as_movies, read_table
 
 
 def similar_movies_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files: the ten movies most similar to the report's default movie."""
-    return reports.similar_movies(spark, *lay_out(spark, data_dir, "movie_ratings", "movies"))
+    inputs = lay_out(spark, data_dir, "movie_ratings", "movies")
+    return reports.similar_movies(spark, *inputs, records=AS_WRITTEN)
 
 
 def user_cf_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files: the held-out error of the mean baseline and of user-based filtering."""
-    return reports.user_cf_evaluation(spark, *lay_out(spark, data_dir, "movie_ratings", "movies"))
+    inputs = lay_out(spark, data_dir, "movie_ratings", "movies")
+    return reports.user_cf_evaluation(spark, *inputs, records=AS_WRITTEN)
 
 
 def rating_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +66,11 @@ def approx_similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhood.user_similarity(_ratings(spark, data_dir), 0.7, min_items=MIN_RATINGS)
 
 
+def global_mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out rating as predicted by the mean of the training ratings."""
+    return as_movies(baselines.predict_global_mean(*holdout_split(_ratings(spark, data_dir))))
+
+
 def user_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out rating as predicted from similar users."""
     return as_movies(neighbourhood.predict_user_cf(*holdout_split(_ratings(spark, data_dir))))

@@ -116,6 +116,10 @@ SELECT user_id AS user_a, neighbour AS user_b, similarity
 FROM similarities
 WHERE user_id < neighbour AND round(similarity, 9) >= 0.7"""
 
+GLOBAL_MEAN_PREDICTIONS = f"""
+WITH {HOLDOUT}
+SELECT user_id, movie_id, rating, (SELECT avg(rating) FROM train) AS prediction FROM test"""
+
 USER_CF_PREDICTIONS = f"WITH {HOLDOUT}, {_predictions('user_id', 'movie_id')} FROM predictions"
 
 ITEM_CF_PREDICTIONS = f"WITH {HOLDOUT}, {_predictions('movie_id', 'user_id')} FROM predictions"

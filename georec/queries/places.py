@@ -2,15 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from georec.analytics import places, stations
+from georec.analytics import places, quality, stations
 from georec.jobs import reports
 from georec.queries.staging import lay_out
+from georec.sources.files import AS_WRITTEN
 from georec.sources.tables import read_table, read_tables
 
 
 def place_proximity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files: the ten places nearest the centre, and the closest and farthest pairs."""
-    return reports.place_proximity(spark, *lay_out(spark, data_dir, "places"))
+    return reports.place_proximity(spark, *lay_out(spark, data_dir, "places"), records=AS_WRITTEN)
+
+
+def place_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's places with missing, impossible or shared coordinates."""
+    return quality.place_audit(read_table(spark, data_dir, "places"))
 
 
 def place_pairs_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:

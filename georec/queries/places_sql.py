@@ -43,6 +43,15 @@ SELECT kind,
 FROM lists
 QUALIFY rank <= 10"""
 
+PLACE_QUALITY_AUDIT = """
+SELECT adm_area, count(*) AS places, count(*) - count(latitude + longitude) AS missing_point,
+       count(latitude + longitude) FILTER (NOT in_range) AS out_of_range,
+       count(*) FILTER (in_range AND at_point > 1) AS sharing_a_point
+FROM (SELECT *, abs(latitude) <= 90 AND abs(longitude) <= 180 AS in_range,
+             count(*) OVER (PARTITION BY adm_area, latitude, longitude) AS at_point
+      FROM places)
+GROUP BY adm_area"""
+
 PLACE_PAIRS_WITHIN_RADIUS = f"WITH {PAIRS} SELECT * FROM pairs WHERE distance_km <= 0.1"
 
 CLOSEST_DISTINCT_SITES = f"""

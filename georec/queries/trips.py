@@ -7,18 +7,19 @@ from georec.analytics.trips import ROUTE
 from georec.jobs import reports
 from georec.plans.lineage import new_folder
 from georec.queries.staging import lay_out
+from georec.sources.files import AS_WRITTEN
 from georec.sources.tables import read_table
 
 
 def trip_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files: the maximum, mean, deviation and approximate median of trip distances."""
-    return reports.trip_distance(spark, *lay_out(spark, data_dir, "trips"))
+    return reports.trip_distance(spark, *lay_out(spark, data_dir, "trips"), records=AS_WRITTEN)
 
 
 def station_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files: each station's daily means, with daypart, weekday and heat map outputs."""
-    output_dir = new_folder(spark, "station-demand")
-    return reports.station_demand(spark, *lay_out(spark, data_dir, "trips"), output_dir)
+    inputs = lay_out(spark, data_dir, "trips")
+    return reports.station_demand(spark, *inputs, new_folder(spark, "demand"), records=AS_WRITTEN)
 
 
 def trip_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,11 @@ def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("bike_id", "start_time", "stop_time", *ROUTE, "distance_m")
 
 
+def trip_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance statistics of all trips, with the exact median."""
+    return trips.trip_distance_stats(read_table(spark, data_dir, "trips"), exact=True)
+
+
 def trip_distance_by_rider_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance statistics, with the exact median, per rider type and daypart."""
     return trips.distance_by_rider_type(read_table(spark, data_dir, "trips"))
@@ -63,6 +69,11 @@ def station_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_trip_counts(read_table(spark, data_dir, "trips"))
 
 
+def station_day_of_month_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's mean departures and arrivals per day of the month, with months pooled."""
+    return stations.station_daily_means(read_table(spark, data_dir, "trips"), day="dayofmonth")
+
+
 def station_daypart_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean departures and arrivals per daypart, at each of its positions."""
     return stations.station_daypart_means(read_table(spark, data_dir, "trips"))

@@ -25,6 +25,14 @@ WHERE station_id IS NOT NULL AND moment IS NOT NULL
 GROUP BY ALL
 HAVING count(DISTINCT side) = 2"""
 
+STATION_DAY_OF_MONTH_MEANS = f"""
+WITH {LEGS}
+SELECT station_id, {_BOTH_MEANS}
+FROM (SELECT * REPLACE (day(leg_date) AS leg_date) FROM legs)
+WHERE station_id IS NOT NULL AND moment IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT side) = 2"""
+
 STATION_WEEKDAY_PROFILE = f"""
 WITH {LEGS}
 SELECT (dayofweek(start_time) + 1)::INT AS weekday, station_id, daypart, {_BOTH_MEANS}
@@ -50,6 +58,12 @@ WITH {JOURNEYS}
 SELECT bike_id, start_time, stop_time, start_station_id, end_station_id, distance_m
 FROM journeys"""
 
+TRIP_DISTANCE_STATS = f"""
+WITH {JOURNEYS}
+SELECT {DISTANCE_SUMMARY}, list(distance_m ORDER BY distance_m)[(count(*) + 1) // 2] AS median_m
+FROM journeys
+WHERE distance_m IS NOT NULL"""
+
 TRIP_DISTANCE_BY_RIDER_TYPE = f"""
 WITH {JOURNEYS}
 SELECT user_type, daypart, {DISTANCE_SUMMARY},

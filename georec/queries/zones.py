@@ -6,13 +6,14 @@ from georec.analytics import zones
 from georec.jobs import reports
 from georec.plans.lineage import new_folder
 from georec.queries.staging import lay_out
+from georec.sources.files import AS_WRITTEN
 from georec.sources.tables import read_tables
 
 
 def zone_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV and GeoJSON files: departures and arrivals per zone, with rankings and map data."""
     inputs = lay_out(spark, data_dir, "trips", "zone_features")
-    return reports.zone_traffic(spark, *inputs, new_folder(spark, "zone-traffic"))
+    return reports.zone_traffic(spark, *inputs, new_folder(spark, "traffic"), records=AS_WRITTEN)
 
 
 def zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,11 @@ def zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_traffic(*read_tables(spark, data_dir, "trips", "zone_features"))
 
 
+def zone_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones ranked by departures and by arrivals, one row per zone and side."""
+    return zones.zone_trip_counts(*read_tables(spark, data_dir, "trips", "zone_features"))
+
+
 def assign_place_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone of every place."""
     return zones.place_zones(*read_tables(spark, data_dir, "places", "zone_features"))

@@ -16,6 +16,9 @@ GROUP BY ALL"""
 
 ZONE_TRAFFIC_REPORT = ZONE_TRAFFIC
 
+ZONE_TRIP_COUNTS = f"""
+WITH {ZONED_LEGS} SELECT side, zone_name, count(*) AS trips FROM zoned GROUP BY ALL"""
+
 ASSIGN_PLACE_ZONES = f"""
 WITH {_PLACE_POINTS}, {point_zones("spots")}
 SELECT place_id, feature_pos, zone_name FROM spots LEFT JOIN point_zones USING (lat, lon)"""

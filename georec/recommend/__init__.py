@@ -1 +1 @@
-"""Rating prediction and recommendation. Ratings are rows of ``user_id``, ``item_id``, ``rating``."""
+"""Rating prediction and recommendation. Ratings are rows of ``user_id, item_id, rating``."""

@@ -42,7 +42,9 @@ def is_held_out() -> Column:
     return (USER_FACTOR * user + ITEM_FACTOR * item) % MODULUS % 10 >= TRAINING_TENTHS
 
 
-def holdout_split(ratings: DataFrame, items: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def holdout_split(
+    ratings: DataFrame, items: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The usable ratings as training and test rows; all ratings of one cell go to the same side."""
     usable = usable_ratings(ratings, items).select(*CELL, "rating")
     return usable.where(~is_held_out()), usable.where(is_held_out())
@@ -52,7 +54,9 @@ def newcomer_split(ratings: DataFrame, days: int) -> tuple[DataFrame, DataFrame]
     """The usable ratings of established users, and of those who began in the last ``days``."""
     usable = usable_ratings(ratings)
     spans, measured = materialize_measured(
-        usable.groupBy("user_id").agg(F.min("rated_at").alias("first"), F.max("rated_at").alias("last")),
+        usable.groupBy("user_id").agg(
+            F.min("rated_at").alias("first"), F.max("rated_at").alias("last")
+        ),
         latest=F.max("last"),
     )
     newcomers = spans.where(F.lit(measured["latest"]) - F.col("first") < days * SECONDS_PER_DAY)
@@ -72,7 +76,8 @@ def label_split(
         raise ValueError(f"train must be a share between 0 and 1, not {train}")
     drawn = rows if keys else _number_copies(rows)
     draw = F.pmod(F.xxhash64(F.lit(seed), *(keys or drawn.columns)), 2**53) / 2**53
-    return drawn.select(*rows.columns, F.when(draw < train, "train").otherwise("test").alias("split"))
+    side = F.when(draw < train, "train").otherwise("test")
+    return drawn.select(*rows.columns, side.alias("split"))
 
 
 def train_test_split(

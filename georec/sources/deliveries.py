@@ -96,14 +96,15 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
 
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
-    """Per CSV file and header field, the narrowest ``inferred_type`` of its ``num_values`` values."""
+    """Per CSV file and header field: ``num_values`` and their narrowest ``inferred_type``."""
     column = ["file_name", "column_pos"]
 
     def fields(rows: DataFrame) -> DataFrame:
         split = F.posexplode(parsing.csv_fields(F.col("raw_line"))).alias("position", "text")
         return rows.select("file_name", split).withColumn("column_pos", F.col("position") + 1)
 
-    headers = fields(lines.groupBy("file_name").agg(F.min_by("raw_line", "line_id").alias("raw_line")))
+    first_line = F.min_by("raw_line", "line_id").alias("raw_line")
+    headers = fields(lines.groupBy("file_name").agg(first_line))
     widest = (
         fields(lines.where(F.col("line_no") > 1))
         .groupBy(*column)

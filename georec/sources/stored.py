@@ -100,12 +100,11 @@ class StoredTable:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
 
-        writers = {dataset: frame.write for dataset, frame in attachments.items()}
-        writers["rows"] = rows.write.partitionBy(*self.partition_by)
-        side_by_side(
-            self.spark,
-            [partial(writer.parquet, self._path(dataset, name)) for dataset, writer in writers.items()],
-        )
+        def write(dataset: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+            frame.write.partitionBy(*partition_by).parquet(self._path(dataset, name))
+
+        writes = [partial(write, dataset, frame) for dataset, frame in attachments.items()]
+        side_by_side(self.spark, [partial(write, "rows", rows, self.partition_by), *writes])
         filesystem.create_marker(self.spark, f"{self.folder}/commits/{name}")
 
     def _commits(self) -> list[str]:

@@ -36,9 +36,11 @@ def low_rating_watch(ratings: DataFrame, folder: str, meta: DataFrame) -> LiveTa
     titles = materialize(product_titles(meta))
 
     def with_titles(months: DataFrame) -> DataFrame:
-        return months.join(titles, "asin", "left").select(*keys, "title", *months.drop(*keys).columns)
+        titled = months.join(titles, "asin", "left")
+        return titled.select(*keys, "title", *months.drop(*keys).columns)
 
-    return LiveTable(monthly_low_ratings(ratings), folder, latest_batch(*keys), per_batch=with_titles)
+    changes = monthly_low_ratings(ratings)
+    return LiveTable(changes, folder, latest_batch(*keys), per_batch=with_titles)
 
 
 def scored_ratings(ratings: DataFrame, folder: str, model_folder: str) -> LiveTable:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from georec.analytics.stations import station_legs
 from georec.analytics.trips import distance_summary, measured_trips
 from georec.analytics.zones import zone_hourly_traffic
-from georec.functions.times import calendar_date, daypart
+from georec.functions.times import EXACT_TIME_FORMAT, calendar_date, daypart
 from georec.operators.spatial.polygons import ZoneIndex
 from georec.sources.stored import greatest_by, sum_by
 from georec.streaming.live_table import LiveTable, latest_batch
@@ -38,10 +38,23 @@ def daypart_demand(trips: DataFrame, folder: str) -> LiveTable:
 
 
 def daily_distance_stats(trips: DataFrame, folder: str) -> LiveTable:
-    """Distance statistics per start date, counting a trip once however often it is delivered."""
-    unique = measured_trips(trips.where(F.col("start_time").isNotNull())).dropDuplicates()
-    days = unique.groupBy(calendar_date("start_time").alias("trip_date"))
-    return LiveTable(days.agg(*distance_summary()), folder, latest_batch("trip_date"))
+    """Distance statistics per start date, counting a trip once however often it is delivered.
+
+    A copy may come at any time, so the state keeps a 32-byte digest of every trip, on disk.
+    """
+    whole_row = F.to_json(F.struct(*trips.columns), {"timestampNTZFormat": EXACT_TIME_FORMAT})
+    stats = (
+        measured_trips(trips.where(F.col("start_time").isNotNull()))
+        .select(
+            F.unhex(F.sha2(whole_row, 256)).alias("digest"),
+            calendar_date("start_time").alias("trip_date"),
+            "distance_m",
+        )
+        .dropDuplicates(["digest"])
+        .groupBy("trip_date")
+        .agg(*distance_summary())
+    )
+    return LiveTable(stats, folder, latest_batch("trip_date"))
 
 
 def bike_positions(trips: DataFrame, folder: str) -> LiveTable:

@@ -78,7 +78,8 @@ def test_zone_counts_depend_on_coordinates_only(spark, trips):
 
 def test_all_pairwise_distances_skip_invalid_places(spark):
     rows = [(1, "a", 0, 0), (2, None, 0, 180), (3, "c", 0, 0), (4, "d", 91, 0), (5, "e", None, 0)]
-    register = table(spark, "place_id long, place_name string, latitude double, longitude double", rows)
+    schema = "place_id long, place_name string, latitude double, longitude double"
+    register = table(spark, schema, rows)
     far = 20015.086796020572
     expected = [(1, 2, "a", None, far), (1, 3, "a", "c", 0.0), (2, 3, None, "c", far)]
     assert_same_rows(places.pairwise_distances(register), expected)
@@ -105,7 +106,8 @@ def test_genre_lists_are_cut_by_position_while_ties_share_a_rank(spark):
 
 
 def test_lowest_rated_titles_are_single_ratings(spark):
-    given = [("a", 1), ("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1), ("", 1), (None, 2), ("a", None)]
+    given = [("a", 1), ("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1)]
+    given += [("", 1), (None, 2), ("a", None)]
     ratings = table(spark, "asin string, rating double", given)
     titles = [("a", "Hat"), ("a", "Hat"), ("b", ""), ("c", None), ("", "Empty"), (None, "Null")]
     found = products.lowest_rated_items(ratings, table(spark, "asin string, title string", titles))

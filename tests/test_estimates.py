@@ -26,7 +26,8 @@ def rank_error(ordered, value, share):
 
 
 def northward_trips(spark, degrees):
-    route = {"start_station_id": 1, "end_station_id": 2, "start_lat": 0, "start_lon": 0, "end_lon": 0}
+    route = {"start_station_id": 1, "end_station_id": 2}
+    route |= {"start_lat": 0, "start_lon": 0, "end_lon": 0}
     odd = [route, route | {"end_lat": 9, "end_station_id": 1}, route | {"end_station_id": None}]
     return table(spark, schemas.TRIPS, [*odd, *[route | {"end_lat": lat} for lat in degrees]])
 

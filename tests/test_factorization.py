@@ -154,7 +154,9 @@ def test_held_out_predictions_beat_the_baseline(spark, data_dir, warm_rows, base
     assert error_of([row[2] for row in rows], [row[3] for row in rows]) < 0.9 * baseline_error
 
 
-def test_streamed_scores_fall_back_to_the_mean(spark, data_dir, training_rows, warm_rows, baseline_error):
+def test_streamed_scores_fall_back_to_the_mean(
+    spark, data_dir, training_rows, warm_rows, baseline_error
+):
     rows = rows_of(stream_als_scoring(spark, data_dir))
     warm = [row for row in rows if row[3] == "model"]
     assert_same_rows([row[:3] for row in warm], warm_rows)
@@ -197,7 +199,7 @@ def test_newcomers_are_folded_into_a_fit_without_them(spark, data_dir, all_ratin
 
 
 def check_lists(recommended, known):
-    """The lists hold unseen items with over ten ratings; returns how far above average those are."""
+    """Require ten unseen, often rated items per user; return their lead over the mean rating."""
     by_item = defaultdict(list)
     for _, item, rating in known:
         by_item[item].append(rating)
@@ -218,7 +220,8 @@ def test_recommended_products_are_unseen_and_well_rated(spark, data_dir):
     sql = """SELECT reviewer_id, asin, rating FROM product_ratings
              WHERE rating IS NOT NULL AND asin <> '' AND reviewer_id <> ''"""
     known = sql_rows(sql, data_dir)
-    rows = rows_of(queries.product_als_recommendations(spark, data_dir).select("reviewer_id", "asin"))
+    recommended = queries.product_als_recommendations(spark, data_dir)
+    rows = rows_of(recommended.select("reviewer_id", "asin"))
     assert {row[0] for row in rows} == {row[0] for row in known}
     assert check_lists(rows, known) > 0
 

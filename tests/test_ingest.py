@@ -29,7 +29,9 @@ def test_trips_load_by_date_once_and_flag_what_is_unreadable(spark, tmp_path):
 
     start, name = datetime(2024, 3, 31, 23, 59), 'A, "B"'
     assert_same_rows(
-        loaded.select("line_id", "start_time", "start_station_name", "end_station_name", "is_malformed"),
+        loaded.select(
+            "line_id", "start_time", "start_station_name", "end_station_name", "is_malformed"
+        ),
         [
             (2, start, name, None, False),
             (4, None, name, None, True),
@@ -72,11 +74,13 @@ def test_ratings_merge_to_the_same_table_in_any_order(spark, tmp_path):
 
 def test_the_last_valid_catalog_line_wins(spark, tmp_path):
     catalog = table(spark, schemas.MOVIES, [(1, "One", None), (2, "Two", "Drama")])
-    lines = ["header", "1,Uno,War", "1,One,", "2,Two,", "2,,Drama", ' 3 ,"Three, ""3""",NULL', "x,y,z"]
+    lines = ["header", "1,Uno,War", "1,One,", "2,Two,", "2,,Drama", "x,y,z"]
+    lines += [' 3 ,"Three, ""3""",NULL']
     expected = [(1, "One", None, "unchanged"), (2, "Two", None, "updated")]
     expected += [(3, 'Three, "3"', "NULL", "inserted")]
     for _ in range(2):
-        assert_same_rows(ingest.merge_movies(catalog, delivery(spark, a=lines), str(tmp_path)), expected)
+        merged = ingest.merge_movies(catalog, delivery(spark, a=lines), str(tmp_path))
+        assert_same_rows(merged, expected)
 
 
 def test_late_trips_raise_earlier_counts_and_a_repeated_file_does_not(spark, tmp_path):
@@ -91,7 +95,8 @@ def test_late_trips_raise_earlier_counts_and_a_repeated_file_does_not(spark, tmp
 
 
 def test_each_file_gets_its_own_column_types(spark):
-    lines = delivery(spark, a=['n,"x,y",z,w', " 1,1,4.0", "-2,2147483648,1,,9"], b=["n", "1", "one"])
+    wide = ['n,"x,y",z,w', " 1,1,4.0", "-2,2147483648,1,,9"]
+    lines = delivery(spark, a=wide, b=["n", "1", "one"])
     expected = [
         ("a", 1, "n", "int", 2),
         ("a", 2, "x,y", "bigint", 2),

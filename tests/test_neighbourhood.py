@@ -10,10 +10,19 @@ from georec.recommend import neighbourhood, ratings
 from georec.recommend.baselines import predict_global_mean
 from georec.recommend.evaluation import ranking_metrics, rmse
 from georec.recommend.paths import sum_over_paths
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, plan_of, rows_of, table
 
 RATINGS = "user_id long, item_id long, rating double"
-TRAIN = [(1, 10, 4), (1, 20, 2), (2, 10, 5), (2, 30, 3), (3, 20, 4), (3, 30, 1), (4, 40, 2), (4, 40, 4)]
+TRAIN = [
+    (1, 10, 4),
+    (1, 20, 2),
+    (2, 10, 5),
+    (2, 30, 3),
+    (3, 20, 4),
+    (3, 30, 1),
+    (4, 40, 2),
+    (4, 40, 4),
+]
 PREDICTIONS = {
     (1, 30, 3.0): (2.277396, "neighbours"),
     (1, 10, 4.0): (4.434058, "neighbours"),
@@ -52,8 +61,10 @@ def test_path_sums_equal_matrix_products(spark, sizes):
     rng = np.random.default_rng(21)
     rated = rng.random((60, 25)) < 0.8 / np.arange(1, 26) ** 0.7
     rated[0] = True
-    rating, own_total, own_weight, peer_total, peer_weight = layers = rated * rng.random((5, 60, 25))
-    schema = f"{RATINGS}, own_total double, own_weight double, peer_total double, peer_weight double"
+    layers = rated * rng.random((5, 60, 25))
+    rating, own_total, own_weight, peer_total, peer_weight = layers
+    factors = "own_total double, own_weight double, peer_total double, peer_weight double"
+    schema = f"{RATINGS}, {factors}"
     cells = [(u, i, *layers[:, u, i].tolist()) for u, i in np.argwhere(rated).tolist()]
     wanted = [(u, i) for u, i in np.argwhere(rng.random(rated.shape) < 0.3).tolist()]
 
@@ -64,6 +75,18 @@ def test_path_sums_equal_matrix_products(spark, sizes):
     assert_same_rows(found, [row for row in expected if row[-1] > 0])
 
 
+def test_a_prolific_neighbour_gives_the_same_recommendations_when_spared(spark):
+    rng = np.random.default_rng(22)
+    rows = [(0, item, rng.integers(1, 11) / 2) for item in range(150)]
+    for user in range(1, 60):
+        items = rng.choice(160, rng.integers(1, 5), replace=False).tolist()
+        rows += [(user, item, rng.integers(1, 11) / 2) for item in items]
+    frame = table(spark, RATINGS, rows)
+    spared = neighbourhood.recommend_from_users(frame, long_history=20)
+    assert "Union" in plan_of(spared)
+    assert_same_rows(spared, neighbourhood.recommend_from_users(frame))
+
+
 def test_user_similarity(spark):
     found = rounded(neighbourhood.user_similarity(table(spark, RATINGS, TRAIN), 0), "similarity")
     assert_same_rows(found, [(1, 2, 0.766965), (1, 3, 0.433861), (2, 3, 0.124784)])
@@ -104,7 +127,8 @@ def test_the_random_split_is_complete_balanced_and_repeatable(spark, monkeypatch
     training = Counter(row[0] for row in labelled if row[3] == "train")
     for user, count in Counter(row[0] for row in rows).items():
         assert abs(training[user] - 0.8 * count) <= 3 * count**0.5
-    assert_same_rows(ratings.label_split(table(spark, RATINGS, rows[::-1]).repartition(5)), labelled)
+    reordered = table(spark, RATINGS, rows[::-1]).repartition(5)
+    assert_same_rows(ratings.label_split(reordered), labelled)
     assert Counter(rows_of(ratings.label_split(frame, seed=1))) != Counter(labelled)
 
 
@@ -119,7 +143,8 @@ def test_newcomers_began_less_than_the_period_ago(spark):
     day = 86_400
     rows = [(1, 1, 3, 0), (1, 2, 3, 20 * day), (2, 1, 3, 10 * day), (3, 1, 3, 10 * day + 1)]
     rows += [(3, 2, 3, None), (4, 1, 3, None), (5, 1, None, 99 * day)]
-    established, recent = ratings.newcomer_split(table(spark, f"{RATINGS}, rated_at long", rows), 10)
+    frame = table(spark, f"{RATINGS}, rated_at long", rows)
+    established, recent = ratings.newcomer_split(frame, days=10)
     assert sorted(row.user_id for row in established.collect()) == [1, 1, 2, 4]
     assert sorted(row.user_id for row in recent.collect()) == [3, 3]
 

@@ -59,13 +59,15 @@ def test_previous_values_carry_over_slices(spark):
 
 def test_balance_range_applies_simultaneous_changes_together(spark):
     rng = random.Random(4)
-    rows = [(rng.randrange(3), rng.randrange(60), *rng.choice([(0, 1), (1, 0)])) for _ in range(500)]
+    changes = rng.choices([(0, 1), (1, 0)], k=500)
+    rows = [(rng.randrange(3), rng.randrange(60), *change) for change in changes]
     rows += [(3, 5, 1, 0), (3, 5, 0, 1)]
     expected = []
     for key in range(4):
         own = np.array([row for row in rows if row[0] == key])
         balances = [0, *accumulate(np.bincount(own[:, 1], own[:, 2] - own[:, 3]))]
-        expected.append((key, *own[:, 2:].sum(axis=0).tolist(), int(min(balances)), int(max(balances))))
+        totals = own[:, 2:].sum(axis=0).tolist()
+        expected.append((key, *totals, int(min(balances)), int(max(balances))))
     frame = table(spark, "key int, time int, gains int, losses int", rows)
     assert_same_rows(balance_range(frame, ["key"], "time", F.floor(F.col("time") / 8)), expected)
 
@@ -73,8 +75,8 @@ def test_balance_range_applies_simultaneous_changes_together(spark):
 @pytest.mark.parametrize("chunk_edges", [100, 1_000_000])
 def test_components_of_a_long_chain_a_hub_and_stray_edges(spark, chunk_edges):
     chain, star = [f"c{n:04}" for n in range(700)], [f"é{n}" for n in range(300)]
-    edges = [*pairwise(chain), *[(leaf, "hub") for leaf in star], ("x", "y"), ("y", "x"), ("z", "z")]
-    edges += [("x", None)]
+    edges = [*pairwise(chain), *[(leaf, "hub") for leaf in star]]
+    edges += [("x", "y"), ("y", "x"), ("z", "z"), ("x", None)]
     random.Random(5).shuffle(edges)
     components = defaultdict(set)
     frame = table(spark, "source string, target string", edges)

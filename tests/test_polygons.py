@@ -47,7 +47,8 @@ EXPECTED = {
 
 def zones_of(spark, step=1):
     def wound(nested):
-        return [wound(inner) for inner in nested] if isinstance(nested[0][0], list) else nested[::step]
+        is_ring = not isinstance(nested[0][0], list)
+        return nested[::step] if is_ring else [wound(inner) for inner in nested]
 
     rows = [
         (position, name, None, json.dumps({"coordinates": wound(rings), "type": kind}))

@@ -41,7 +41,11 @@ def test_the_zone_report_delivers_rankings_and_a_map(spark, data_dir, tmp_path):
     parts = sorted((tmp_path / "map").glob("part-*"))
     features = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
     assert features == [
-        {"type": "Feature", "properties": {"zone": name, "total": total}, "geometry": json.loads(shape)}
+        {
+            "type": "Feature",
+            "properties": {"zone": name, "total": total},
+            "geometry": json.loads(shape),
+        }
         for _, name, total, shape in sorted(sql_rows(zones_sql.ZONE_CHOROPLETH_TABLE, data_dir))
     ]
 
@@ -50,10 +54,11 @@ def test_the_station_report_delivers_its_profiles(spark, data_dir, tmp_path):
     def written(name):
         return read_csv(spark, str(tmp_path / name), header=True, infer=True)
 
-    cli.main(["station-demand", *lay_out(spark, data_dir, "trips"), str(tmp_path), "--no-multi-line"])
+    cli.main(["station-demand", *lay_out(spark, data_dir, "trips"), str(tmp_path), "--split-files"])
     frames = sql_rows(trips_sql.HEATMAP_FRAMES, data_dir)
     assert_same_rows(written("daypart_means"), sql_rows(trips_sql.STATION_DAYPART_MEANS, data_dir))
-    assert_same_rows(written("weekday_profile"), sql_rows(trips_sql.STATION_WEEKDAY_PROFILE, data_dir))
+    weekdays = sql_rows(trips_sql.STATION_WEEKDAY_PROFILE, data_dir)
+    assert_same_rows(written("weekday_profile"), weekdays)
     assert_same_rows(written("heatmap_frames"), [row[:-2] for row in frames])
     assert_same_rows(written("heatmap_center"), [frames[0][-2:]])
 
@@ -87,4 +92,5 @@ def test_a_query_runs_by_name(spark, data_dir, tmp_path):
 def test_the_grid_is_read_from_options():
     options = ["--factor-grid", "2", "4", "--reg-grid", "0.5", "--folds", "3"]
     parsed = cli.build_parser().parse_args(["als-tuning", "ratings", *options])
-    assert (parsed.factor_grid, parsed.reg_grid, parsed.folds, parsed.seed) == ([2, 4], [0.5], 3, 42)
+    assert (parsed.factor_grid, parsed.reg_grid) == ([2, 4], [0.5])
+    assert (parsed.folds, parsed.seed) == (3, 42)

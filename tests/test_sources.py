@@ -37,7 +37,7 @@ def test_csv_keeps_every_text_for_spark_and_for_other_readers(spark, tmp_path):
     rows = [(text, number) for number, text in enumerate(AWKWARD_TEXTS)]
     frame, folder = table(spark, "title string, number int", rows), tmp_path / "out"
     files.write_csv(frame, str(folder))
-    read_back = files.read_csv(spark, str(folder), frame.schema, header=True, line_end="\n")
+    read_back = files.read_csv(spark, str(folder), frame.schema, files.AS_WRITTEN, header=True)
     assert_same_rows(read_back, rows)
 
     records = []
@@ -51,8 +51,15 @@ def test_trips_keep_their_wall_clock_and_precision(spark, tmp_path):
     rows = [{"start_time": datetime(2024, 3, 10, 2, 30, 0, 123456), "start_lat": 0.1 + 0.2}, {}]
     trips = table(spark, schemas.TRIPS, rows)
     files.TRIP_FEED.write(trips, str(tmp_path / "trips"))
-    for multi_line in (True, False):
-        assert_same_rows(files.TRIP_FEED.read(spark, str(tmp_path / "trips"), multi_line), trips)
+    for records in (files.DETECTED, files.Records(multi_line=False)):
+        assert_same_rows(files.TRIP_FEED.read(spark, str(tmp_path / "trips"), records), trips)
+
+
+def test_empty_text_and_null_stay_apart(spark, tmp_path):
+    movies, folder = [(1, "", None), (2, "Two", "")], str(tmp_path / "movies")
+    files.MOVIE_FEED.write(table(spark, schemas.MOVIES, movies), folder)
+    assert_same_rows(files.MOVIE_FEED.read(spark, folder), movies)
+    assert_same_rows(files.MOVIE_FEED.read_by_header(spark, folder), movies)
 
 
 @pytest.mark.parametrize("infer", [False, True])
@@ -65,7 +72,8 @@ def test_columns_bind_by_header_and_keep_64_bit_ids(spark, tmp_path, infer):
 
 
 def test_product_metadata_keeps_its_file_names_and_lists(spark, tmp_path):
-    rows = [{"asin": "", "image_url": "u", "title": "a\nb", "also_buy": ["x", "x"], "also_viewed": []}, {}]
+    lists = {"also_buy": ["x", "x"], "also_viewed": []}
+    rows = [{"asin": "", "image_url": "u", "title": "a\nb"} | lists, {}]
     products, folder = table(spark, schemas.PRODUCT_META, rows), tmp_path / "meta"
     files.write_product_meta(products, str(folder))
     assert any('"imageURL":"u"' in part.read_text() for part in folder.glob("*.json"))
@@ -74,7 +82,10 @@ def test_product_metadata_keeps_its_file_names_and_lists(spark, tmp_path):
 
 def test_zones_are_written_as_one_document_in_order(spark, tmp_path):
     rings = [[[0.1 + 0.2, 0.0], [1.0, 0.0], [1.0, 1e-12], [0.1 + 0.2, 0.0]]]
-    shapes = [{"type": "Polygon", "coordinates": rings}, {"coordinates": [rings], "type": "MultiPolygon"}]
+    shapes = [
+        {"type": "Polygon", "coordinates": rings},
+        {"coordinates": [rings], "type": "MultiPolygon"},
+    ]
     rows = [(9, 'The "Б" zone', None, json.dumps(shapes[1])), (4, "A", None, json.dumps(shapes[0]))]
     write_zones(table(spark, schemas.ZONE_FEATURES, rows), str(tmp_path / "zones"))
 
@@ -104,7 +115,8 @@ def test_upserts_compact_and_keep_earlier_versions_readable(spark, tmp_path, mon
     for number in range(1, 8):
         counts.commit(table(spark, COUNTS, [("a", number), (None, 1), (None, 1)]))
     for version in range(1, 8):
-        assert_same_rows(counts.read(version), [("a", sum(range(version + 1))), (None, 2 * version)])
+        expected = [("a", sum(range(version + 1))), (None, 2 * version)]
+        assert_same_rows(counts.read(version), expected)
     assert len({file.rpartition("/")[0] for file in counts.read().inputFiles()}) == 3
 
 

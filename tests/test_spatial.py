@@ -34,7 +34,8 @@ def awkward_world():
 
 def distances(a, b):
     (lat1, lon1), (lat2, lon2) = np.radians(a).T[:, :, None], np.radians(b).T[:, None, :]
-    h = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    east = np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    h = np.sin((lat2 - lat1) / 2) ** 2 + east
     return 2 * 6371 * np.arcsin(np.sqrt(np.minimum(h, 1)))
 
 
@@ -55,7 +56,7 @@ def clusters_of(coordinates, step_km):
     labels = np.arange(len(coordinates))
     while not np.array_equal(lowest := np.where(linked, labels, len(labels)).min(axis=1), labels):
         labels = lowest
-    return zip(range(len(labels)), labels.tolist(), np.bincount(labels)[labels].tolist(), strict=True)
+    return np.column_stack([np.arange(len(labels)), labels, np.bincount(labels)[labels]]).tolist()
 
 
 WORLD = awkward_world()

@@ -34,7 +34,8 @@ class Feed:
 
 def ride(day, minute=0, **others):
     route = {"start_station_id": 1, "end_station_id": 2, "start_lat": 0, "start_lon": 0}
-    times = {"start_time": datetime(2024, 2, day, 8, minute), "stop_time": datetime(2024, 2, day, 9)}
+    start, stop = datetime(2024, 2, day, 8, minute), datetime(2024, 2, day, 9)
+    times = {"start_time": start, "stop_time": stop}
     return route | times | {"end_lat": 0, "end_lon": 0, "bike_id": 7} | others
 
 
@@ -99,5 +100,6 @@ def test_a_leader_that_falls_behind_is_gone(spark, tmp_path):
     catalog = [(1, "One", "Drama"), (2, "Two", "Drama")]
     items = table(spark, "item_id long, title string, genres string", catalog)
     feed = Feed(spark, tmp_path, RATINGS, partial(ratings.genre_leaders, items=items, k=1))
-    assert rows_of(feed.deliver([(1, 1, 5, 0), (1, 2, 4, 0)] * 11)) == [("Drama", 1, 1, "One", 11, 5.0)]
+    first = feed.deliver([(1, 1, 5, 0), (1, 2, 4, 0)] * 11)
+    assert rows_of(first) == [("Drama", 1, 1, "One", 11, 5.0)]
     assert rows_of(feed.deliver([(1, 1, 1, 0)] * 11)) == [("Drama", 1, 2, "Two", 11, 4.0)]

@@ -51,7 +51,7 @@ def test_clusters_of_the_test_stations_are_tight(spark, data_dir):
     squared = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     np.testing.assert_allclose(profiles.sum(axis=1), 1)
     assert (squared.argmin(axis=1) == labels).mean() >= 0.95
-    assert squared[np.arange(len(rows)), labels].sum() < 0.75 * len(rows) * profiles.var(axis=0).sum()
+    assert squared[np.arange(len(rows)), labels].mean() < 0.75 * profiles.var(axis=0).sum()
 
 
 def test_the_forecast_learns_from_earlier_weeks_only(spark):
@@ -92,7 +92,8 @@ def test_durations_follow_the_rider_and_ignore_rentals_of_days(spark):
         for hour, km in [(3, 1), (8, 2), (8, 4), (14, 3), (20, 1)]
         for kind, pace in paces.items()
     ]
-    rows += [trip(1, 2, 8, seconds=400_000)] * 20 + [trip(1, 2, 8, seconds=-5), trip(1, 30, 8, km=0)]
+    rows += [trip(1, 2, 8, seconds=400_000)] * 20
+    rows += [trip(1, 2, 8, seconds=-5), trip(1, 30, 8, km=0)]
     rows += [trip(1, 20, 8, 2, 1, user_type=kind) for kind in paces]
     found = trip_models.predict_trip_durations(table(spark, schemas.TRIPS, rows))
     predicted = dict(rows_of(found.select("user_type", "predicted_seconds")))
@@ -104,7 +105,8 @@ def test_durations_keep_up_with_the_median_pace(spark, data_dir):
     WITH {JOURNEYS},
     usable AS (FROM journeys WHERE start_time IS NOT NULL AND distance_m > 0 AND trip_duration > 0),
     marked AS (SELECT *, start_time::DATE > max(start_time::DATE) OVER () - 7 AS test FROM usable)
-    SELECT median(trip_duration / distance_m) FILTER (NOT test), count(*) FILTER (test) FROM marked"""
+    SELECT median(trip_duration / distance_m) FILTER (NOT test), count(*) FILTER (test)
+    FROM marked"""
     ((pace, test_trips),) = sql_rows(sql, data_dir)
     rows = rows_of(queries.trip_duration_predictions(spark, data_dir))
     seconds, metres, predicted = np.array([row[-3:] for row in rows]).T
