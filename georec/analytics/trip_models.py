@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georec.analytics.stations import station_legs
@@ -84,7 +84,7 @@ def station_demand_forecast(trips: DataFrame) -> DataFrame:
     days = history.groupBy("weekend").agg(F.count_distinct("trip_date").alias("days"))
     # Both tables have at most one row per slot.
     pattern = network.join(F.broadcast(days), "weekend").withColumn(
-        "network_share", F.col("network") / F.sum("network").over(Window.partitionBy())
+        "network_share", F.col("network") / history.agg(F.sum("actual")).scalar()
     )
 
     week = (

@@ -120,6 +120,8 @@ def refresh_station_days(history: DataFrame, lines: DataFrame, folder: str) -> D
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that were set aside while loading the table in ``folder``, with their raw text."""
     table = StoredTable(spark, folder, schemas.DELIVERED_LINES)
+    if not table.version:
+        raise FileNotFoundError(f"no table has been loaded in {folder}")
     return table.read_attachment("rejects", schemas.DELIVERED_LINES)
 
 

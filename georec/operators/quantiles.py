@@ -13,7 +13,9 @@ SKETCHES_PER_CORE = 4
 
 def for_sketching(frame: DataFrame) -> DataFrame:
     """Cap the number of tasks, because one reducer merges a sketch from each of them."""
-    return frame.coalesce(SKETCHES_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
+    spark = frame.sparkSession
+    reducers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.coalesce(max(SKETCHES_PER_CORE * spark.sparkContext.defaultParallelism, reducers))
 
 
 def exact_median(

@@ -79,6 +79,8 @@ def test_files_load_from_a_folder(spark, tmp_path, capsys):
     assert "Cafe" in capsys.readouterr().out
     cli.main(["rejected-lines", str(tmp_path / "table")])
     assert "|places.csv|2      |2,Cut off|" in capsys.readouterr().out
+    with pytest.raises(FileNotFoundError):
+        cli.main(["rejected-lines", str(tmp_path / "mistyped")])
 
 
 def test_a_query_runs_by_name(spark, data_dir, tmp_path):
