@@ -133,7 +133,7 @@ def station_demand(
     needed = [name for fact in facts for name in trips.LEG_COLUMNS[fact]]
     rentals = materialize(TRIP_FEED.read(spark, trips_path, records).select(needed))
     daypart_means = materialize(stations.station_daypart_means(rentals, day=day))
-    frames = stations.heatmap_frames(daypart_means)
+    frames = stations.centred_heatmap(daypart_means)
     _deliver(
         output_dir,
         daypart_means=daypart_means,

@@ -26,7 +26,7 @@ def lookup_join(
     Null keys match each other. Spark broadcasts a side that it finds to be small. Otherwise
     adaptive execution splits the hot partitions of ``rows``, which it does only for a join that
     shares no shuffle with an aggregate before or after it. Null-safe keys are hashed differently
-    from plain ones, so this join always has its own shuffles and can always be split.
+    from plain ones, so this join never does, and stays splittable.
     """
     keys = [on] if isinstance(on, str) else on
     aliases = {key: f"_lookup_{key}" for key in keys}
@@ -41,7 +41,7 @@ def split_into_tiles(
 
     The rows of one key become a grid of tiles with about ``side_rows`` rows of either side, and
     every left and right row meet in exactly one tile. Rows are dealt by their content, so they
-    should be distinct. Keys missing from either side match nothing and are left out.
+    should be distinct and reproducible. Keys missing from either side are left out.
 
     Returns both sides with the ``TILE`` columns, and the number of matches they will make.
     """

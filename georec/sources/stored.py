@@ -46,7 +46,7 @@ def sum_by(keys: Sequence[str]) -> Merge:
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(1).select(nulls).where(F.lit(False))
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from georec.recommend import neighbourhood, ratings
 from georec.recommend.baselines import predict_global_mean
 from georec.recommend.evaluation import ranking_metrics, rmse
-from georec.recommend.paths import sum_over_paths
+from georec.recommend.paths import mean_over_paths
 from tests.support import assert_same_rows, plan_of, rows_of, table
 
 RATINGS = "user_id long, item_id long, rating double"
@@ -57,22 +57,22 @@ def test_without_training_rows_there_is_no_prediction(spark):
     [{}, {"heavy_item": 100}, {"heavy_item": 60, "long_history": 6}],
     ids=["item profiles", "heavy items", "long histories"],
 )
-def test_path_sums_equal_matrix_products(spark, sizes):
+@pytest.mark.parametrize("averaged", ["own", "peer"])
+def test_path_means_equal_matrix_products(spark, averaged, sizes):
     rng = np.random.default_rng(21)
     rated = rng.random((60, 25)) < 0.8 / np.arange(1, 26) ** 0.7
     rated[0] = True
-    layers = rated * rng.random((5, 60, 25))
-    rating, own_total, own_weight, peer_total, peer_weight = layers
-    factors = "own_total double, own_weight double, peer_total double, peer_weight double"
-    schema = f"{RATINGS}, {factors}"
-    cells = [(u, i, *layers[:, u, i].tolist()) for u, i in np.argwhere(rated).tolist()]
-    wanted = [(u, i) for u, i in np.argwhere(rng.random(rated.shape) < 0.3).tolist()]
+    rating, unit = rated * rng.random((2, 60, 25))
+    cells = [(u, i, rating[u, i], unit[u, i]) for u, i in np.argwhere(rated).tolist()]
+    wanted = np.argwhere(rng.random(rated.shape) < 0.3).tolist()
 
     asked = table(spark, "user_id long, item_id long", [*wanted, *wanted[:9], (99, 1), (1, 99)])
-    found = sum_over_paths(table(spark, schema, cells), asked, **sizes).where("weight > 0")
-    totals, weights = own_total @ rating.T @ peer_total, own_weight @ rating.T @ peer_weight
-    expected = [(u, i, totals[u, i].item(), weights[u, i].item()) for u, i in wanted]
-    assert_same_rows(found, [row for row in expected if row[-1] > 0])
+    known = table(spark, f"{RATINGS}, unit double", cells)
+    found = mean_over_paths(known, asked, averaged, **sizes)
+    totals = rating @ unit.T @ rating
+    weights = rated @ unit.T @ rating if averaged == "own" else rating @ unit.T @ rated
+    reachable = [(u, i) for u, i in wanted if weights[u, i] > 0]
+    assert_same_rows(found, [(*at, (totals[at] / weights[at]).item()) for at in reachable])
 
 
 def test_a_prolific_neighbour_gives_the_same_recommendations_when_spared(spark):

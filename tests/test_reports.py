@@ -59,7 +59,7 @@ def test_the_station_report_delivers_its_profiles(spark, data_dir, tmp_path):
     assert_same_rows(written("daypart_means"), sql_rows(trips_sql.STATION_DAYPART_MEANS, data_dir))
     weekdays = sql_rows(trips_sql.STATION_WEEKDAY_PROFILE, data_dir)
     assert_same_rows(written("weekday_profile"), weekdays)
-    assert_same_rows(written("heatmap_frames"), [row[:-2] for row in frames])
+    assert_same_rows(written("heatmap_frames"), frames)
     assert_same_rows(written("heatmap_center"), [frames[0][-2:]])
 
 
