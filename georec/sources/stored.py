@@ -108,7 +108,10 @@ class StoredTable:
         filesystem.create_marker(self.spark, f"{self.folder}/commits/{name}")
 
     def _commits(self) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.folder}/commits")
+        names = filesystem.list_names(self.spark, f"{self.folder}/commits")
+        if [int(name.partition("-")[0]) for name in names] != list(range(1, len(names) + 1)):
+            raise RuntimeError(f"{self.folder} lacks a commit, or two writers made the same one")
+        return names
 
     def _live(self, commits: list[str], after: int = 0) -> list[str]:
         """The commits beyond number ``after`` that no later one has absorbed."""

@@ -13,6 +13,7 @@ def spark():
         master="local[*]",
         settings={
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes results that depend on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from georec.queries import factorization as queries
 from georec.queries.neighbours_sql import HOLDOUT, USER_CF_PREDICTIONS
 from georec.queries.streams import stream_als_scoring
+from georec.recommend import als
 from georec.recommend.evaluation import rmse
-from georec.recommend.factorization import AlsSettings, FactorModel, fit_als
+from georec.recommend.factorization import FactorModel, fit_als
 from georec.recommend.ratings import holdout_split
 from georec.recommend.tuning import evaluate_tuned_als
 from tests.support import assert_same_rows, rows_of, sql_rows, table
 
 RATINGS = "user_id long, item_id long, rating double"
-SETTINGS = AlsSettings(num_factors=3, reg=0.01)
+SETTINGS = als.AlsSettings(num_factors=3, reg=0.01)
 
 # A matrix of rank two, under ids that are all equal in their low 32 bits.
 PLANTED = [
@@ -99,6 +100,14 @@ def test_planted_ratings_are_recovered_and_strangers_get_no_prediction(spark, sp
     assert scored == split[1].count()
 
 
+@pytest.mark.parametrize("limit", ["MAX_INDEX", "MAX_RATINGS_PER_VECTOR"])
+def test_data_beyond_the_limits_of_spark_ml_is_fitted_without_it(split, monkeypatch, limit):
+    monkeypatch.setattr(als, limit, 40)
+    monkeypatch.delattr(als, "ALS")
+    fitted = fit_als(split[0], als.AlsSettings(num_factors=3, reg=0.01, iterations=4))
+    assert rmse(fitted.predict(split[1])).first().rmse < 0.05
+
+
 def test_a_fit_does_not_depend_on_row_order(split, model):
     again = fit_als(split[0].repartition(3).sortWithinPartitions(F.desc("rating")), SETTINGS)
     first, second = ([row[2] for row in sorted(rows_of(fit.items))] for fit in (model, again))

@@ -120,6 +120,14 @@ def test_upserts_compact_and_keep_earlier_versions_readable(spark, tmp_path, mon
     assert len({file.rpartition("/")[0] for file in counts.read().inputFiles()}) == 3
 
 
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    counts = StoredTable(spark, str(tmp_path), COUNTS)
+    counts.commit(table(spark, COUNTS, [("a", 1)]))
+    (tmp_path / "commits" / "0000000001-rival").touch()
+    with pytest.raises(RuntimeError, match="two writers"):
+        counts.read()
+
+
 def test_a_failed_commit_leaves_no_trace(spark, tmp_path):
     latest = StoredTable(spark, str(tmp_path), COUNTS, greatest_by(["key"], ["n"]))
     latest.commit(table(spark, COUNTS, [("a", 1), ("a", None)]))
