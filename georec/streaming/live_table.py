@@ -1,5 +1,6 @@
 """A stored table fed by a stream, exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def latest_batch(*keys: str) -> Merge:
@@ -60,7 +62,7 @@ class LiveTable:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store)
         )
-        with _configured(spark, settings):
+        with _STARTING, _configured(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, state_partitions: int | None = None) -> None:

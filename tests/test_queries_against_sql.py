@@ -2,27 +2,46 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from georec.queries.registry import all_queries
+from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql, plan_of
 
+QUERIES = all_queries()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def stated_queries():
-    for name, query in all_queries().items():
-        beside = f"{query.__module__}_sql"
-        if importlib.util.find_spec(beside):
-            sql = getattr(importlib.import_module(beside), name.upper(), None)
-            if sql:
-                yield pytest.param(query, sql, id=name)
+def sql_of(name):
+    beside = f"{QUERIES[name].__module__}_sql"
+    if not importlib.util.find_spec(beside):
+        return None
+    return getattr(importlib.import_module(beside), name.upper(), None)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The selected comparisons, started a few at a time since each leaves most cores idle."""
+    awkward = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(awkward)
+    folders = {"realistic": data_dir, "awkward": str(awkward)}
+
+    def compare(name, tables):
+        result = QUERIES[name](spark, folders[tables])
+        assert_matches_sql(result, sql_of(name), folders[tables])
+        return result
+
+    selected = [item for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["realistic", "awkward"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    plan = plan_of(comparisons[request.node.name].result())
+    found = [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert not found, f"{name} uses {found} on the {tables} tables"
