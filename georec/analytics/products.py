@@ -104,7 +104,8 @@ def bought_together_families(ratings: DataFrame, meta: DataFrame) -> DataFrame:
         F.count("*").alias("family_size"),
         F.try_divide(F.sum("total"), F.sum("n")).alias("family_rating"),
     )
-    return lookup_join(members.select("asin", "family"), families, "family").drop("family")
+    described = lookup_join(members.select("asin", "family"), materialize(families), "family")
+    return described.drop("family")
 
 
 def monthly_low_ratings(ratings: DataFrame) -> DataFrame:

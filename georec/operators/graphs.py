@@ -52,9 +52,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
         remaining = remaining.select("source", "target")
 
     for finer in reversed(contractions):
-        labels = lookup_join(finer, labels.toDF("component", "merged"), "component", "left").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
+        merged = lookup_join(finer, labels.toDF("component", "merged"), "component", "left")
+        component = F.coalesce("merged", "component").alias("component")
+        labels = materialize(merged.select("node", component))
     return labels
 
 

@@ -10,9 +10,12 @@ from georec.operators.spatial import grid
 from georec.operators.spatial.grid import SLACK_KM, Box
 from georec.plans.joins import lookup_join, suffixed, tiled_join
 from georec.plans.lineage import materialize, materialize_measured
+from georec.plans.partitions import task_count
 
-PARTS_PER_RADIUS = 6
 COMPARISONS_PER_POINT = 16
+COMPARISONS_PER_TASK = 5_000_000
+# Into how many steps the radius of a cell is cut: finely while few pairs of cells are left.
+MIN_CUTS, MAX_CUTS = 3, 6
 
 
 def summarise_cells(points: DataFrame, *keys: str) -> DataFrame:
@@ -41,6 +44,7 @@ def narrow_to_point_pairs(
     comparisons left are proportional to ``point_count``.
     """
     carried = [name for name in pairs.columns if name not in ("cell_a", "cell_b")]
+    budget = COMPARISONS_PER_POINT * point_count
     can_split = F.greatest("radius_a", "radius_b") > SLACK_KM
     comparisons = F.sum(F.when(can_split, F.col("members_a").cast("double") * F.col("members_b")))
     points = points.select("id", "lat", "lon", "xyz", "cell", F.lit(first_width_km).alias("width"))
@@ -54,12 +58,16 @@ def narrow_to_point_pairs(
         once = (F.col("parent_a") != F.col("parent_b")) | (F.col("cell_a") <= F.col("cell_b"))
         pairs, left = materialize_measured(prune(pairs.where(once)), comparisons=comparisons)
 
+        # A cell on the surface has about cuts**2 parts, so a pair turns into about cuts**4 pairs.
+        cuts = min(max((budget / max(left["rows"], 1)) ** 0.25, MIN_CUTS), MAX_CUTS)
         ends = pairs.select("cell_a", "radius_a").union(pairs.select("cell_b", "radius_b"))
-        width = F.greatest(F.col("radius_a"), F.lit(SLACK_KM)) / PARTS_PER_RADIUS
-        live = ends.select(F.col("cell_a").alias("cell"), width.alias("width")).distinct()
+        width = F.greatest(F.col("radius_a"), F.lit(SLACK_KM)) / cuts
+        live = materialize(ends.select("cell_a", width).toDF("cell", "width").distinct())
         points = materialize(lookup_join(points.drop("parent", "width"), live, "cell"))
-        if (left["comparisons"] or 0) <= COMPARISONS_PER_POINT * point_count:
+        if (left["comparisons"] or 0) <= budget:
             break
+        tasks = task_count(pairs.sparkSession, left["rows"] * cuts**4, COMPARISONS_PER_TASK)
+        pairs = pairs.repartition(tasks, "cell_a", "cell_b")
 
     points = points.drop("width")
     pairs = pairs.select(*carried, "cell_a", "cell_b")

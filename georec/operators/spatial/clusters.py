@@ -66,7 +66,7 @@ def linkage_clusters(points: DataFrame, step_km: float, direct_pairs: int = 1024
     clusters = labels.groupBy("label").agg(
         F.min("id").alias("cluster_id"), F.sum("members").alias("cluster_size")
     )
-    by_cell = lookup_join(labels.select("cell", "label"), clusters, "label")
+    by_cell = lookup_join(labels.select("cell", "label"), materialize(clusters), "label")
     return lookup_join(located, by_cell, "cell").select("id", "cluster_id", "cluster_size")
 
 
@@ -88,7 +88,7 @@ def _prune_links(pairs: DataFrame, step_km: float) -> DataFrame:
     clusters, cell_pair = ["label_a", "label_b"], F.struct("cell_a", "cell_b")
     in_reach = pairs.where(Box.of_cell("_a").gap(Box.of_cell("_b")) <= step_km + SLACK_KM)
     linked = in_reach.where(grid.pair_distance() <= step_km)
-    proofs = linked.groupBy(*clusters).agg(F.min(cell_pair).alias("proof"))
+    proofs = materialize(linked.groupBy(*clusters).agg(F.min(cell_pair).alias("proof")))
     return lookup_join(in_reach, proofs, clusters, "left").where(
         F.col("proof").isNull() | (F.col("proof") == cell_pair)
     )

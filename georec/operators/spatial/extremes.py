@@ -15,11 +15,13 @@ from georec.operators.spatial.grid import SLACK_KM
 from georec.plans.concurrency import side_by_side
 from georec.plans.joins import lookup_join, suffixed
 from georec.plans.lineage import materialize, materialize_measured
+from georec.plans.partitions import hash_bucket
 
 # Cells this much wider than the search radius spare most points a look at neighbouring cells.
 RADII_PER_CELL = 8
 # A few hundred cubes of this width cover the globe.
 CONTINENTAL_CELL_KM = 2048.0
+HEATS_PER_RANK = 1000
 # Close to the antipode, great-circle distances are good to a few decimetres only.
 ANTIPODE_SLACK_KM = 1e-3
 
@@ -87,10 +89,11 @@ def _farthest(points: DataFrame, count: int, k: int, group: str | None) -> DataF
 
     def prune(pairs: DataFrame) -> DataFrame:
         pairs = pairs.withColumn("anchors_km", grid.pair_distance())
-        longest = top_k_per_group(
-            pairs.select("scope", "anchors_km"), ["scope"], [F.desc("anchors_km")], k
-        )
-        floors = longest.where(F.col("rank") == k).drop("rank").toDF("scope", "floor")
+        # The winners of many random heats are almost the longest pairs, and need no sort.
+        heats = pairs.groupBy("scope", hash_bucket(HEATS_PER_RANK * k, "id_a", "id_b"))
+        winners = heats.agg(F.max("anchors_km").alias("floor")).select("scope", "floor")
+        longest = top_k_per_group(winners, ["scope"], [F.desc("floor")], k)
+        floors = materialize(longest.where(F.col("rank") == k).drop("rank"))
         ceiling = F.col("anchors_km") + F.col("radius_a") + F.col("radius_b") + ANTIPODE_SLACK_KM
         return lookup_join(pairs, floors, "scope", "left").where(
             F.col("floor").isNull() | (ceiling >= F.col("floor"))

@@ -27,6 +27,9 @@ def lookup_join(
     adaptive execution splits the hot partitions of ``rows``, which it does only for a join that
     shares no shuffle with an aggregate before or after it. Null-safe keys are hashed differently
     from plain ones, so this join never does, and stays splittable.
+
+    If ``rows`` may have only a few distinct keys, materialize a computed ``lookup`` first. Spark
+    then knows its size before it has shuffled all of ``rows`` into those few partitions.
     """
     keys = [on] if isinstance(on, str) else on
     aliases = {key: f"_lookup_{key}" for key in keys}
