@@ -20,6 +20,7 @@ from georec.plans.joins import lookup_join
 from georec.plans.lineage import materialize
 from georec.sources import schemas
 from georec.sources.deliveries import LINE_COLUMNS, parse_csv_lines, parse_product_lines
+from georec.sources.filesystem import publish
 from georec.sources.geojson import read_zones
 from georec.sources.schemas import LONG, TEXT, schema_of
 from georec.sources.stored import StoredTable, greatest_by, sum_by
@@ -60,7 +61,7 @@ def load_products(lines: DataFrame, folder: str) -> DataFrame:
 def load_zones(spark: SparkSession, zones_path: str, output_dir: str) -> DataFrame:
     """Store the features of a GeoJSON file, with geometry and bounds, in ``<output_dir>/zones``."""
     geometries = zone_geometries(read_zones(spark, zones_path))
-    geometries.write.parquet(f"{output_dir}/zones", mode="overwrite")
+    publish(spark, output_dir, "zones", geometries.write.parquet)
     return spark.read.schema(geometries.schema).parquet(f"{output_dir}/zones")
 
 

@@ -1,7 +1,7 @@
 """Reports that start from CSV, JSON-lines and GeoJSON files.
 
-Each returns its main table. Further tables go to named subfolders of ``output_dir``, and a rerun
-replaces only those. ``records`` tells how the CSV inputs are cut into records.
+Each returns its main table. Further tables go to named subfolders of ``output_dir``, where they
+take the place of an earlier run's. ``records`` tells how the CSV inputs are cut into records.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from georec.recommend import evaluation, neighbourhood, tuning
 from georec.recommend.ratings import CELL, holdout_split, usable_ratings
 from georec.sources import files
 from georec.sources.files import DETECTED, MOVIE_FEED, MOVIE_RATING_FEED, TRIP_FEED, Records
+from georec.sources.filesystem import publish
 from georec.sources.geojson import feature_json, read_zones
 from georec.sources.tables import as_items, as_movies
 
@@ -102,7 +103,7 @@ def zone_traffic(
     traffic = materialize(zones.zone_traffic(TRIP_FEED.read(spark, trips_path, records), features))
     shaded = zones.choropleth_table(traffic, features).orderBy("feature_pos")
     map_lines = shaded.select(feature_json(zone=F.col("zone_name"), total=F.col("total")))
-    map_lines.write.mode("overwrite").text(f"{output_dir}/map")
+    publish(spark, output_dir, "map", map_lines.write.text)
     rankings = {
         f"by_{measure}": traffic.orderBy(F.desc(measure), "zone_name")
         for measure in ("starts", "ends", "total")
@@ -191,6 +192,8 @@ def als_tuning(
 def _deliver(output_dir: str, **tables: DataFrame) -> None:
     """Write each table as CSV to the subfolder of its name."""
     spark = next(iter(tables.values())).sparkSession
-    write = partial(files.write_csv, mode="overwrite")
-    writes = [partial(write, rows, f"{output_dir}/{name}") for name, rows in tables.items()]
-    side_by_side(spark, writes)
+
+    def deliver(name: str) -> None:
+        publish(spark, output_dir, name, partial(files.write_csv, tables[name]))
+
+    side_by_side(spark, [partial(deliver, name) for name in tables])

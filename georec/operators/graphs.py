@@ -18,25 +18,25 @@ PAGERANK_STEPS_PER_STAGE = 5
 def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
     """Label every ``node`` linked to another with a ``component``, itself one of its nodes.
 
-    Tasks contract chunks of about ``chunk_edges`` edges to one root per connected piece, and each
-    node adopts one of its roots. The adopted roots form a smaller graph, which is contracted in
+    Tasks collapse chunks of about ``chunk_edges`` edges to one root per connected piece, and each
+    node adopts one of its roots. The adopted roots form a smaller graph, which is collapsed in
     turn. Roots are chosen by a fresh hash in every pass, so even a long chain loses a constant
     share of its nodes each time. No node is ever grouped with all its neighbours.
     """
     remaining = edges.select("source", "target")
     node_type = edges.schema["source"].dataType.simpleString()
-    contract = partial(_contract_chunks, chunk_edges=chunk_edges)
-    contractions = []
+    find_roots = partial(_roots_by_chunk, chunk_edges=chunk_edges)
+    levels = []
 
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(len(contractions)), node).alias(f"{node}_priority")
+        return F.xxhash64(F.lit(len(levels)), node).alias(f"{node}_priority")
 
     while True:
         pieces = materialize(
             remaining.where(F.col("source") != F.col("target"))
             .distinct()
             .select("*", priority("source"), priority("target"))
-            .mapInArrow(contract, f"node {node_type}, root {node_type}")
+            .mapInArrow(find_roots, f"node {node_type}, root {node_type}")
         )
         adopted = pieces.groupBy("node").agg(
             F.min_by("root", priority("root")).alias("component"),
@@ -46,19 +46,19 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
         labels = adopted.select("node", "component")
         if not measured["joints"]:
             break
-        contractions.append(labels)
+        levels.append(labels)
         remaining = lookup_join(pieces, labels.toDF("node", "source"), "node")
         remaining = lookup_join(remaining, labels.toDF("root", "target"), "root")
         remaining = remaining.select("source", "target")
 
-    for finer in reversed(contractions):
+    for finer in reversed(levels):
         merged = lookup_join(finer, labels.toDF("component", "merged"), "component", "left")
         component = F.coalesce("merged", "component").alias("component")
         labels = materialize(merged.select("node", component))
     return labels
 
 
-def _contract_chunks(
+def _roots_by_chunk(
     batches: Iterator[pa.RecordBatch], chunk_edges: int
 ) -> Iterator[pa.RecordBatch]:
     pending, edges = [], 0

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +37,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def publish(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder, and put that in place as ``<parent>/<name>`` once complete.
+
+    Whatever had that name is kept under ``<parent>/_earlier``, so a rerun destroys nothing.
+    """
+    run = uuid.uuid4().hex
+    draft, target = f"{parent}/draft-{name}-{run}", f"{parent}/{name}"
+    write(draft)
+    if name in list_names(spark, parent):
+        create_folder(spark, f"{parent}/_earlier")
+        move(spark, target, f"{parent}/_earlier/{name}-{run}")
+    move(spark, draft, target)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

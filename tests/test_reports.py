@@ -4,12 +4,15 @@ import csv
 import json
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from georec import cli
+from georec.jobs import reports
 from georec.queries import catalog_sql, trips_sql, zones_sql
 from georec.queries.staging import lay_out
 from georec.sources.files import read_csv
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows, table
 
 
 def delivered(folder):
@@ -29,6 +32,21 @@ def test_a_rerun_replaces_the_product_list_and_nothing_else(spark, data_dir, tmp
     pairs = [{"rating": str(rating), "title": title} for _, rating, title, _ in expected]
     assert delivered(tmp_path / "lowest_rated") == pairs
     assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert [len(delivered(folder)) for folder in (tmp_path / "_earlier").iterdir()] == [30]
+
+
+def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
+    meta = table(spark, "asin string, title string", [("a", ' A "hat",\n')])
+
+    def export(rating):
+        ratings = spark.range(1).select(F.lit("a").alias("asin"), rating.alias("rating"))
+        return rows_of(reports.export_low_ratings(ratings, meta, str(tmp_path)))
+
+    export(F.lit(1.0))
+    assert export(F.lit(2.0)) == [(2.0, ' A "hat",\n')]
+    with pytest.raises(PySparkException, match="lost executor"):
+        export(F.raise_error("lost executor").cast("double"))
+    assert [record["rating"] for record in delivered(tmp_path / "low_ratings")] == ["2.0"]
 
 
 def test_the_zone_report_delivers_rankings_and_a_map(spark, data_dir, tmp_path):
