@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from georec.analytics.stations import station_legs
@@ -40,21 +40,24 @@ def daypart_demand(trips: DataFrame, folder: str) -> LiveTable:
 def daily_distance_stats(trips: DataFrame, folder: str) -> LiveTable:
     """Distance statistics per start date, counting a trip once however often it is delivered.
 
-    A copy may come at any time, so the state keeps a 32-byte digest of every trip, on disk.
+    A copy may come at any time, so the state keeps a 32-byte digest of every trip, on disk. It is
+    an aggregate because that merges copies before the shuffle, whereas ``dropDuplicates`` on a
+    stream sends them all to one task. A trip is new if it has been seen in one batch only.
     """
     whole_row = F.to_json(F.struct(*trips.columns), {"timestampNTZFormat": EXACT_TIME_FORMAT})
-    stats = (
+    digest = F.unhex(F.sha2(whole_row, 256)).alias("digest")
+    new_trips = (
         measured_trips(trips.where(F.col("start_time").isNotNull()))
-        .select(
-            F.unhex(F.sha2(whole_row, 256)).alias("digest"),
-            calendar_date("start_time").alias("trip_date"),
-            "distance_m",
-        )
-        .dropDuplicates(["digest"])
-        .groupBy("trip_date")
-        .agg(*distance_summary())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(digest, calendar_date("start_time").alias("trip_date"), "distance_m")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
-    return LiveTable(stats, folder, latest_batch("trip_date"))
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("trip_date").agg(*distance_summary())
+
+    return LiveTable(new_trips, folder, _pool_summaries, per_batch=summarise)
 
 
 def bike_positions(trips: DataFrame, folder: str) -> LiveTable:
@@ -66,3 +69,22 @@ def bike_positions(trips: DataFrame, folder: str) -> LiveTable:
         .toDF("bike_id", *position)
     )
     return LiveTable(returns, folder, greatest_by(["bike_id"], position))
+
+
+def _pool_summaries(parts: DataFrame) -> DataFrame:
+    """Upsert rule: combine the few summaries of each date as if their trips were taken together."""
+    count, mean, day = F.col("trips"), F.col("mean_m"), Window.partitionBy("trip_date")
+    excess = F.sum(count * (mean - F.col("lowest"))).over(day) / F.sum(count).over(day)
+    squares = (count - 1) * F.zeroifnull("stddev_m") ** 2 + count * (mean - F.col("pooled")) ** 2
+    return (
+        parts.withColumn("lowest", F.min(mean).over(day))
+        .withColumn("pooled", F.col("lowest") + excess)
+        .groupBy("trip_date")
+        .agg(
+            F.sum(count).alias("trips"),
+            F.max("max_m").alias("max_m"),
+            F.max("pooled").alias("mean_m"),
+            F.sqrt(F.try_divide(F.sum(squares), F.sum(count) - 1)).alias("stddev_m"),
+            F.max("batch_id").alias("batch_id"),
+        )
+    )

@@ -74,12 +74,16 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):
     assert spark.conf.getAll == before
 
 
-def test_a_trip_delivered_again_counts_once(spark, tmp_path):
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_trip_delivered_again_counts_once(spark, tmp_path, monkeypatch, after_commit):
     feed = Feed(spark, tmp_path, schemas.TRIPS, trips.daily_distance_stats)
     first = feed.deliver([ride(1), ride(1), ride(1, end_lat=None)])
     assert rows_of(first) == [(date(2024, 2, 1), 1, 0.0, 0.0, None)]
     second = feed.deliver([ride(1), ride(1, user_type="")])
     assert rows_of(second) == [(date(2024, 2, 1), 2, 0.0, 0.0, 0.0)]
+    crash_while_storing(monkeypatch, feed, [ride(1), ride(1, minute=1)], after_commit)
+    third = feed.deliver([ride(1, minute=1)] * 500)
+    assert rows_of(third) == [(date(2024, 2, 1), 3, 0.0, 0.0, 0.0)]
 
 
 def test_a_late_trip_does_not_move_a_bike_back(spark, tmp_path):
