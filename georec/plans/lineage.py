@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from georec.plans.concurrency import side_by_side
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -56,3 +60,18 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames at the same time."""
     return side_by_side(frames[0].sparkSession, [partial(materialize, frame) for frame in frames])
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each action as soon as it has ended.
+
+    They would otherwise stay until the next garbage collection, so that a job of many
+    materialized steps would need disk for the sum of its shuffles instead of the largest.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
