@@ -1,20 +1,22 @@
 """Matrix factorization on planted ratings, and its accuracy on the test tables."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from georec.queries import factorization as queries
 from georec.queries.neighbours_sql import HOLDOUT, USER_CF_PREDICTIONS
 from georec.queries.streams import stream_als_scoring
 from georec.recommend import als
-from georec.recommend.evaluation import rmse
+from georec.recommend.evaluation import compare_recommenders, rmse
 from georec.recommend.factorization import FactorModel, fit_als
 from georec.recommend.ratings import holdout_split
 from georec.recommend.tuning import evaluate_tuned_als
-from tests.support import assert_same_rows, rows_of, sql_rows, table
+from tests.support import assert_same_rows, rows_of, settings, sql_rows, table
 
 RATINGS = "user_id long, item_id long, rating double"
 SETTINGS = als.AlsSettings(num_factors=3, reg=0.01)
@@ -100,12 +102,22 @@ def test_planted_ratings_are_recovered_and_strangers_get_no_prediction(spark, sp
     assert scored == split[1].count()
 
 
-@pytest.mark.parametrize("limit", ["MAX_INDEX", "MAX_RATINGS_PER_VECTOR"])
-def test_data_beyond_the_limits_of_spark_ml_is_fitted_without_it(split, monkeypatch, limit):
-    monkeypatch.setattr(als, limit, 40)
-    monkeypatch.delattr(als, "ALS")
-    fitted = fit_als(split[0], als.AlsSettings(num_factors=3, reg=0.01, iterations=4))
-    assert rmse(fitted.predict(split[1])).first().rmse < 0.05
+def test_too_many_ids_for_spark_ml_are_refused(split, monkeypatch):
+    monkeypatch.setattr(als, "MAX_INDEX", 40)
+    with pytest.raises(ValueError, match="at most about 40 users or items"):
+        fit_als(split[0])
+
+
+def test_a_large_fit_does_not_depend_on_the_cores(spark, monkeypatch):
+    draws = [F.pmod(F.xxhash64("id", F.lit(size)), size) for size in (2_000, 500, 5)]
+    vectors = []
+    for cores in (1, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        ratings = spark.range(120_000, numPartitions=cores).select(draws)
+        with settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            fitted = fit_als(ratings.toDF("user_id", "item_id", "rating"), SETTINGS)
+        vectors.append([row[2] for s in (fitted.users, fitted.items) for row in sorted(rows_of(s))])
+    np.testing.assert_allclose(*vectors, atol=1e-3)
 
 
 def test_a_fit_does_not_depend_on_row_order(split, model):
@@ -117,7 +129,7 @@ def test_a_fit_does_not_depend_on_row_order(split, model):
 def test_a_stored_model_loads_unchanged(spark, model, tmp_path):
     model.save(str(tmp_path))
     loaded = FactorModel.load(spark, str(tmp_path))
-    assert (loaded.settings, loaded.mean_rating) == (SETTINGS, model.mean_rating)
+    assert (loaded.settings, loaded.mean_rating) == (replace(SETTINGS, blocks=1), model.mean_rating)
     assert_same_rows(loaded.users, model.users)
     assert_same_rows(loaded.items, model.items)
 
@@ -147,6 +159,13 @@ def test_tuning_prefers_light_regularization_on_noiseless_ratings(split):
     assert not strong.is_best and strong.test_rmse is None
 
 
+def test_a_comparison_can_be_limited_to_listed_items(spark, split):
+    listed = [item << 32 for item in range(10)]
+    compared = compare_recommenders(*split, table(spark, "item_id long", zip(listed)), SETTINGS)
+    tested = sum(row.item_id in listed for row in split[1].collect())
+    assert [row.test_rows for row in compared.collect()] == [tested] * 3
+
+
 def test_the_full_grid_search_beats_the_baseline(spark, data_dir, warm_rows, baseline_error):
     rows = queries.als_tuning_evaluation(spark, data_dir).collect()
     errors = {(row.num_factors, row.reg): row.cv_rmse for row in rows}
@@ -219,10 +238,20 @@ def check_lists(recommended, known):
     return np.mean([means[item] for _, item in recommended]) - np.mean([row[2] for row in known])
 
 
-def test_recommended_movies_are_unseen_and_well_rated(spark, data_dir, all_ratings):
-    rows = rows_of(queries.als_recommendations(spark, data_dir).select("user_id", "movie_id"))
-    assert {row[0] for row in rows} == {row[0] for row in all_ratings}
-    assert check_lists(rows, all_ratings) >= 0.15
+def test_recommended_movies_are_unseen_well_rated_and_scored_by_the_stored_vectors(
+    spark, data_dir, all_ratings, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(queries, "new_folder", lambda *_: str(tmp_path))
+    rows = queries.als_recommendations(spark, data_dir).collect()
+    assert {row.user_id for row in rows} == {row[0] for row in all_ratings}
+    assert check_lists([(row.user_id, row.movie_id) for row in rows], all_ratings) >= 0.15
+
+    stored = FactorModel.load(spark, str(tmp_path))
+    users, movies = ({row[0]: row[2] for row in rows_of(s)} for s in (stored.users, stored.items))
+    titles = dict(sql_rows("SELECT movie_id, title FROM movies", data_dir))
+    for place, row in enumerate(sorted(rows, key=lambda r: (r.user_id, -r.score, r.movie_id))):
+        assert (row.rank, row.title) == (place % 10 + 1, titles[row.movie_id])
+        assert row.score == pytest.approx(np.dot(users[row.user_id], movies[row.movie_id]))
 
 
 def test_recommended_products_are_unseen_and_well_rated(spark, data_dir):
