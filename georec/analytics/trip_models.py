@@ -1,5 +1,7 @@
 """Models learned from trips: station types, next week's demand and trip durations."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -22,7 +24,8 @@ PATTERN_PRIOR_TRIPS = 20
 PLAUSIBLE_PACE_RATIO = 2.5
 # About 12 km/h, assumed only if there is no trip to learn from.
 DEFAULT_SECONDS_PER_METRE = 0.3
-MIN_TRIPS_PER_FEATURE = 10
+# The ridge penalty weighs as much as this many trips, so it fades as they grow in number.
+RIDGE_TRIPS = 1.0
 
 
 def station_usage_clusters(
@@ -111,8 +114,9 @@ def station_demand_forecast(trips: DataFrame) -> DataFrame:
 def predict_trip_durations(trips: DataFrame) -> DataFrame:
     """The trips of the last week with ``distance_m`` and ``predicted_seconds``.
 
-    A linear model of the logarithm of pace is learned from the earlier trips at a plausible pace,
-    so rentals that last for days cannot pull it.
+    A ridge model of the logarithm of pace, relative to the median, is learned from all earlier
+    trips. An implausible pace is clipped, and its trip weighs less by the same factor, so rentals
+    that last for days cannot pull the model.
     """
     usable = measured_trips(trips).where(
         F.col("start_time").isNotNull() & (F.col("trip_duration") > 0) & (F.col("distance_m") > 0)
@@ -128,19 +132,22 @@ def _fit_pace(train: DataFrame) -> Column:
     features = _pace_features()
     pace = F.col("trip_duration") / F.col("distance_m")
     typical, count = for_sketching(train).agg(F.percentile_approx(pace, 0.5), F.count("*")).first()
-    if count < MIN_TRIPS_PER_FEATURE * len(features):
-        return F.lit(typical or DEFAULT_SECONDS_PER_METRE)
+    if not count:
+        return F.lit(DEFAULT_SECONDS_PER_METRE)
 
+    relative, limit = F.log(pace / typical), F.lit(math.log(PLAUSIBLE_PACE_RATIO))
+    label = F.greatest(-limit, F.least(limit, relative))
+    weight = F.exp(-F.abs(relative - label))
     # Trips with equal features enter the regression as one weighted row.
-    kinds = materialize(
-        train.where(pace.between(typical / PLAUSIBLE_PACE_RATIO, typical * PLAUSIBLE_PACE_RATIO))
-        .groupBy(*[feature.alias(f"feature_{n}") for n, feature in enumerate(features)])
-        .agg(F.avg(F.log(pace)).alias("label"), F.count("*").alias("trips"))
-    )
-    kinds = kinds.withColumn("features", array_to_vector(F.array(kinds.columns[: len(features)])))
-    model = LinearRegression(solver="normal", regParam=1e-4, weightCol="trips").fit(kinds)
+    kinds = train.groupBy(*[feature.alias(f"feature_{n}") for n, feature in enumerate(features)])
+    total = F.sum(weight)
+    kinds = kinds.agg((F.sum(weight * label) / total).alias("label"), total.alias("weight"))
+    vector = array_to_vector(F.array(kinds.columns[: len(features)]))
+    ridge = LinearRegression(solver="normal", regParam=RIDGE_TRIPS / count, weightCol="weight")
+    model = ridge.fit(materialize(kinds).withColumn("features", vector))
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
-    return F.exp(sum((weight * feature for weight, feature in terms), F.lit(model.intercept)))
+    fitted = sum((slope * feature for slope, feature in terms), F.lit(model.intercept))
+    return typical * F.exp(fitted)
 
 
 def _pace_features() -> list[Column]:

@@ -1,6 +1,7 @@
 """Models of stations and trips against simple yardsticks and planted patterns."""
 
 from datetime import datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -49,6 +50,12 @@ def test_clusters_of_the_test_stations_are_tight(spark, data_dir):
     profiles, labels = np.array([r.profile for r in rows]), np.array([r.cluster_id for r in rows])
     centres = np.array([profiles[labels == label].mean(axis=0) for label in range(4)])
     squared = ((profiles[:, None] - centres) ** 2).sum(axis=2)
+    sql = f"""WITH {LEGS} SELECT station_id, side, daypart, count(*) FROM legs
+              WHERE moment IS NOT NULL GROUP BY ALL"""
+    counts = {row[:3]: row[3] for row in sql_rows(sql, data_dir)}
+    slots = list(product(["start", "end"], ["night", "morning", "day", "evening"]))
+    shares = [[counts.get((r.station_id, *slot), 0) / r.legs for slot in slots] for r in rows]
+    np.testing.assert_allclose(profiles, shares)
     np.testing.assert_allclose(profiles.sum(axis=1), 1)
     assert (squared.argmin(axis=1) == labels).mean() >= 0.95
     assert squared[np.arange(len(rows)), labels].mean() < 0.75 * profiles.var(axis=0).sum()
@@ -80,6 +87,10 @@ def test_the_forecast_keeps_up_with_each_stations_own_means(spark, data_dir):
     assert len(rows) == 28 * len({key[0] for key in means})
     simple = [means.get((r.station_id, r.trip_date.weekday() >= 5, r.daypart), 0) for r in rows]
     actual, forecast = np.array([(row.actual, row.forecast) for row in rows]).T
+    sql = f"""WITH {LEGS} SELECT station_id, leg_date, daypart, count(*) FROM legs
+              WHERE side = 'start' GROUP BY ALL"""
+    departures = {row[:3]: row[3] for row in sql_rows(sql, data_dir)}
+    assert all(row.actual == departures.get(row[:3], 0) for row in rows)
     assert (forecast >= 0).all()
     assert np.linalg.norm(actual - forecast) <= 1.1 * np.linalg.norm(actual - simple)
 
@@ -100,6 +111,25 @@ def test_durations_follow_the_rider_and_ignore_rentals_of_days(spark):
     assert predicted == pytest.approx({kind: 2 * pace for kind, pace in paces.items()}, rel=0.01)
 
 
+@pytest.mark.parametrize(("count", "tolerance"), [(20, 0.06), (2_000, 0.001)])
+def test_the_same_model_learns_from_few_trips_and_from_many(spark, count, tolerance):
+    paces = {"Subscriber": 240, "Customer": 360}
+    rows = [
+        trip(1, day, 8, seconds=pace, user_type=kind)
+        for day in [0] * (count // 2) + [14]
+        for kind, pace in paces.items()
+    ]
+    found = trip_models.predict_trip_durations(table(spark, schemas.TRIPS, rows))
+    predicted = dict(rows_of(found.select("user_type", "predicted_seconds")))
+    assert predicted == pytest.approx(paces, rel=tolerance)
+
+
+def test_one_trip_is_enough_to_learn_from(spark):
+    rows = [trip(1, 0, 8, seconds=500), trip(1, 14, 20, km=2)]
+    found = trip_models.predict_trip_durations(table(spark, schemas.TRIPS, rows))
+    assert found.first().predicted_seconds == pytest.approx(1_000)
+
+
 def test_durations_keep_up_with_the_median_pace(spark, data_dir):
     sql = f"""
     WITH {JOURNEYS},
