@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from georec.queries.neighbours import rating_train_test_split
 from georec.recommend import neighbourhood, ratings
 from georec.recommend.baselines import predict_global_mean
 from georec.recommend.evaluation import ranking_metrics, rmse
 from georec.recommend.paths import mean_over_paths
-from tests.support import assert_same_rows, plan_of, rows_of, table
+from tests.support import assert_same_rows, plan_of, rows_of, sql_rows, table
 
 RATINGS = "user_id long, item_id long, rating double"
 TRAIN = [
@@ -132,6 +133,15 @@ def test_the_random_split_is_complete_balanced_and_repeatable(spark, monkeypatch
     assert Counter(rows_of(ratings.label_split(frame, seed=1))) != Counter(labelled)
 
 
+def test_the_stored_ratings_are_split_evenly_within_every_user_movie_and_value(spark, data_dir):
+    labelled = rows_of(rating_train_test_split(spark, data_dir))
+    assert_same_rows([row[:4] for row in labelled], sql_rows("FROM movie_ratings", data_dir))
+    for key in (slice(0), slice(0, 1), slice(1, 2), slice(2, 3)):
+        training = Counter(row[key] for row in labelled if row[4] == "train")
+        for value, count in Counter(row[key] for row in labelled).items():
+            assert abs(training[value] - 0.8 * count) <= 3 * count**0.5
+
+
 def test_a_split_by_keys_keeps_groups_together(spark):
     frame = table(spark, RATINGS, [(n % 100, n, 3.0) for n in range(1000)])
     train, test = map(rows_of, ratings.train_test_split(frame, keys=["user_id"]))
