@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from georec.functions.geo import HALF_CIRCUMFERENCE_KM, haversine, is_valid_point
+from georec.functions.geo import haversine, is_valid_point
 from georec.operators.ranking import ranking_key, top_k
 from georec.operators.spatial import extremes
 from georec.operators.spatial.clusters import linkage_clusters
@@ -41,10 +41,10 @@ def nearest_places(places: DataFrame, lat: float, lon: float, k: int = 10) -> Da
     return ranked.select("rank", *distances.columns)
 
 
-def pairwise_distances(places: DataFrame, within_km: float = HALF_CIRCUMFERENCE_KM) -> DataFrame:
+def pairwise_distances(places: DataFrame, within_km: float) -> DataFrame:
     """``id_a < id_b``, both names and ``distance_km`` for all pairs at most ``within_km`` apart.
 
-    The default spans the globe, which makes the result quadratic in the number of places.
+    The result is quadratic in the number of places that one such radius holds.
     """
     points = as_points(places, "place_name").withColumnRenamed("place_name", "name")
     return pairs_within(points, within_km).select("id_a", "id_b", "name_a", "name_b", "distance_km")
@@ -120,11 +120,14 @@ def pair_distance_profile(
 
 
 def _describe_ends(top_pairs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
-    """Attach a fact about both ends. A top-k list is small, so it is the side to broadcast."""
-    for side in ("a", "b"):
-        described = facts.toDF(f"id_{side}", f"{name}_{side}")
-        top_pairs = described.join(F.broadcast(top_pairs), f"id_{side}")
-    return top_pairs
+    """Attach a fact about both ends in one scan. A top-k list is small enough to broadcast."""
+    ends = top_pairs.withColumn("id", F.explode(F.array("id_a", "id_b")))
+    sides = [
+        F.max(F.when(F.col("id") == F.col(f"id_{side}"), F.col("fact"))).alias(f"{name}_{side}")
+        for side in ("a", "b")
+    ]
+    described = facts.toDF("id", "fact").join(F.broadcast(ends), "id")
+    return described.groupBy(*top_pairs.columns).agg(*sides)
 
 
 def _with_names(top_pairs: DataFrame, places: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def narrow_to_point_pairs(
         cuts = min(max((budget / max(left["rows"], 1)) ** 0.25, MIN_CUTS), MAX_CUTS)
         ends = pairs.select("cell_a", "radius_a").union(pairs.select("cell_b", "radius_b"))
         width = F.greatest(F.col("radius_a"), F.lit(SLACK_KM)) / cuts
-        live = materialize(ends.select("cell_a", width).toDF("cell", "width").distinct())
+        live = ends.select("cell_a", width).toDF("cell", "width").distinct()
         points = materialize(lookup_join(points.drop("parent", "width"), live, "cell"))
         if (left["comparisons"] or 0) <= budget:
             break

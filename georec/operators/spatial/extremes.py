@@ -11,6 +11,7 @@ from georec.functions.geo import HALF_CIRCUMFERENCE_KM, haversine
 from georec.operators.ranking import ranking_key, top_k_per_group
 from georec.operators.spatial import grid
 from georec.operators.spatial.cell_pairs import narrow_to_point_pairs
+from georec.operators.spatial.far_tiles import TILE_POINTS, far_pair_candidates
 from georec.operators.spatial.grid import SLACK_KM
 from georec.plans.concurrency import side_by_side
 from georec.plans.joins import lookup_join, suffixed
@@ -22,6 +23,7 @@ RADII_PER_CELL = 8
 # A few hundred cubes of this width cover the globe.
 CONTINENTAL_CELL_KM = 2048.0
 HEATS_PER_RANK = 1000
+MAX_POINTS_IN_TILES = 16 * TILE_POINTS
 # Close to the antipode, great-circle distances are good to a few decimetres only.
 ANTIPODE_SLACK_KM = 1e-3
 
@@ -85,7 +87,11 @@ def _farthest(points: DataFrame, count: int, k: int, group: str | None) -> DataF
 
     The anchors of two cells are a real pair, so the k-th longest distance between anchors bounds
     the answer from below. Pairs of cells that cannot reach it are dropped and the rest subdivided.
+    Where the points fill only a few tiles, tasks do the same without a shuffle for each level.
     """
+    longest_first = ranking_key("distance_km").desc()
+    if count <= MAX_POINTS_IN_TILES:
+        return _rank(far_pair_candidates(points, k), longest_first, k, group)
 
     def prune(pairs: DataFrame) -> DataFrame:
         pairs = pairs.withColumn("anchors_km", grid.pair_distance())
@@ -102,7 +108,7 @@ def _farthest(points: DataFrame, count: int, k: int, group: str | None) -> DataF
     points = points.withColumn("cell", F.col("scope").cast("string"))
     wholes = points.select("scope", F.col("cell").alias("cell_a"), F.col("cell").alias("cell_b"))
     candidates = narrow_to_point_pairs(points, wholes.distinct(), prune, CONTINENTAL_CELL_KM, count)
-    return _rank(candidates, ranking_key("distance_km").desc(), k, group)
+    return _rank(candidates, longest_first, k, group)
 
 
 def _contenders(points: DataFrame, k: int, group: str | None) -> tuple[DataFrame, int]:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from georec.operators.spatial import extremes, far_tiles
 from georec.operators.spatial.clusters import linkage_clusters
 from georec.operators.spatial.extremes import closest_pairs, extreme_pairs, farthest_pairs
 from georec.operators.spatial.nearest import nearest_neighbours
@@ -63,6 +64,14 @@ WORLD = awkward_world()
 APART = distances(WORLD, WORLD)
 
 
+@pytest.fixture(params=["one tile", "many tiles", "subdivided cells"])
+def far_method(request, monkeypatch):
+    if request.param == "many tiles":
+        monkeypatch.setattr(far_tiles, "TILE_POINTS", 60)
+    elif request.param == "subdivided cells":
+        monkeypatch.setattr(extremes, "MAX_POINTS_IN_TILES", 0)
+
+
 @pytest.mark.parametrize("radius_km", [0.0, 0.1, 3000.0])
 def test_pairs_within_a_radius(spark, radius_km):
     found = pairs_within(as_points(spark, WORLD), radius_km).select("id_a", "id_b", "distance_km")
@@ -92,7 +101,7 @@ def test_nearest_neighbours(spark, crowded_cell):
     assert_same_rows(found, expected)
 
 
-def test_fewer_points_than_asked_for_are_all_returned(spark):
+def test_fewer_points_than_asked_for_are_all_returned(spark, far_method):
     few = np.array([[0.0, 0.0], [0.0, 0.0], [-40.0, 170.0]])
     points = as_points(spark, few)
     assert nearest_neighbours(points, points, 10).count() == 2 * 3
@@ -107,13 +116,13 @@ def test_closest_pairs(spark, coordinates):
     assert_same_rows(found, ranked_pairs(coordinates, 12, 1))
 
 
-def test_farthest_pairs_on_a_ring_where_every_point_is_outermost(spark):
+def test_farthest_pairs_on_a_ring_where_every_point_is_outermost(spark, far_method):
     angles = np.random.default_rng(8).uniform(0, 2 * np.pi, 500)
     ring = np.column_stack([0.1 * np.sin(angles) + 3, 0.1 * np.cos(angles) + 3])
     assert_same_rows(farthest_pairs(as_points(spark, ring), 10), ranked_pairs(ring, 10, -1))
 
 
-def test_extreme_pairs_within_groups(spark):
+def test_extreme_pairs_within_groups(spark, far_method):
     group = F.when(F.col("id") == 0, "alone").otherwise((F.col("id") % 3).cast("string"))
     found = extreme_pairs(as_points(spark, WORLD).withColumn("chain", group), 2, "chain")
     expected = [
