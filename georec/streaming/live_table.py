@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from georec.plans.lineage import materialize
 from georec.sources.stored import Merge, StoredTable, empty_frame, greatest_by
 
 Step = Callable[[DataFrame], DataFrame]
@@ -97,8 +96,13 @@ class LiveTable:
         elif self.publish is None:
             table.commit(self._rows(batch, batch_id))
         else:
-            rows = materialize(self._rows(batch, batch_id))
-            table.commit(rows, published=self.publish(table.preview(rows)))
+            rows = self._rows(batch, batch_id).persist()
+            try:
+                # Run the stateful plan once, before the two writes that read it side by side.
+                rows.write.format("noop").mode("append").save()
+                table.commit(rows, published=self.publish(table.preview(rows)))
+            finally:
+                rows.unpersist()
 
 
 @contextmanager

@@ -2,10 +2,12 @@
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from georec.plans.lineage import shared_folder
 from georec.sources import schemas
 from georec.sources.stored import sum_by
 from georec.streaming import ratings, trips
@@ -100,10 +102,13 @@ def test_an_older_rating_never_replaces_a_newer_one(spark, tmp_path):
     assert_same_rows(found, [(1, 1, 2.0, 50), (1, 2, 1.5, 3)])
 
 
-def test_a_leader_that_falls_behind_is_gone(spark, tmp_path):
+def test_a_leader_that_falls_behind_is_gone_and_no_stage_table_stays(spark, tmp_path):
     catalog = [(1, "One", "Drama"), (2, "Two", "Drama")]
     items = table(spark, "item_id long, title string, genres string", catalog)
     feed = Feed(spark, tmp_path, RATINGS, partial(ratings.genre_leaders, items=items, k=1))
     first = feed.deliver([(1, 1, 5, 0), (1, 2, 4, 0)] * 11)
     assert rows_of(first) == [("Drama", 1, 1, "One", 11, 5.0)]
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    stages = set(shared.glob("*/stage-*"))
     assert rows_of(feed.deliver([(1, 1, 1, 0)] * 11)) == [("Drama", 1, 2, "Two", 11, 4.0)]
+    assert set(shared.glob("*/stage-*")) == stages
