@@ -19,7 +19,7 @@ from georec.functions.times import calendar_date
 from georec.plans.joins import lookup_join
 from georec.plans.lineage import materialize
 from georec.sources import schemas
-from georec.sources.deliveries import LINE_COLUMNS, parse_csv_lines, parse_product_lines
+from georec.sources.deliveries import LINE_COLUMNS, parse_csv_lines, parse_product_lines, read_lines
 from georec.sources.filesystem import publish
 from georec.sources.geojson import read_zones
 from georec.sources.schemas import LONG, TEXT, schema_of
@@ -35,6 +35,12 @@ FILE_NAMES = schema_of(file_name=TEXT)
 STATION_DAYS = schema_of(station_id=LONG, trip_date=DateType(), departures=LONG, arrivals=LONG)
 
 
+def new_lines(spark: SparkSession, files_path: str, folder: str) -> DataFrame:
+    """The lines of those files under ``files_path`` that the table in ``folder`` has not loaded."""
+    loaded = StoredTable(spark, folder, FILE_NAMES).read_attachment("files", FILE_NAMES)
+    return read_lines(spark, files_path, skip=loaded)
+
+
 def load_places(lines: DataFrame, folder: str) -> DataFrame:
     """Append headerless place lines; malformed ones are flagged and keep their readable fields."""
     table = StoredTable(lines.sparkSession, folder, _loaded(schemas.PLACES))

@@ -23,16 +23,24 @@ _NO_VALUE = rf"\A *+(?:{NULL_WORD})? *+\z"
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
     """Read text files as delivered lines. Large files are read and numbered block by block.
 
-    A ``line_id`` starts with the second in which its file was written, so ids ascend in order of
-    delivery even across separate calls.
+    The ``file_name`` is the full path, so equal names in different folders stay apart. Files whose
+    ``file_name`` is in ``skip`` are not opened. A ``line_id`` starts with the second in which its
+    file was written, so ids ascend in order of delivery even across separate calls.
     """
+    text, file_path = spark.read.text(path), F.col("_metadata.file_path")
+    if skip is not None:
+        listed = spark.read.format("binaryFile").load(path).select(file_path.alias("file_name"))
+        # No longer than the listing that Spark holds for any read.
+        new = listed.join(skip, "file_name", "left_anti").collect()
+        text = text.where(file_path.isin([row.file_name for row in new]))
+
     block = ["file_modification_time", "file_path", "file_block_start"]
     raw = materialize(
-        spark.read.text(path).select(
-            *[f"_metadata.{name}" for name in (*block, "file_name")],
+        text.select(
+            *[f"_metadata.{name}" for name in block],
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("raw_line"),
         )
@@ -53,7 +61,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     return lookup_join(raw, shifts, block).select(
         (F.col("serial") + F.col("to_id")).alias("line_id"),
-        "file_name",
+        F.col("file_path").alias("file_name"),
         (F.col("serial") + F.col("to_line_no")).cast("int").alias("line_no"),
         "raw_line",
     )

@@ -12,9 +12,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(path):
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-    # Joined in the JVM, because every object fetched from there costs a call of its own.
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
+    if not len(paths):
+        return []
+    # Joined in the JVM, as {a,b}, because every object fetched from there costs a call of its own.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def create_folder(spark: SparkSession, folder: str) -> None:

@@ -11,9 +11,13 @@ _POLYGONS = "array<array<array<array<double>>>>"
 
 
 def read_zones(spark: SparkSession, path: str, name_property: str = "zone") -> DataFrame:
-    """Read the features of one FeatureCollection, numbered from 0 in file order."""
+    """Read the features of one FeatureCollection, numbered from 0 in file order.
+
+    One task cuts the document into features, which are then spread over all cores.
+    """
     document = spark.read.json(path, _DOCUMENT, multiLine=True, mode="FAILFAST")
-    return document.select(F.posexplode("features").alias("position", "feature")).select(
+    features = document.select(F.posexplode("features").alias("position", "feature"))
+    return features.repartition(spark.sparkContext.defaultParallelism, "position").select(
         F.col("position").cast("long").alias("feature_pos"),
         F.col("feature.properties")[name_property].alias("zone_name"),
         F.col("feature.geometry").alias("geometry_json"),

@@ -111,3 +111,19 @@ def test_deliveries_consist_of_whole_files(spark):
     parts = split_deliveries(delivery(spark, a=["1"] * 20, b=["2"], c=["3", "3"]), 2)
     names = ["".join(sorted(row.file_name for row in part.collect())) for part in parts]
     assert names == ["a" * 20, "bcc"]
+
+
+def test_equal_file_names_in_two_folders_both_load_and_are_not_read_again(spark, tmp_path):
+    folder, inbox = str(tmp_path / "table"), tmp_path / "in box"
+    for month in ("2024-04", "2024-05"):
+        (inbox / month).mkdir(parents=True)
+        line = TRIP.format(start=f"{month}-01 00:00:00", station=1)
+        (inbox / month / "trips.csv").write_text(f"header\n{line}\n")
+        fresh = ingest.new_lines(spark, f"{inbox}/*", folder)
+        assert {row.file_name.split("/")[-2] for row in fresh.collect()} == {month}
+        ingest.load_trips(fresh, folder)
+
+    repeated = ingest.new_lines(spark, str(inbox / "2024-04"), folder)
+    assert repeated.collect() == []
+    loaded = ingest.load_trips(repeated, folder).select("start_date")
+    assert_same_rows(loaded, [(date(2024, 4, 1),), (date(2024, 5, 1),)])

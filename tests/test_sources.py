@@ -92,7 +92,21 @@ def test_zones_are_written_as_one_document_in_order(spark, tmp_path):
     (document,) = (tmp_path / "zones").glob("part-*")
     assert [f["geometry"] for f in json.loads(document.read_text("utf-8"))["features"]] == shapes
     found = with_polygons(read_zones(spark, str(document))).drop("geometry_json")
-    assert rows_of(found) == [(0, "A", [rings]), (1, 'The "Б" zone', [rings])]
+    assert sorted(rows_of(found)) == [(0, "A", [rings]), (1, 'The "Б" zone', [rings])]
+
+
+def test_one_ratings_file_and_one_zone_file_are_worked_on_by_several_tasks(spark, tmp_path):
+    def tasks(frame):
+        return frame.select(F.spark_partition_id()).distinct().count()
+
+    ratings, zones = tmp_path / "ratings.csv", tmp_path / "zones.json"
+    ratings.write_text("userId,movieId,rating,timestamp\n" + "1,2,3.5,4\n" * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        for read in (files.MOVIE_RATING_FEED.read, files.MOVIE_RATING_FEED.read_by_header):
+            assert tasks(read(spark, str(ratings))) > 4
+            assert rows_of(read(spark, str(ratings))) == [(1, 2, 3.5, 4)] * 1000
+    zones.write_text(json.dumps({"features": [{"properties": {"zone": "A"}}] * 50}))
+    assert tasks(read_zones(spark, str(zones))) >= min(2, spark.sparkContext.defaultParallelism)
 
 
 def test_lines_are_numbered_across_blocks_in_order_of_delivery(spark, tmp_path):
@@ -101,7 +115,7 @@ def test_lines_are_numbered_across_blocks_in_order_of_delivery(spark, tmp_path):
         lines = ["" if number % 50 == 0 else f"{name} {number}" for number in range(1, 401)]
         (tmp_path / name).write_text("\n".join(lines) + "\n")
         os.utime(tmp_path / name, (written_at, written_at))
-        expected += [(name, number, line) for number, line in enumerate(lines, start=1)]
+        expected += [(f"file:{tmp_path / name}", *line) for line in enumerate(lines, start=1)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         found = sorted(rows_of(read_lines(spark, str(tmp_path))))
     assert [row[1:] for row in found] == expected
