@@ -20,10 +20,12 @@ LOW_RATING = 3.0
 
 
 def mean_rating(ratings: DataFrame, weight: ColumnLike = 1) -> DataFrame:
-    """One row: the ``mean_rating`` over all ratings, each counted ``weight`` times."""
+    """One row: ``num_ratings`` and their ``mean_rating``, each counted ``weight`` times."""
     times = as_column(weight)
-    mean = F.try_divide(F.sum(F.col("rating") * times), F.sum(times))
-    return ratings.where(F.col("rating").isNotNull()).agg(mean.alias("mean_rating"))
+    return ratings.where(F.col("rating").isNotNull()).agg(
+        F.zeroifnull(F.sum(times)).alias("num_ratings"),
+        F.try_divide(F.sum(F.col("rating") * times), F.sum(times)).alias("mean_rating"),
+    )
 
 
 def low_rated_titles(ratings: DataFrame, meta: DataFrame, below: float = LOW_RATING) -> DataFrame:

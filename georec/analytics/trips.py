@@ -1,13 +1,16 @@
 """Distances and routes of bike trips. Repeated rows count unless a function says otherwise."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from georec.functions.geo import haversine
-from georec.functions.times import daypart, hour_start
+from georec.functions.times import SECONDS_PER_HOUR, daypart, hour_start, seconds_between
 from georec.operators.quantiles import exact_median, for_sketching
 from georec.operators.ranking import top_k, top_k_per_group
-from georec.operators.sequences import with_previous
+from georec.operators.sequences import balance_range, with_previous
+from georec.plans.lineage import materialize
 
 ROUTE = ["start_station_id", "end_station_id"]
 SIDES = ("start", "end")
@@ -69,9 +72,9 @@ def trip_distances(trips: DataFrame) -> DataFrame:
 
 
 def measured_trips(trips: DataFrame) -> DataFrame:
-    """The rows of ``trip_distances`` that have a distance."""
+    """The rows of ``trip_distances`` that have a distance: those with finite coordinates."""
     for coordinate in ("start_lat", "start_lon", "end_lat", "end_lon"):
-        trips = trips.where(F.col(coordinate).isNotNull())
+        trips = trips.where((F.col(coordinate) > -math.inf) & (F.col(coordinate) < math.inf))
     return trip_distances(trips)
 
 
@@ -111,7 +114,7 @@ def station_distance_quantiles(trips: DataFrame) -> DataFrame:
     sketch = F.percentile_approx("distance_m", list(quantiles.values()), STATION_QUANTILE_ACCURACY)
     named = [F.col("quantiles")[position].alias(name) for position, name in enumerate(quantiles)]
     return (
-        for_sketching(measured_trips(trips))
+        measured_trips(trips)
         .groupBy(F.col("start_station_id").alias("station_id"))
         .agg(F.count("*").alias("trips"), sketch.alias("quantiles"))
         .select("station_id", "trips", *named)
@@ -157,3 +160,42 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
         .agg(F.count("*"), F.count_distinct("bike_id"))
         .toDF("from_station_id", "to_station_id", "relocations", "bikes")
     )
+
+
+def hourly_bikes_in_use(trips: DataFrame) -> DataFrame:
+    """Per ``hour_start``: ``bikes_used``, and the ``peak_bikes`` and ``mean_bikes`` out at once.
+
+    A bike is out from the start of a trip until just before its stop, and counts once however many
+    of its trips overlap. Trips are cut at full hours, so nothing is ordered across hours.
+    """
+    first_hour = hour_start("start_time")
+    later_hours = F.ceil(seconds_between(first_hour, "stop_time") / SECONDS_PER_HOUR) - 1
+    hour = F.col("hour_start")
+    spells = (
+        trips.where(F.col("bike_id").isNotNull() & (F.col("stop_time") > F.col("start_time")))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), later_hours.cast("int"))))
+        .withColumn("hour_start", first_hour + F.make_dt_interval(hours="later"))
+        .select(
+            "hour_start",
+            "bike_id",
+            F.greatest("start_time", hour).alias("out"),
+            F.least("stop_time", hour + F.make_dt_interval(hours=F.lit(1))).alias("back"),
+        )
+        .distinct()
+    )
+    earlier = Window.partitionBy("hour_start", "bike_id").orderBy("out", "back")
+    busy_until = F.max("back").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    spells = spells.withColumns({"out": F.greatest("out", busy_until), "new": busy_until.isNull()})
+    spells = materialize(spells.where(F.col("out") < F.col("back")))
+
+    use = spells.groupBy("hour_start").agg(
+        F.count_if("new").alias("bikes_used"),
+        (F.sum(seconds_between("out", "back")) / SECONDS_PER_HOUR).alias("mean_bikes"),
+    )
+    events = F.stack(F.lit(2), "out", F.lit(1), F.lit(0), "back", F.lit(0), F.lit(1))
+    changes = spells.select("hour_start", events.alias("time", "gains", "losses"))
+    minute = F.floor(seconds_between("hour_start", "time") / 60)
+    peaks = balance_range(changes, ["hour_start"], "time", minute)
+    return use.join(peaks, "hour_start").select(
+        "hour_start", "bikes_used", F.col("highest").alias("peak_bikes"), "mean_bikes"
+    )

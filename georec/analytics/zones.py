@@ -43,6 +43,16 @@ def place_zones(places: DataFrame, zones: DataFrame) -> DataFrame:
     return assign_zones(points, zones, "latitude", "longitude").drop("latitude", "longitude")
 
 
+def with_trip_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the ``start_zone`` and ``end_zone`` of every trip."""
+    points = materialize(assign_zones(legs(trips).select(*POINT).distinct(), zones))
+    for side in SIDES:
+        point = [f"{side}_lat", f"{side}_lon"]
+        named = points.select(*POINT, "zone_name").toDF(*point, f"{side}_zone")
+        trips = lookup_join(trips, named, point, "left")
+    return trips
+
+
 def zone_trip_counts(trips: DataFrame, zones: DataFrame, side: str | None = None) -> DataFrame:
     """``trips`` per ``side`` and zone, the busiest first."""
     points = legs(trips, side).groupBy("side", *POINT).agg(F.count("*").alias("trips"))

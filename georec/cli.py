@@ -11,46 +11,58 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from georec.jobs import ingest, reports
+from georec.jobs import exports, ingest, reports
 from georec.queries.registry import all_queries
 from georec.session import build_session
 from georec.sources.deliveries import infer_file_schemas, read_lines
 from georec.sources.files import Records
+from georec.sources.geojson import read_zones
 
 
 def load_places(spark: SparkSession, files_path: str, table_dir: str) -> DataFrame:
     """Append the new place files of a folder to a stored table."""
-    return ingest.load_places(read_lines(spark, files_path), table_dir)
+    return ingest.load_places(ingest.new_lines(spark, files_path, table_dir), table_dir)
 
 
 def load_trips(spark: SparkSession, files_path: str, table_dir: str) -> DataFrame:
     """Append the new trip files of a folder to a stored table."""
-    return ingest.load_trips(read_lines(spark, files_path), table_dir)
+    return ingest.load_trips(ingest.new_lines(spark, files_path, table_dir), table_dir)
 
 
 def load_products(spark: SparkSession, files_path: str, table_dir: str) -> DataFrame:
     """Append the new product files of a folder to a stored table."""
-    return ingest.load_products(read_lines(spark, files_path), table_dir)
+    return ingest.load_products(ingest.new_lines(spark, files_path, table_dir), table_dir)
 
 
 def merge_ratings(spark: SparkSession, history: str, files_path: str, table_dir: str) -> DataFrame:
     """Upsert new rating files into a stored table that starts from a Parquet history."""
-    lines = read_lines(spark, files_path)
+    lines = ingest.new_lines(spark, files_path, table_dir)
     return ingest.merge_ratings(spark.read.parquet(history), lines, table_dir)
 
 
 def merge_movies(spark: SparkSession, catalog: str, files_path: str, table_dir: str) -> DataFrame:
     """Upsert new catalog files into a stored table that starts from a Parquet catalog."""
-    lines = read_lines(spark, files_path)
+    lines = ingest.new_lines(spark, files_path, table_dir)
     return ingest.merge_movies(spark.read.parquet(catalog), lines, table_dir)
 
 
 def refresh_counts(spark: SparkSession, history: str, files_path: str, table_dir: str) -> DataFrame:
     """Add new trip files to stored daily station counts that start from a Parquet history."""
-    lines = read_lines(spark, files_path)
+    lines = ingest.new_lines(spark, files_path, table_dir)
     return ingest.refresh_station_days(spark.read.parquet(history), lines, table_dir)
 
 
+def curate_trips(spark: SparkSession, trips: str, zones_path: str, output_dir: str) -> DataFrame:
+    """Publish Parquet trips with repeats merged and with their zones, distance and daypart."""
+    zones = read_zones(spark, zones_path)
+    return exports.curate_trips(spark.read.parquet(trips), zones, output_dir)
+
+
+def export_stations(spark: SparkSession, trips: str, output_dir: str) -> DataFrame:
+    """Publish the station demand tables of Parquet trips, sorted by station and daypart."""
+    return exports.export_station_tables(spark.read.parquet(trips), output_dir)
+
+
 def infer_schemas(spark: SparkSession, files_path: str) -> DataFrame:
     """Infer the column types of each CSV file in a folder."""
     return infer_file_schemas(read_lines(spark, files_path))
@@ -71,6 +83,9 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "genre-rankings": reports.genre_rankings,
     "user-cf-evaluation": reports.user_cf_evaluation,
     "als-tuning": reports.als_tuning,
+    "recommender-comparison": reports.recommender_comparison,
+    "curate-trips": curate_trips,
+    "export-stations": export_stations,
     "load-places": load_places,
     "load-trips": load_trips,
     "load-products": load_products,
@@ -119,7 +134,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.annotation is Records:
         command.add_argument(
             "--split-files",
-            help="read large CSV files in parallel; their values must not hold line breaks",
+            help="also split CSV files that have text columns; they must not hold line breaks",
             dest=parameter.name,
             action="store_const",
             const=Records(multi_line=False),
@@ -130,6 +145,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         form = {"action": argparse.BooleanOptionalAction}
     elif typing.get_origin(parameter.annotation) is Sequence:
         form = {"nargs": "+", "type": typing.get_args(parameter.annotation)[0]}
+    elif parameter.default is None:
+        form = {"type": typing.get_args(parameter.annotation)[0]}
     else:
         form = {"type": parameter.annotation}
     option = "--" + parameter.name.replace("_", "-")

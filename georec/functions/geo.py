@@ -15,13 +15,13 @@ UNITS_PER_KM = {"km": 1.0, "m": 1000.0}
 def haversine(
     lat1: ColumnLike, lon1: ColumnLike, lat2: ColumnLike, lon2: ColumnLike, unit: str = "km"
 ) -> Column:
-    """Great-circle distance between two points in degrees; null if a coordinate is null."""
+    """Great-circle distance between two points in degrees; null unless all four are finite."""
     if unit not in UNITS_PER_KM:
         raise ValueError(f"unit must be one of {sorted(UNITS_PER_KM)}, not {unit!r}")
     phi1, lambda1, phi2, lambda2 = (F.radians(as_column(c)) for c in (lat1, lon1, lat2, lon2))
     north = F.sin((phi2 - phi1) / 2) ** 2
     east = F.cos(phi1) * F.cos(phi2) * F.sin((lambda2 - lambda1) / 2) ** 2
-    return _arc_km(F.sqrt(north + east)) * UNITS_PER_KM[unit]
+    return _arc_km(F.nanvl(F.sqrt(north + east), F.lit(None))) * UNITS_PER_KM[unit]
 
 
 def chord_to_arc_km(chord_km: Column) -> Column:

@@ -8,6 +8,7 @@ from georec.functions.columns import as_column
 # The parts of a day, six hours each from midnight.
 DAYPARTS = ("night", "morning", "day", "evening")
 HOURS_PER_DAYPART = 6
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 EXACT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -52,3 +53,8 @@ def hour_start(time: Column | str) -> Column:
     """The beginning of the wall-clock hour; ``date_trunc`` would shift it at a change of DST."""
     midnight = calendar_date(time).cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(time))
+
+
+def seconds_between(start: Column | str, stop: Column | str) -> Column:
+    """The seconds, with their fraction, that the wall clock shows between two times."""
+    return (as_column(stop) - as_column(start)).cast("decimal(20, 6)").cast("double")

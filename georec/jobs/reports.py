@@ -14,7 +14,7 @@ from georec.analytics import genres, places, products, stations, trips, zones
 from georec.plans.concurrency import side_by_side
 from georec.plans.lineage import materialize
 from georec.recommend import evaluation, neighbourhood, tuning
-from georec.recommend.ratings import CELL, holdout_split, usable_ratings
+from georec.recommend.ratings import CELL, holdout_split, label_split, usable_ratings
 from georec.sources import files
 from georec.sources.files import DETECTED, MOVIE_FEED, MOVIE_RATING_FEED, TRIP_FEED, Records
 from georec.sources.filesystem import publish
@@ -54,13 +54,18 @@ def product_ratings(
     k: int = 10,
     records: Records = DETECTED,
 ) -> DataFrame:
-    """The overall mean rating and the lowest-rated titles, which also go to ``lowest_rated``."""
+    """The lowest-rated titles, each with the overall mean rating.
+
+    Writes the titles to ``lowest_rated``, and the mean to ``mean_rating`` even if there are none.
+    """
     ratings = files.PRODUCT_RATING_FEED.read(spark, ratings_path, records)
     tallies = materialize(ratings.groupBy("asin", "rating").count())
     meta = files.read_product_meta(spark, meta_path)
     lowest = materialize(products.lowest_rated_items(tallies, meta, k=k))
-    _deliver(output_dir, lowest_rated=lowest.orderBy("rank").select("rating", "title"))
-    return lowest.withColumn("mean_rating", products.mean_rating(tallies, weight="count").scalar())
+    mean = products.mean_rating(tallies, weight="count")
+    listed = lowest.orderBy("rank").select("rating", "title")
+    _deliver(output_dir, lowest_rated=listed, mean_rating=mean)
+    return lowest.withColumn("mean_rating", mean.select("mean_rating").scalar())
 
 
 def export_low_ratings(ratings: DataFrame, meta: DataFrame, output_dir: str) -> DataFrame:
@@ -128,21 +133,23 @@ def station_demand(
 ) -> DataFrame:
     """Every station's mean departures and arrivals per day.
 
-    Writes ``daypart_means``, ``weekday_profile``, ``heatmap_frames`` and ``heatmap_center``.
+    Writes ``daypart_means``, ``weekday_profile``, ``heatmap_frames`` and ``heatmap_center``. Within
+    each side, weekday and frame, rows are sorted by station and daypart.
     """
     facts = ("station_id", "time", "lat", "lon")
     needed = [name for fact in facts for name in trips.LEG_COLUMNS[fact]]
     rentals = materialize(TRIP_FEED.read(spark, trips_path, records).select(needed))
     daypart_means = materialize(stations.station_daypart_means(rentals, day=day))
     frames = stations.centred_heatmap(daypart_means)
+    weekdays = stations.station_weekday_profile(rentals, day=day)
     _deliver(
         output_dir,
-        daypart_means=daypart_means,
-        weekday_profile=stations.station_weekday_profile(rentals, day=day),
-        heatmap_frames=frames,
+        daypart_means=daypart_means.orderBy("side", "station_id", "daypart", *stations.POINT),
+        weekday_profile=weekdays.orderBy("weekday", "station_id", "daypart"),
+        heatmap_frames=frames.orderBy("frame", "station_id", *stations.POINT),
         heatmap_center=stations.heatmap_center(frames),
     )
-    return stations.station_daily_means(rentals, day)
+    return stations.station_daily_means(rentals, day).orderBy("station_id")
 
 
 def genre_rankings(
@@ -161,17 +168,25 @@ def genre_rankings(
     movies = as_items(MOVIE_FEED.read_by_header(spark, movies_path, records))
     ratings = as_items(MOVIE_RATING_FEED.read_by_header(spark, ratings_path, records))
     _deliver(output_dir, genre_counts=genres.genre_counts(movies).toDF("genre", "num_movies"))
-    return as_movies(genres.genre_rankings(genres.genre_item_stats(ratings, movies, selected), k))
+    lists = genres.genre_rankings(genres.genre_item_stats(ratings, movies, selected), k)
+    return as_movies(lists).orderBy("ranking", "genre", "list_pos")
 
 
 def user_cf_evaluation(
-    spark: SparkSession, ratings_path: str, movies_path: str, records: Records = DETECTED
+    spark: SparkSession,
+    ratings_path: str,
+    movies_path: str,
+    train_share: float | None = None,
+    seed: int = 42,
+    records: Records = DETECTED,
 ) -> DataFrame:
-    """The errors of the mean baseline and of user-based filtering on held-out ratings."""
+    """The errors of the mean baseline and of user-based filtering on held-out ratings.
+
+    With ``train_share``, a random split under ``seed`` replaces the fixed holdout.
+    """
     ratings = as_items(MOVIE_RATING_FEED.read_by_header(spark, ratings_path, records, infer=True))
     movies = as_items(MOVIE_FEED.read_by_header(spark, movies_path, records, infer=True))
-    listed = materialize(usable_ratings(ratings, movies).select(*CELL, "rating"))
-    return evaluation.evaluate_user_cf(*holdout_split(listed))
+    return evaluation.evaluate_user_cf(*_split(usable_ratings(ratings, movies), train_share, seed))
 
 
 def als_tuning(
@@ -181,14 +196,56 @@ def als_tuning(
     reg_grid: Sequence[float] = tuning.REG_GRID,
     folds: int = tuning.FOLDS,
     seed: int = 42,
+    train_share: float | None = None,
     records: Records = DETECTED,
 ) -> DataFrame:
-    """Cross-validated errors of a grid of factorizations, and the winner's held-out error."""
+    """Cross-validated errors of a grid of factorizations, and the winner's held-out error.
+
+    With ``train_share``, a random split under ``seed`` replaces the fixed holdout.
+    """
     ratings = as_items(MOVIE_RATING_FEED.read_by_header(spark, ratings_path, records, infer=True))
-    train, test = holdout_split(materialize(ratings.select(*CELL, "rating")))
+    train, test = _split(usable_ratings(ratings), train_share, seed)
     return tuning.evaluate_tuned_als(train, test, factor_grid, reg_grid, folds, seed)
 
 
+def recommender_comparison(
+    spark: SparkSession,
+    ratings_path: str,
+    output_dir: str,
+    train_share: float = 0.8,
+    seed: int = 42,
+    records: Records = DETECTED,
+) -> DataFrame:
+    """Every rating with its side of a random split and, on the test side, three predictions.
+
+    They are the training mean, user-based filtering and the tuned factorization. Writes that mean
+    and the winning setting to ``training``, and each model's error on the same rows to ``errors``.
+    """
+    ratings = as_items(MOVIE_RATING_FEED.read_by_header(spark, ratings_path, records, infer=True))
+    train, test = _split(usable_ratings(ratings), train_share, seed)
+    model, grid = tuning.tune_als(train, seed=seed)
+    scored = materialize(evaluation.predict_with_all(model, train, test))
+    mean = F.lit(model.mean_rating).cast("double").alias("train_mean")
+    _deliver(
+        output_dir,
+        training=grid.where("is_best").select(mean, "num_factors", "reg", "cv_rmse"),
+        errors=evaluation.errors_on_common_rows(scored),
+    )
+    names = ["mean_prediction", "cf_prediction", "als_prediction"]
+    scored = scored.toDF(*test.columns, *names).withColumn("split", F.lit("test"))
+    learned = train.withColumn("split", F.lit("train"))
+    return as_movies(learned.unionByName(scored, allowMissingColumns=True))
+
+
+def _split(ratings: DataFrame, train_share: float | None, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Store the ratings once and return their training and test rows."""
+    ratings = ratings.select(*CELL, "rating")
+    if train_share is None:
+        return holdout_split(materialize(ratings))
+    labelled = materialize(label_split(ratings, train_share, seed))
+    return tuple(labelled.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+
+
 def _deliver(output_dir: str, **tables: DataFrame) -> None:
     """Write each table as CSV to the subfolder of its name."""
     spark = next(iter(tables.values())).sparkSession

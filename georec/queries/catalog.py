@@ -49,6 +49,11 @@ def product_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_ratings(spark, *inputs, new_folder(spark, "lowest"), records=AS_WRITTEN)
 
 
+def product_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and the mean of all product ratings."""
+    return products.mean_rating(read_table(spark, data_dir, "product_ratings"))
+
+
 def export_low_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every low rating with its title, written to CSV and read back."""
     output_dir = new_folder(spark, "export")

@@ -136,3 +136,6 @@ RATING_QUALITY_AUDIT = " UNION ALL ".join(
         ("product", "product_meta", "reviewer_id", "asin"),
     ]
 )
+
+PRODUCT_MEAN_RATING = """
+SELECT count(rating) AS num_ratings, avg(rating) AS mean_rating FROM product_ratings"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from georec.analytics import quality, stations, trip_models, trips
 from georec.analytics.trips import ROUTE
-from georec.jobs import reports
+from georec.jobs import exports, reports
 from georec.plans.lineage import new_folder
 from georec.queries.staging import lay_out
 from georec.sources.files import AS_WRITTEN
@@ -64,6 +64,11 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.bike_relocations(read_table(spark, data_dir, "trips"))
 
 
+def hourly_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes are out at once in each hour, on average and at the peak."""
+    return trips.hourly_bikes_in_use(read_table(spark, data_dir, "trips"))
+
+
 def station_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per station and coordinate."""
     return stations.station_trip_counts(read_table(spark, data_dir, "trips"))
@@ -84,6 +89,12 @@ def station_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_weekday_profile(read_table(spark, data_dir, "trips"))
 
 
+def export_sorted_station_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four station demand tables, written in order of station and daypart and read back."""
+    output_dir = new_folder(spark, "station-tables")
+    return exports.export_station_tables(read_table(spark, data_dir, "trips"), output_dir)
+
+
 def heatmap_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted points and the centre of a departure heat map with a frame per daypart."""
     means = stations.station_daypart_means(read_table(spark, data_dir, "trips"), "start")

@@ -178,3 +178,40 @@ stations AS MATERIALIZED (
 scores_0 AS (SELECT station_id, 1 / n AS score FROM stations),
 {",".join(_PAGERANK_STEP.format(step=step, next=step + 1) for step in range(20))}
 SELECT * FROM scores_20"""
+
+EXPORT_SORTED_STATION_TABLES = f"""
+SELECT table_name,
+       row_number() OVER (PARTITION BY table_name
+                          ORDER BY station_id NULLS FIRST, daypart, lat NULLS FIRST,
+                                   lon NULLS FIRST) AS row_pos,
+       station_id, daypart, lat, lon, mean_starts, mean_ends
+FROM (
+    SELECT *, side || 's' AS table_name, if(side = 'start', mean_trips, NULL) AS mean_starts,
+           if(side = 'end', mean_trips, NULL) AS mean_ends
+    FROM ({STATION_DAYPART_MEANS})
+    UNION ALL BY NAME
+    SELECT *, if(weekday = 1, 'sunday', 'wednesday') AS table_name
+    FROM ({STATION_WEEKDAY_PROFILE}))"""
+
+HOURLY_BIKES_IN_USE = """
+WITH spells AS (
+    SELECT bike_id, hour_start, greatest(start_time, hour_start) AS taken,
+           least(stop_time, hour_start + INTERVAL 1 HOUR) AS back
+    FROM (SELECT *, unnest(range(date_trunc('hour', start_time), stop_time, INTERVAL 1 HOUR))
+                    AS hour_start
+          FROM trips
+          WHERE bike_id IS NOT NULL AND stop_time > start_time)),
+steps AS (
+    SELECT *, lead(moment) OVER (PARTITION BY hour_start ORDER BY moment) - moment AS length
+    FROM (SELECT DISTINCT hour_start, unnest([taken, back]) AS moment FROM spells)),
+loads AS (
+    SELECT hour_start, moment, length, count(DISTINCT bike_id) AS bikes
+    FROM steps JOIN spells USING (hour_start)
+    WHERE taken <= moment AND moment < back
+    GROUP BY ALL)
+SELECT hour_start, bikes_used, max(bikes) AS peak_bikes,
+       sum(bikes * epoch(length)) / 3600 AS mean_bikes
+FROM loads
+JOIN (SELECT hour_start, count(DISTINCT bike_id) AS bikes_used FROM spells GROUP BY ALL)
+     USING (hour_start)
+GROUP BY ALL"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from georec.analytics import zones
-from georec.jobs import reports
+from georec.jobs import exports, reports
 from georec.plans.lineage import new_folder
 from georec.queries.staging import lay_out
 from georec.sources.files import AS_WRITTEN
@@ -26,6 +26,12 @@ def zone_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_trip_counts(*read_tables(spark, data_dir, "trips", "zone_features"))
 
 
+def curate_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable trips, each once, with zones, distance and daypart, as published by date."""
+    tables = read_tables(spark, data_dir, "trips", "zone_features")
+    return exports.curate_trips(*tables, new_folder(spark, "curated"))
+
+
 def assign_place_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone of every place."""
     return zones.place_zones(*read_tables(spark, data_dir, "places", "zone_features"))

@@ -1,6 +1,6 @@
 """The zone queries in DuckDB SQL, by testing every point against every ring."""
 
-from georec.queries.shared_sql import LEGS, TRIP_METRES, point_zones
+from georec.queries.shared_sql import LEGS, TRIP_METRES, daypart_of, point_zones
 
 _PLACE_POINTS = "spots AS (SELECT *, latitude AS lat, longitude AS lon FROM places)"
 
@@ -65,3 +65,12 @@ FROM zoned
 WHERE zone_name IS NOT NULL AND station_id IS NOT NULL
 GROUP BY zone_name, station_id
 QUALIFY rank <= 10"""
+
+CURATE_TRIP_TABLE = f"""
+WITH {LEGS}, {point_zones("legs")}
+SELECT t.*, a.zone_name AS start_zone, b.zone_name AS end_zone,
+       if(start_station_id <> end_station_id, {TRIP_METRES}, NULL) AS distance_m,
+       start_time::DATE AS trip_date, {daypart_of("start_time")} AS daypart
+FROM (SELECT *, count(*) AS copies FROM trips WHERE stop_time >= start_time GROUP BY ALL) t
+LEFT JOIN point_zones a ON a.lat = start_lat AND a.lon = start_lon
+LEFT JOIN point_zones b ON b.lat = end_lat AND b.lon = end_lon"""

@@ -1,11 +1,13 @@
 """The rules of the station, zone, genre and product analyses on hand-made rows."""
 
 import json
+import math
 from datetime import datetime, timedelta
 
 import pytest
 
 from georec.analytics import genres, places, products, stations, zones
+from georec.analytics.trips import hourly_bikes_in_use, trip_distance_stats
 from georec.sources import schemas
 from tests.support import assert_same_rows, rows_of, table
 
@@ -82,7 +84,7 @@ def test_all_pairwise_distances_skip_invalid_places(spark):
     register = table(spark, schema, rows)
     far = 20015.086796020572
     expected = [(1, 2, "a", None, far), (1, 3, "a", "c", 0.0), (2, 3, None, "c", far)]
-    assert_same_rows(places.pairwise_distances(register), expected)
+    assert_same_rows(places.pairwise_distances(register, within_km=far), expected)
     assert_same_rows(places.closest_pairs(register, 1), [(1, *expected[1])])
     assert_same_rows(places.farthest_pairs(register, 1), [(1, *expected[0])])
 
@@ -112,4 +114,20 @@ def test_lowest_rated_titles_are_single_ratings(spark):
     titles = [("a", "Hat"), ("a", "Hat"), ("b", ""), ("c", None), ("", "Empty"), (None, "Null")]
     found = products.lowest_rated_items(ratings, table(spark, "asin string, title string", titles))
     assert rows_of(found) == [(1, 1.0, "Hat"), (2, 1.0, None), (3, 2.0, "Hat")]
-    assert rows_of(products.mean_rating(ratings)) == [(1.5,)]
+    assert rows_of(products.mean_rating(ratings)) == [(8, 1.5)]
+
+
+def test_trips_without_finite_coordinates_have_no_distance(spark):
+    route = {"start_station_id": 1, "end_station_id": 2, "start_lat": 0, "start_lon": 0}
+    rows = [route | {"end_lat": 0, "end_lon": lon} for lon in (1, math.nan, -math.inf, None)]
+    stats = trip_distance_stats(table(spark, schemas.TRIPS, rows)).first()
+    assert (stats.trips, stats.max_m) == (1, pytest.approx(111_194.927))
+
+
+def test_a_bike_counts_once_at_any_instant_even_when_the_clocks_change(spark):
+    midnight = datetime(2024, 3, 10)
+    spans = [(1, 90, 180), (1, 100, 110), (1, 90, 180), (2, 60, 90), (2, 130, 145), (3, 70, 70)]
+    rows = [(bike, *(midnight + timedelta(minutes=m) for m in ends)) for bike, *ends in spans]
+    trips = table(spark, "bike_id long, start_time timestamp_ntz, stop_time timestamp_ntz", rows)
+    expected = [(midnight.replace(hour=1), 2, 1, 1.0), (midnight.replace(hour=2), 2, 2, 1.25)]
+    assert_same_rows(hourly_bikes_in_use(trips), expected)

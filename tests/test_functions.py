@@ -1,6 +1,7 @@
 """Column functions on known values and edge cases."""
 
 import csv
+import math
 import random
 from datetime import date, datetime
 
@@ -31,6 +32,8 @@ def test_haversine_on_known_distances(spark):
         (0, 0, 0, 180): 20015.086796,
         (-12, 10, 12, -170): 20015.086796,
         (None, 0, 0, 0): None,
+        (0, math.nan, 0, 0): None,
+        (0, 0, math.inf, 0): None,
     }
     schema = "a double, b double, c double, d double"
     found = evaluate(spark, schema, kilometres, haversine("a", "b", "c", "d"))

@@ -3,6 +3,7 @@
 import csv
 import json
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -35,6 +36,46 @@ def test_a_rerun_replaces_the_product_list_and_nothing_else(spark, data_dir, tmp
     assert [len(delivered(folder)) for folder in (tmp_path / "_earlier").iterdir()] == [30]
 
 
+def test_the_mean_rating_is_delivered_even_without_low_ratings(spark, tmp_path):
+    ratings, meta = tmp_path / "ratings.csv", tmp_path / "meta.json"
+    ratings.write_text("a,r1,4.0,1\na,r2,5.0,2\n")
+    meta.write_text('{"asin": "a", "title": "Hat"}\n')
+    assert reports.product_ratings(spark, str(ratings), str(meta), str(tmp_path)).collect() == []
+    assert delivered(tmp_path / "mean_rating") == [{"num_ratings": "2", "mean_rating": "4.5"}]
+
+
+def test_an_evaluation_can_split_at_random(spark, data_dir):
+    inputs = lay_out(spark, data_dir, "movie_ratings", "movies")
+    sizes = [reports.user_cf_evaluation(spark, *inputs, 0.5, seed).first()[2] for seed in (1, 2)]
+    sql = "SELECT count(rating) FROM movie_ratings JOIN movies USING (movie_id)"
+    ((usable,),) = sql_rows(sql, data_dir)
+    assert sizes[0] != sizes[1] and sizes == pytest.approx([usable / 2] * 2, abs=3 * usable**0.5)
+
+
+def test_three_recommenders_are_compared_on_one_random_split(spark, data_dir, tmp_path):
+    inputs, saved = lay_out(spark, data_dir, "movie_ratings"), tmp_path / "rows"
+    cli.main(["recommender-comparison", *inputs, str(tmp_path), "--save", str(saved)])
+    rows = pd.read_parquet(saved)
+    usable = "SELECT user_id, movie_id, rating FROM movie_ratings WHERE rating IS NOT NULL"
+    assert_same_rows(rows.iloc[:, :3].itertuples(index=False), sql_rows(usable, data_dir))
+    train, test = (rows[rows.split == side] for side in ("train", "test"))
+    assert len(train) == pytest.approx(0.8 * len(rows), abs=3 * len(rows) ** 0.5)
+    assert train.iloc[:, 4:].isna().all(axis=None) and test.cf_prediction.notna().all()
+
+    is_warm = test.user_id.isin(train.user_id) & test.movie_id.isin(train.movie_id)
+    assert test.als_prediction.notna().equals(is_warm)
+    warm = test[is_warm]
+    errors = [((warm.rating - warm[name]) ** 2).mean() ** 0.5 for name in rows.columns[4:]]
+    assert 0.5 * errors[0] < errors[2] < 0.9 * errors[0]
+    records = delivered(tmp_path / "errors")
+    assert_same_rows(
+        [(record["model"], int(record["test_rows"]), float(record["rmse"])) for record in records],
+        zip(["global_mean", "user_cf", "als"], [len(warm)] * 3, map(float, errors), strict=True),
+    )
+    (training,) = delivered(tmp_path / "training")
+    assert float(training["train_mean"]) == pytest.approx(train.rating.mean())
+
+
 def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
     meta = table(spark, "asin string, title string", [("a", ' A "hat",\n')])
 
@@ -79,12 +120,17 @@ def test_the_station_report_delivers_its_profiles(spark, data_dir, tmp_path):
     assert_same_rows(written("weekday_profile"), weekdays)
     assert_same_rows(written("heatmap_frames"), frames)
     assert_same_rows(written("heatmap_center"), [frames[0][-2:]])
+    for name, part in (("daypart_means", "side"), ("weekday_profile", "weekday")):
+        records = delivered(tmp_path / name)
+        keys = [(row[part], int(row["station_id"] or -1), row["daypart"]) for row in records]
+        assert keys == sorted(keys)
 
 
 def test_the_genre_report_takes_its_genres_and_delivers_counts(spark, data_dir, tmp_path, capsys):
     inputs = lay_out(spark, data_dir, "movies", "movie_ratings")
     cli.main(["genre-rankings", *inputs, str(tmp_path), "--selected", "Drama", "--k", "2"])
-    assert capsys.readouterr().out.count("|Drama|") == 4 * 2
+    listed = [line for line in capsys.readouterr().out.splitlines() if "|Drama|" in line]
+    assert len(listed) == 4 * 2 and listed == sorted(listed)
     counts = sorted((-n, genre) for genre, n, _ in sql_rows(catalog_sql.GENRE_COUNTS, data_dir))
     expected = [{"genre": genre, "num_movies": str(-n)} for n, genre in counts]
     assert delivered(tmp_path / "genre_counts") == expected
@@ -96,7 +142,7 @@ def test_files_load_from_a_folder(spark, tmp_path, capsys):
     cli.main(["load-places", str(tmp_path / "*.csv"), str(tmp_path / "table")])
     assert "Cafe" in capsys.readouterr().out
     cli.main(["rejected-lines", str(tmp_path / "table")])
-    assert "|places.csv|2      |2,Cut off|" in capsys.readouterr().out
+    assert f"{tmp_path}/places.csv|2      |2,Cut off|" in capsys.readouterr().out
     with pytest.raises(FileNotFoundError):
         cli.main(["rejected-lines", str(tmp_path / "mistyped")])
 
@@ -111,6 +157,7 @@ def test_a_query_runs_by_name(spark, data_dir, tmp_path):
 
 def test_the_grid_is_read_from_options():
     options = ["--factor-grid", "2", "4", "--reg-grid", "0.5", "--folds", "3"]
+    options += ["--train-share", "0.7"]
     parsed = cli.build_parser().parse_args(["als-tuning", "ratings", *options])
     assert (parsed.factor_grid, parsed.reg_grid) == ([2, 4], [0.5])
-    assert (parsed.folds, parsed.seed) == (3, 42)
+    assert (parsed.folds, parsed.seed, parsed.train_share) == (3, 42, 0.7)
