@@ -3,11 +3,12 @@
 import pytest
 
 from georec.session import build_session
-from tests.support import data_folder
+from tests.support import data_folder, refuse_unscalable_plans
 
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session in which all plans are checked, those of intermediate tables too."""
     session = build_session(
         "georec tests",
         master="local[*]",
@@ -21,7 +22,9 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with pytest.MonkeyPatch.context() as patch:
+        refuse_unscalable_plans(session, patch)
+        yield session
 
 
 @pytest.fixture(scope="session")

@@ -2,17 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -27,6 +28,8 @@ SPARK_TYPES = {
 
 def data_folder(name: str) -> str:
     """The folder of one set of test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -61,9 +64,27 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; the final adaptive one if the frame has been collected."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    # What ``explain`` prints, but without the standard output that concurrent tests share.
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def refuse_unscalable_plans(spark: SparkSession, patch: pytest.MonkeyPatch) -> None:
+    """Make every write and collect fail whose plan joins all pairs or runs Python row by row."""
+
+    def guarded(action: Callable) -> Callable:
+        def check_then_run(frame: DataFrame) -> object:
+            plan = frame._jdf.queryExecution().executedPlan().toString()
+            found = [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+            assert not found, f"the plan uses {found}:\n{plan}"
+            return action(frame)
+
+        return check_then_run
+
+    frames = type(spark.range(0))
+    patch.setattr(frames, "write", property(guarded(frames.write.fget)))
+    for name in ("collect", "toArrow"):
+        patch.setattr(frames, name, guarded(getattr(frames, name)))
 
 
 def sql_rows(sql: str, folder: str) -> list[tuple]:

@@ -16,8 +16,14 @@ from georec.plans.joins import (
     split_into_tiles,
     tiled_join,
 )
-from georec.plans.lineage import materialize_measured, shared_folder
-from georec.queries import catalog, trips
+from georec.plans.lineage import (
+    SHUFFLE_CLEANUP,
+    materialize,
+    materialize_measured,
+    shared_folder,
+    shuffles_released,
+)
+from georec.queries import catalog, places, trips
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -92,3 +98,26 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert side_by_side(spark, [spark.range(5).count, spark.range(3).count]) == [5, 3]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [lambda: 1 / 0])
+
+
+def test_a_cross_join_is_noticed_even_before_an_intermediate_table(spark):
+    pairs = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        materialize(pairs)
+
+
+def test_the_proximity_report_needs_few_jobs(spark, data_dir):
+    context = spark.sparkContext
+    context.setJobGroup("proximity", "counted")
+    try:
+        places.place_proximity_report(spark, data_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("proximity")) <= 30
+
+
+def test_releasing_shuffles_leaves_the_session_as_it_was(spark):
+    with shuffles_released(spark):
+        counts = materialize(hot_rows(spark, 30).groupBy("key").count())
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+    assert (counts.count(), spark.conf.get(SHUFFLE_CLEANUP)) == (21, "false")
