@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from georec.llm.buffers import flat_bytes, mix, runs, small_batches, span_hashes
 from georec.plans.lineage import materialize_measured
 
-# A word that is not listed is judged by its longest listed stem, as inflections are rarely seen.
+# A word scores the most of itself and its stems, so that inflections never seen are caught too.
 STEM_BYTES = (4, 6)
 MIN_CONTEXTS = 3
 MIN_ODDS_RATIO = 8
@@ -105,7 +105,7 @@ class Lexicon:
             clean = self.clean[entries] - own[pair] * (learned_as[rows] == 0)
             ratio = self.prior.odds_ratio(toxic, clean.clip(min=0))
             telling = (toxic >= MIN_CONTEXTS) & (ratio >= MIN_ODDS_RATIO)
-            scores[hits[telling]] = np.log(ratio[telling])
+            np.maximum.at(scores, hits[telling], np.log(ratio[telling]))
         return scores
 
 

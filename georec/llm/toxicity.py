@@ -5,7 +5,7 @@ which they add up to a maximum (``segments``). A short insult in a long text is
 averaged away. In clean text of ``n`` words, the number of passages that reach a score ``s`` is
 about Poisson with mean ``rate * n * exp(-decay * s)`` (Karlin and Altschul, 1990). That
 extreme-value law gives each passage a p-value, which allows for long texts having more chances.
-The p-values of a text are combined, and a logistic curve turns the result into a probability.
+The p-values of a text are multiplied, and a logistic curve turns the result into a probability.
 """
 
 import math
@@ -29,9 +29,13 @@ SEGMENT = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa
 SCAN = pa.struct([("words", pa.int64()), ("segments", pa.list_(SEGMENT))])
 BYTES_PER_LABEL = 32
 # Intercept and slope that the logistic curve has without examples, and the weight of that belief.
-DEFAULT_CURVE = np.array([-3.0, 2.0])
+DEFAULT_CURVE = np.array([-5.0, 1.0])
 CURVE_RIDGE = 0.5
 CURVE_STEPS = 200
+# From here on the curve is flat, and a p-value equals its expected number of passages.
+CERTAIN_SURPRISE = 30.0
+# Texts without any passage start with this many clean ones to their credit.
+CLEAN_PSEUDO_TEXTS = 10
 
 
 @dataclass(frozen=True)
@@ -45,22 +49,25 @@ class ChanceLaw:
         """Minus the logarithm of the chance that clean text of this length has such a passage."""
         log_expected = F.log(self.rate * scan["words"]) - self.decay * segment["log_odds"]
         exact = -F.log(-F.expm1(-F.exp(log_expected)))
-        return F.when(log_expected < -30, -log_expected).otherwise(exact)
+        return F.when(log_expected < -CERTAIN_SURPRISE, -log_expected).otherwise(exact)
 
     def evidence(self, scan: Column) -> Column:
-        """The surprises of all passages of a text, summed and put on a logarithmic scale."""
-        total = F.aggregate(
+        """The summed surprises of all passages of a text."""
+        return F.aggregate(
             scan["segments"], F.lit(0.0), lambda sum_, segment: sum_ + self.surprise(scan, segment)
         )
-        return F.log1p(total)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word scores, the law of chance passages, and the curve from evidence to probability."""
+    """Word scores, the law of chance passages, and the curve from evidence to probability.
+
+    The curve rises from ``floor``, the share of toxic texts among those without any passage.
+    """
 
     lexicon: Lexicon
     law: ChanceLaw
+    floor: float
     intercept: float
     slope: float
 
@@ -94,8 +101,9 @@ def fit_toxicity_model(
     )
     law = ChanceLaw(chance["passages"] / chance["words"], chance["passages"] / chance["log_odds"])
 
-    # Evidence is a logarithm, so its histogram has a few hundred rows for any number of examples.
-    histogram = scans.groupBy(F.round(law.evidence(F.col("scan")), 1), "toxic").count().collect()
+    # The histogram has a few hundred rows for any number of examples.
+    tenths = F.ceil(10 * F.least(law.evidence(F.col("scan")), F.lit(CERTAIN_SURPRISE)))
+    histogram = scans.groupBy(tenths / 10, "toxic").count().collect()
     return ToxicityModel(lexicon, law, *_fit_curve(np.array(sorted(histogram)).reshape(-1, 3)))
 
 
@@ -112,8 +120,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
         scan["segments"],
         lambda segment: segment.withField("p_value", F.exp(-model.law.surprise(scan, segment))),
     )
+    odds_against = F.exp(-model.intercept - model.slope * model.law.evidence(scan))
     results = {
-        "score": 1 / (1 + F.exp(-model.intercept - model.slope * model.law.evidence(scan))),
+        "score": (1 + model.floor * odds_against) / (1 + odds_against),
         "passages": F.filter(passages, lambda passage: passage["p_value"] <= significance),
     }
     return docs.withColumn(name, _scan(model.lexicon, F.lit(-1))).withColumns(results).drop(name)
@@ -145,9 +154,14 @@ def _in_code_points(segments: list[tuple], tokens: Tokens, row: int) -> list[tup
     return [(starts[first], ends[stop - 1], score) for first, stop, score in segments]
 
 
-def _fit_curve(histogram: np.ndarray) -> tuple[float, float]:
-    """Ridge logistic regression on rows of evidence, label and count, by damped Newton steps."""
-    evidence, labels, counts = histogram.T
+def _fit_curve(histogram: np.ndarray) -> tuple[float, float, float]:
+    """The floor, intercept and slope for rows of evidence, label and count.
+
+    Texts with a passage enter a ridge logistic regression, solved by damped Newton steps.
+    """
+    _, labels, counts = histogram[histogram[:, 0] == 0].T
+    floor = float(labels @ counts / (counts.sum() + CLEAN_PSEUDO_TEXTS))
+    evidence, labels, counts = histogram[histogram[:, 0] > 0].T
     design, curve = np.column_stack([np.ones(len(evidence)), evidence]), DEFAULT_CURVE
     for _ in range(CURVE_STEPS):
         predicted = (1 + np.tanh(design @ curve / 2)) / 2
@@ -155,4 +169,4 @@ def _fit_curve(histogram: np.ndarray) -> tuple[float, float]:
         bend = design.T * (counts * predicted * (1 - predicted)) @ design + CURVE_RIDGE * np.eye(2)
         step = np.linalg.solve(bend, slope)
         curve = curve + step / (1 + 4 * math.hypot(*step))
-    return float(curve[0]), max(float(curve[1]), 0.0)
+    return floor, float(curve[0]), max(float(curve[1]), 0.0)
