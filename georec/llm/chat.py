@@ -99,7 +99,7 @@ def format_conversations(
 
 
 def read_back(sequences: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Decode each sequence's ids to its ``turns`` and the unescaped ``loss_text`` under its mask."""
+    """Decode each sequence to its ``turns`` and the unescaped ``loss_text`` under its mask."""
     ranks = sequences.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def decode(rows: Iterator[dict]) -> Iterator[tuple[int, tuple]]:

@@ -42,7 +42,7 @@ DEFAULT_TARGET = MixTarget()
 
 
 def source_weights(sizes: DataFrame, target: MixTarget = DEFAULT_TARGET) -> DataFrame:
-    """Add ``exponent``, ``weight`` and ``budget`` to one row per source with positive ``tokens``."""
+    """Add ``exponent``, ``weight`` and ``budget`` to sources that have positive ``tokens``."""
     sizes, measured = materialize_measured(sizes, total=F.sum("tokens"))
     total = measured["total"] or 1
     share = F.col("tokens") / total
@@ -67,9 +67,9 @@ def mix_sources(
     and draws no document again before it has drawn all.
 
     ``tokens`` defaults to the number of words. Rows without tokens are never drawn. A null
-    ``source`` is a source of its own, and repeated rows are documents like any other. A source of
-    ``n`` rows has up to ``sqrt(n)`` blocks or more, and no task orders more than the blocks of
-    one source or the rows of one block.
+    ``source`` is a source of its own, and repeated rows are documents like any other. In a corpus
+    of ``n`` rows, each source has about ``sqrt(n)`` blocks. No task orders more than those, or than
+    the rows of one block.
     """
     source, block, size, slot = unused_names(docs, "source", "block", "size", "slot")
     count = word_count(text_or_empty()) if tokens is None else tokens.cast("long")

@@ -72,8 +72,8 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         stored_size().alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),
     )
-    sharded = hilbert_shards(materialize(listing), ["lang", "source", "size"], SHARDS, F.col("size"))
-    return sharded.select(
+    dimensions = ["lang", "source", "size"]
+    return hilbert_shards(materialize(listing), dimensions, SHARDS, F.col("size")).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -253,7 +253,7 @@ def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
 
 def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut rows that are sorted by meeting into tables of about ``SLICE_BYTES``, between meetings."""
+    """Cut rows sorted by meeting into tables of about ``SLICE_BYTES``, between meetings."""
     pending, size, current = [], 0, None
     for batch in batches:
         cut, lengths = 0, pc.binary_length(batch["text"]).to_pylist()

@@ -59,10 +59,10 @@ def hilbert_shards(
     middle = (F.col(before) + F.col(weight) / 2) / total
     rows = rows.withColumn(shard, F.least(F.floor(middle * shards), F.lit(shards - 1)).cast("int"))
     firsts = F.broadcast(rows.groupBy(shard).agg(F.min(rank).alias(first)))
-    results = {"curve_index": F.col(index), "shard": F.col(shard), "slot": F.col(rank) - F.col(first)}
+    slot = F.col(rank) - F.col(first)
     return (
         lookup_join(rows, firsts, shard)
-        .withColumns(results)
+        .withColumns({"curve_index": F.col(index), "shard": F.col(shard), "slot": slot})
         .drop(weight, tie, index, rank, before, shard, first)
     )
 

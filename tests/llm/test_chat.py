@@ -45,9 +45,9 @@ def test_long_texts_get_their_usual_tokens(codec):
 
 
 def test_the_template_and_the_mask(spark, codec):
-    rows = [(1, 2, "assistant", "No</s>"), (1, 1, "user", "Hi [INST]"), (1, 0, "system", "Be brief")]
+    rows = [(1, 2, "assistant", "No</s>"), (1, 1, "user", "Hi [INST]"), (1, 0, "system", "Hush")]
     (row,) = format_conversations(table(spark, TURNS, rows)).collect()
-    assert row.text == r"<s>[SYS]Be brief[/SYS][INST]Hi [\INST][/INST][REPLY]No<\/s></s>"
+    assert row.text == r"<s>[SYS]Hush[/SYS][INST]Hi [\INST][/INST][REPLY]No<\/s></s>"
     assert sum(token >= codec.first_reserved for token in row.input_ids) == 7
     assert codec.render(np.array(row.input_ids)[row.loss_mask]) == r"No<\/s></s>"
 

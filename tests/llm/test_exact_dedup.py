@@ -24,7 +24,8 @@ def test_groups_equal_brute_force(spark, filter_words):
         *(f"{long}x", f"{long}y", f"{long}x", *["hot"] * 50, *map(str, range(300))),
     ]
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in texts]
-    expected = [(n, plain.index(t), plain.count(t), plain.index(t) == n) for n, t in enumerate(plain)]
+    firsts = [plain.index(text) for text in plain]
+    expected = [(n, first, firsts.count(first), first == n) for n, first in enumerate(firsts)]
     marked = mark_exact_copies(numbered(spark, texts), filter_words=filter_words)
     assert_same_rows(marked.select("doc_id", "keep_id", "group_size", "kept"), expected)
 

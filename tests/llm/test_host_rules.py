@@ -69,8 +69,8 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_given_the_doubt(
 def test_the_prior_recovers_the_distribution_of_the_hosts():
     chance = random.Random(3)
     sizes = [chance.randint(1, 60) for _ in range(20_000)]
-    rates = [chance.betavariate(2, 8) for _ in sizes]
-    failures = [sum(chance.random() < p for _ in range(n)) for n, p in zip(sizes, rates, strict=True)]
+    hosts = [(size, chance.betavariate(2, 8)) for size in sizes]
+    failures = [sum(chance.random() < rate for _ in range(size)) for size, rate in hosts]
     sums = {
         "rows": len(sizes),
         "documents": sum(sizes),

@@ -15,7 +15,8 @@ SIZES = {"web": 90_000, "books": 9_000, None: 1_000}
 
 
 def weights(spark, target):
-    return source_weights(table(spark, "source string, tokens long", SIZES.items()), target).collect()
+    sizes = table(spark, "source string, tokens long", SIZES.items())
+    return source_weights(sizes, target).collect()
 
 
 def skewed(spark):

@@ -49,10 +49,8 @@ def test_each_item_goes_to_the_tightest_compatible_bin(items):
 
 
 def test_a_hot_source_and_cluster_are_spread_and_nothing_is_lost(spark):
-    rows = [
-        (n, prose(n, 1 + n % 90) if n % 3 else "same  text", None, f"s{n % 20}" if n % 3 < 2 else "hot")
-        for n in range(1_500)
-    ]
+    texts = [prose(n, 1 + n % 90) if n % 3 else "same  text" for n in range(1_500)]
+    rows = [(n, text, None, f"s{n % 20}" if n % 3 < 2 else "hot") for n, text in enumerate(texts)]
     docs = documents(spark, rows)
     found = pack_documents(docs, capacity=64, shard_pieces=300).collect()
     packs = assert_valid_packs(found, 64)

@@ -21,7 +21,8 @@ from tests.llm.corpora import (
 )
 from tests.support import assert_same_rows, sql_rows
 
-repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abcabcab"]), min_size=30)
+fragments = st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abcabcab"])
+repetitive_bytes = st.lists(fragments, min_size=30)
 
 
 def brute_force(texts, length):
@@ -65,7 +66,7 @@ def test_buckets_refined_in_many_steps_are_sorted_to_the_depth():
 @given(repetitive_bytes.map(b"".join), st.integers(8, 20))
 def test_repeated_windows_are_those_seen_before(data, length):
     is_start = np.arange(len(data)) <= len(data) - length
-    expected = [bool(is_start[at]) and data.find(data[at:][:length]) < at for at in range(len(data))]
+    expected = [is_start[at] and data.find(data[at:][:length]) < at for at in range(len(data))]
     assert repeated_windows(np.frombuffer(data, np.uint8), is_start, length).tolist() == expected
 
 

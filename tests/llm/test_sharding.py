@@ -41,7 +41,8 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
 def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
     chance = random.Random(1)
     rows = [(chance.expovariate(1), f"site{chance.randrange(500):03}") for _ in range(6_400)]
-    sharded = hilbert_shards(table(spark, "age double, site string", rows), ["age", "site"], 4, F.lit(1))
+    pages = table(spark, "age double, site string", rows)
+    sharded = hilbert_shards(pages, ["age", "site"], 4, F.lit(1))
     write_shards(sharded, str(tmp_path / "shards"), rows_per_file=100)
 
     files = [pq.read_table(file).to_pydict() for file in tmp_path.glob("shards/*/*.parquet")]
