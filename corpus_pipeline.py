@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the previous one kept and the folder of the tables.
-All but the last return the columns they were given, extra ones included. An empty table stays empty.
+All but the last return the columns they were given, extra ones included. An empty table stays
+empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
