@@ -6,7 +6,7 @@ them can skip most files by their minima and maxima.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def hilbert_shards(
         {weight: stored_size() if size is None else size, tie: row_hash()}
         | dict(zip(cells, quantised, strict=True))
     )
-    rows = with_hilbert_index(rows, cells, bits, index)
+    rows = rows.withColumn(index, hilbert_index(cells, bits)).drop(*cells)
 
     rows, total = _with_totals_before(rows, [index, tie], weight, before, rank)
     middle = (F.col(before) + F.col(weight) / 2) / total
@@ -79,34 +79,42 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
     )
 
 
-def with_hilbert_index(frame: DataFrame, cells: Sequence[str], bits: int, index: str) -> DataFrame:
-    """Replace the ``bits``-bit coordinates ``cells`` by their ``index`` on the Hilbert curve.
+def hilbert_index(cells: Sequence[str], bits: int) -> Column:
+    """The place on the Hilbert curve of the point whose ``bits``-bit coordinates are ``cells``.
 
-    From the coarsest level down, the lower bits are reflected or exchanged into the orientation of
-    their quadrant. Interleaved, they are then the Gray code of the index (Skilling, 2004).
+    The coordinates are interleaved. From the coarsest level down, their lower bits are reflected or
+    exchanged into the orientation of their quadrant, which leaves the Gray code of the index
+    (Skilling, "Programming the Hilbert curve", 2004).
     """
-    if not 1 <= len(cells) * bits <= MAX_CURVE_BITS:
+    axes = len(cells)
+    if not 1 <= axes * bits <= MAX_CURVE_BITS:
         raise ValueError(f"the dimensions must have 1 to {MAX_CURVE_BITS} bits together")
-    axes = [F.col(cell) for cell in cells]
-    for level in range(bits - 1, 0, -1):
-        lower = (1 << level) - 1
-        for cell, axis in zip(cells, axes, strict=True):
-            reflects = axis.bitwiseAND(1 << level) != 0
-            exchanged = axes[0].bitwiseXOR(axis).bitwiseAND(lower)
-            frame = frame.withColumns(
-                {cell: axis.bitwiseXOR(F.when(reflects, 0).otherwise(exchanged))}
-                | {cells[0]: axes[0].bitwiseXOR(F.when(reflects, lower).otherwise(exchanged))}
-            )
-
-    spread = [
-        F.shiftleft(F.getbit(axis, F.lit(level)).cast("long"), level * len(axes) + place)
+    interleaved = sum(
+        F.shiftleft(F.getbit(cell, F.lit(level)).cast("long"), level * axes + place)
         for level in range(bits)
-        for place, axis in enumerate(reversed(axes))
+        for place, cell in enumerate(reversed(cells))
+    )
+    left, right = partial(F.call_function, "shiftleft"), partial(F.call_function, "shiftright")
+
+    def orient(code: Column, step: Column) -> Column:
+        level, axis, lower = step["level"], step["axis"], step["lower"]
+        reflects = F.getbit(code, (level + 1) * axes - 1 - axis) == 1
+        exchanged = code.bitwiseXOR(left(code, axis)).bitwiseAND(lower)
+        both = exchanged.bitwiseOR(right(exchanged, axis))
+        return code.bitwiseXOR(F.when(reflects, lower).otherwise(both))
+
+    steps = [
+        F.struct(
+            F.lit(level).alias("level"),
+            F.lit(axis).alias("axis"),
+            F.lit(sum(1 << (n + 1) * axes - 1 for n in range(level))).cast("long").alias("lower"),
+        )
+        for level in reversed(range(bits))
+        for axis in range(axes)
     ]
-    frame = frame.withColumn(index, reduce(lambda left, right: left.bitwiseOR(right), spread))
-    for shift in (1, 2, 4, 8, 16, 32):
-        frame = frame.withColumn(index, F.col(index).bitwiseXOR(F.shiftright(index, shift)))
-    return frame.drop(*cells)
+    gray = F.aggregate(F.array(steps), interleaved, orient)
+    shifts = F.lit([1, 2, 4, 8, 16, 32])
+    return F.aggregate(shifts, gray, lambda code, shift: code.bitwiseXOR(right(code, shift)))
 
 
 def _cuts(docs: DataFrame, dimension: str, bits: int) -> list[Row]:

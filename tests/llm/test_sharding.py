@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from georec.llm import queries
-from georec.llm.sharding import hilbert_shards, with_hilbert_index, write_shards
+from georec.llm.sharding import hilbert_index, hilbert_shards, write_shards
 from tests.llm.corpora import assert_extra_columns_kept, documents, numbered, with_clashing_columns
 from tests.support import assert_same_rows, settings, sql_rows, table
 
@@ -31,7 +31,7 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
     cells = [f"x{number}" for number in range(dimensions)]
     points = product(range(2**bits), repeat=dimensions)
     grid = table(spark, ", ".join(f"{cell} int" for cell in cells), points)
-    curve = with_hilbert_index(grid.withColumn("point", F.array(*cells)), cells, bits, "step")
+    curve = grid.withColumns({"point": F.array(*cells), "step": hilbert_index(cells, bits)})
     rows = curve.orderBy("step").collect()
     assert [row.step for row in rows] == list(range(2 ** (bits * dimensions)))
     for a, b in pairwise(rows):
@@ -69,7 +69,12 @@ def test_nulls_repeats_and_a_crowded_cell(spark):
 def test_one_huge_document_and_none(spark):
     found = hilbert_shards(numbered(spark, ["a", "b" * 10**6, "c"]), ["doc_id"], 8).collect()
     assert sorted((row.doc_id, row.shard) for row in found) == [(0, 0), (1, 4), (2, 7)]
-    assert hilbert_shards(numbered(spark, []), ["lang"], 8).collect() == []
+    assert hilbert_shards(numbered(spark, []), ["lang", "source", "text"], 8).collect() == []
+
+
+def test_dimensions_with_a_single_value(spark):
+    found = hilbert_shards(numbered(spark, "aaaa"), ["lang", "source", "text"], 2).collect()
+    assert_balanced_runs(found, [2] * 4, 2)
 
 
 def test_the_query_balances_bytes(spark, data_dir):
