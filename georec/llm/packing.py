@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from georec.llm.columns import single_spaced, text_or_empty, word_count
 from georec.plans.lineage import materialize_measured
-from georec.plans.partitions import hash_bucket
+from georec.plans.partitions import hash_bucket, task_count
 
 CONFLICT_COLUMNS = ["source", "cluster"]
 PIECE_ORDER = ["doc_id", "copy", "token_start", *CONFLICT_COLUMNS]
 # A source or cluster is a crowd if it needs this share of the bins that all tokens would fill.
 CROWD_SHARE = 0.25
+PIECES_PER_TASK = 2**20
 
 
 @dataclass(order=True, slots=True)
@@ -77,6 +78,7 @@ def pack_documents(
         pieces=F.sum(F.col("copies") * (F.floor(last / capacity) + 1)),
     )
     shards = math.ceil((measured["pieces"] or 1) / shard_pieces)
+    tasks = task_count(docs.sparkSession, shards * shard_pieces, PIECES_PER_TASK)
     pieces = (
         items.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         .withColumn("token_start", F.explode(F.sequence(F.lit(0), last, F.lit(capacity))))
@@ -86,6 +88,7 @@ def pack_documents(
     schema = f"{pieces.schema.toNullable().toDDL()}, pack_id long, pack_offset long"
     return (
         pieces.withColumn("shard", hash_bucket(shards, *PIECE_ORDER))
+        .repartitionById(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: _pack_shard(shard, capacity, shards), schema)
     )
