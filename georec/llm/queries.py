@@ -11,9 +11,9 @@ from georec.llm.language import fit_language_model, identify_language
 from georec.llm.mixing import mix_sources
 from georec.llm.packing import pack_documents
 from georec.llm.repeats import remove_repeats
-from georec.llm.sharding import hilbert_shards, stored_size
+from georec.llm.sharding import stored_size, write_shards
 from georec.llm.toxicity import fit_toxicity_model, score_toxicity
-from georec.plans.lineage import materialize
+from georec.plans.lineage import new_folder
 from georec.sources.tables import read_table, read_tables
 
 SHARDS = 8
@@ -64,19 +64,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight shards of nearly equal bytes, clustered by language, source and size."""
-    listing = read_table(spark, data_dir, "documents").select(
+    """What eight shards of nearly equal bytes hold, clustered by language, source and size."""
+    docs, dimensions = read_table(spark, data_dir, "documents"), ["lang", "source", stored_size()]
+    return write_shards(docs, new_folder(spark, "shards"), dimensions, SHARDS).select(
         "doc_id",
-        "lang",
-        "source",
         stored_size().alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),
-    )
-    dimensions = ["lang", "source", "size"]
-    return hilbert_shards(materialize(listing), dimensions, SHARDS, F.col("size")).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

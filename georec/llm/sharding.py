@@ -11,13 +11,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from georec.functions.columns import as_column
 from georec.llm.columns import row_hash, text_or_empty, unused_names
 from georec.plans.concurrency import side_by_side
-from georec.plans.joins import lookup_join
-from georec.plans.lineage import materialize_measured
+from georec.plans.joins import broadcast_if_small, lookup_join
+from georec.plans.lineage import materialize, materialize_measured
 
-MAX_CURVE_BITS = 62
+# A row's place is its index on the curve followed by bits of its hash, which split a crowded cell.
+PLACE_BITS = 63
+MAX_CURVE_BITS = 36
 MAX_DIMENSION_BITS = 10
+BYTES_PER_FILE_ENTRY = 512
 
 
 def stored_size() -> Column:
@@ -25,58 +29,60 @@ def stored_size() -> Column:
     return F.octet_length(text_or_empty()).cast("long") + 1
 
 
-def hilbert_shards(
+def write_shards(
     docs: DataFrame,
-    dimensions: Sequence[str],
+    folder: str,
+    dimensions: Sequence[str | Column],
     shards: int,
     size: Column | None = None,
     bits: int = 6,
+    rows_per_file: int = 100_000,
 ) -> DataFrame:
-    """Add ``curve_index``, ``shard`` and ``slot``, which numbers each shard's rows from 0.
+    """Write all rows to the new ``folder`` in ``shards`` runs of the curve, and read them back.
+
+    The result also has ``curve_index``, ``shard`` and ``slot``, which numbers the rows of a shard
+    from 0 as they are stored. The plan is made on a few numbers per row, so that whole rows are
+    shuffled once and written once.
 
     Each of the ``dimensions``, of any orderable type, is cut at exact quantiles into up to
-    ``2**bits`` cells; null comes first. Rows are ordered by their cells' place on the curve, and
-    that order is cut into ``shards`` runs whose ``size`` is within one row of the mean. It must be
-    positive and defaults to ``stored_size``. A hash of the row orders rows of the same cell, so a
-    crowded cell spreads over tasks and shards. Repeated rows get slots of their own.
+    ``2**bits`` cells, with null first. The curve through the cells is cut so that the ``size`` of
+    each shard is within one row of the mean; it must be positive and defaults to ``stored_size``.
+    Rows of one cell are ordered by their hashes, so a crowded cell spreads over tasks and shards.
+    Rows equal in every column stay together, each in its own slot. A shard may be empty.
     """
-    if shards < 1 or not 1 <= bits <= MAX_DIMENSION_BITS:
-        raise ValueError(f"need at least one shard and 1 to {MAX_DIMENSION_BITS} bits")
-    weight, tie, index, rank, before, shard, first, *cells = unused_names(
-        docs,
-        *("weight", "tie", "index", "rank", "before", "shard", "first"),
-        *(f"cell{number}" for number in range(len(dimensions))),
-    )
-    cuts = side_by_side(docs.sparkSession, [partial(_cuts, docs, d, bits) for d in dimensions])
-    quantised = map(_cell, map(F.col, dimensions), cuts)
-    rows = docs.withColumns(
-        {weight: stored_size() if size is None else size, tie: row_hash()}
-        | dict(zip(cells, quantised, strict=True))
-    )
-    rows = rows.withColumn(index, hilbert_index(cells, bits)).drop(*cells)
-
-    rows, total = _with_totals_before(rows, [index, tie], weight, before, rank)
-    middle = (F.col(before) + F.col(weight) / 2) / total
-    rows = rows.withColumn(shard, F.least(F.floor(middle * shards), F.lit(shards - 1)).cast("int"))
-    firsts = F.broadcast(rows.groupBy(shard).agg(F.min(rank).alias(first)))
-    slot = F.col(rank) - F.col(first)
-    return (
-        lookup_join(rows, firsts, shard)
-        .withColumns({"curve_index": F.col(index), "shard": F.col(shard), "slot": slot})
-        .drop(weight, tie, index, rank, before, shard, first)
+    curve_bits = bits * len(dimensions)
+    if shards < 1 or bits > MAX_DIMENSION_BITS or not 1 <= curve_bits <= MAX_CURVE_BITS:
+        raise ValueError(f"cannot cut a curve of {len(dimensions)} x {bits} bits in {shards}")
+    tie, index, place, *cells = unused_names(
+        docs, "tie", "index", "place", *(f"cell{number}" for number in range(len(dimensions)))
     )
+    values = dict(zip(cells, map(as_column, dimensions), strict=True))
+    rows = docs.withColumns({tie: row_hash(), **values})
+    weight = stored_size() if size is None else size
+    listing = materialize(rows.select(tie, *cells, weight.alias("weight")))
+
+    counts = [listing.groupBy(cell).count() for cell in cells]
+    cuts = side_by_side(docs.sparkSession, [partial(_cuts, each, 2**bits) for each in counts])
+
+    def on_curve(frame: DataFrame) -> DataFrame:
+        within_cell = F.shiftrightunsigned(tie, curve_bits + 1)
+        return (
+            frame.withColumns(dict(zip(cells, map(_part, cells, cuts), strict=True)))
+            .withColumn(index, hilbert_index(cells, bits))
+            .withColumn(place, F.shiftleft(index, PLACE_BITS - curve_bits) + within_cell)
+            .drop(tie, *cells)
+        )
 
-
-def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
-    """Write ``hilbert_shards`` to a new ``folder``: Parquet files that are runs of the curve."""
-    run = F.floor(F.col("slot") / rows_per_file)
-    (
-        sharded.repartition("shard", run)
-        .sortWithinPartitions("shard", "slot")
-        .write.partitionBy("shard")
-        .option("maxRecordsPerFile", rows_per_file)
-        .parquet(folder)
+    shard = _part(place, _cuts(on_curve(listing).select(place, "weight"), shards))
+    ordered = (
+        on_curve(rows)
+        .withColumns({"curve_index": F.col(index), "shard": shard})
+        .repartitionByRange(place)
+        .sortWithinPartitions("shard", place)
+        .drop(index, place, "slot")
     )
+    ordered.write.partitionBy("shard").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return _with_slots(docs.sparkSession.read.schema(ordered.schema).parquet(folder))
 
 
 def hilbert_index(cells: Sequence[str], bits: int) -> Column:
@@ -87,8 +93,6 @@ def hilbert_index(cells: Sequence[str], bits: int) -> Column:
     (Skilling, "Programming the Hilbert curve", 2004).
     """
     axes = len(cells)
-    if not 1 <= axes * bits <= MAX_CURVE_BITS:
-        raise ValueError(f"the dimensions must have 1 to {MAX_CURVE_BITS} bits together")
     interleaved = sum(
         F.shiftleft(F.getbit(cell, F.lit(level)).cast("long"), level * axes + place)
         for level in range(bits)
@@ -117,43 +121,52 @@ def hilbert_index(cells: Sequence[str], bits: int) -> Column:
     return F.aggregate(shifts, gray, lambda code, shift: code.bitwiseXOR(right(code, shift)))
 
 
-def _cuts(docs: DataFrame, dimension: str, bits: int) -> list[Row]:
-    """The occupied cells of one dimension, at most ``2**bits``, each with its ``lowest`` value."""
-    values = docs.groupBy(F.col(dimension).alias("value")).count()
-    values, total = _with_totals_before(values, ["value"], "count", "before", "rank")
-    cell = F.floor((F.col("before") + F.col("count") / 2) / total * 2**bits).alias("cell")
-    return sorted(values.groupBy(cell).agg(F.min("value").alias("lowest")).collect())
-
+def _cuts(weighted: DataFrame, parts: int) -> list[Row]:
+    """Cut rows of a value and a weight, in order, into ``parts`` parts of nearly equal weight.
 
-def _cell(value: Column, cuts: list[Row]) -> Column:
-    """The cell of ``value``, by binary search."""
-    if len(cuts) < 2:
-        return F.lit(cuts[0].cell if cuts else 0)
-    lower, upper = cuts[: len(cuts) // 2], cuts[len(cuts) // 2 :]
-    return F.when(value >= upper[0].lowest, _cell(value, upper)).otherwise(_cell(value, lower))
+    Returns the number and the ``lowest`` value of each ``part`` that is not empty. Rows are dealt
+    to ranges and summed within each; only one sum for each range meets the others in one task.
+    """
+    ranged = weighted.toDF("value", "weight").repartitionByRange("value")
+    ranged, measured = materialize_measured(
+        ranged.withColumn("range", F.spark_partition_id()), total=F.sum("weight")
+    )
+    sums = ranged.groupBy("range").agg(F.sum("weight").alias("weight"))
+    earlier = F.sum("weight").over(Window.orderBy("range")) - F.col("weight")
+    offsets = F.broadcast(sums.select("range", earlier.alias("earlier")))
 
+    within = Window.partitionBy("range").orderBy("value")
+    middle = F.col("earlier") + F.sum("weight").over(within) - F.col("weight") / 2
+    part = F.least(F.floor(middle / (measured["total"] or 1) * parts), F.lit(parts - 1))
+    placed = lookup_join(ranged, offsets, "range").withColumn("part", part)
+    return sorted(placed.groupBy("part").agg(F.min("value").alias("lowest")).collect())
 
-def _with_totals_before(
-    frame: DataFrame, order: Sequence[str], weight: str, weight_before: str, rows_before: str
-) -> tuple[DataFrame, int]:
-    """Add the ``weight`` and the number of all earlier rows; also return the total weight, or 1.
 
-    Rows are dealt to ranges of ``order`` and summed within each. Only the sums of the ranges, one
-    for each partition, meet in one task.
-    """
-    part, earlier = unused_names(frame, "part", "earlier")
-    ranged = frame.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
-    ranged, measured = materialize_measured(ranged, total=F.sum(weight))
-
-    def before(value: Column, window: Window) -> Column:
-        through = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(value).over(through) - value
-
-    values = {weight_before: F.col(weight), rows_before: F.lit(1)}
-    sums = ranged.groupBy(part).agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    across = [before(F.col(name), Window.orderBy(part)).alias(name) for name in values]
-    offsets = F.broadcast(sums.select(part, F.struct(*across).alias(earlier)))
-    within = Window.partitionBy(part).orderBy(*order)
-    totals = {name: F.col(earlier)[name] + before(value, within) for name, value in values.items()}
-    summed = lookup_join(ranged, offsets, part).withColumns(totals).drop(part, earlier)
-    return summed, measured["total"] or 1
+def _part(value: str, cuts: list[Row]) -> Column:
+    """The part of ``_cuts`` in which ``value`` lies, by binary search."""
+    if len(cuts) < 2:
+        return F.lit(cuts[0].part if cuts else 0)
+    borders = F.lit([cut.lowest for cut in cuts[1:]])
+
+    def advance(passed: Column, step: Column) -> Column:
+        reaches = F.col(value) >= F.get(borders, passed + step - 1)
+        return F.when(reaches, passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+    return F.get(F.lit([cut.part for cut in cuts]), F.aggregate(steps, F.lit(0), advance))
+
+
+def _with_slots(stored: DataFrame) -> DataFrame:
+    """Number the rows of each shard through its files, in the order in which they were written."""
+    file, row, before = unused_names(stored, "file", "row", "before")
+    metadata = stored.metadataColumn("_metadata")
+    stored = stored.withColumns({file: metadata["file_name"], row: metadata["row_index"]})
+    # File names begin with the number of their task, and are longer if it has more digits.
+    in_order = Window.partitionBy("shard").orderBy(F.length(file), file)
+    files = stored.groupBy("shard", file).count()
+    files, measured = materialize_measured(
+        files.withColumn(before, F.sum("count").over(in_order) - F.col("count")).drop("count")
+    )
+    files = broadcast_if_small(files, measured["rows"] * BYTES_PER_FILE_ENTRY)
+    numbered = lookup_join(stored, files, ["shard", file])
+    return numbered.withColumn("slot", F.col(before) + F.col(row)).drop(file, row, before)

@@ -10,11 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from georec.llm import queries
-from georec.llm.sharding import hilbert_index, hilbert_shards, write_shards
+from georec.llm.sharding import hilbert_index, write_shards
+from georec.plans.lineage import new_folder
 from tests.llm.corpora import assert_extra_columns_kept, documents, numbered, with_clashing_columns
 from tests.support import assert_same_rows, settings, sql_rows, table
 
 
+def hilbert_shards(docs, dimensions, shards, **options):
+    return write_shards(docs, new_folder(docs.sparkSession, "test"), dimensions, shards, **options)
+
+
 def assert_balanced_runs(rows, sizes, shards):
     ordered = sorted(zip(rows, sizes, strict=True), key=lambda pair: (pair[0].shard, pair[0].slot))
     assert all(a.curve_index <= b.curve_index for (a, _), (b, _) in pairwise(ordered))
@@ -42,11 +47,11 @@ def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
     chance = random.Random(1)
     rows = [(chance.expovariate(1), f"site{chance.randrange(500):03}") for _ in range(6_400)]
     pages = table(spark, "age double, site string", rows)
-    sharded = hilbert_shards(pages, ["age", "site"], 4, F.lit(1))
-    write_shards(sharded, str(tmp_path / "shards"), rows_per_file=100)
+    found = write_shards(pages, f"{tmp_path}/shards", ["age", "site"], 4, F.lit(1), 6, 100)
+    assert_balanced_runs(found.collect(), [1] * 6_400, 4)
 
     files = [pq.read_table(file).to_pydict() for file in tmp_path.glob("shards/*/*.parquet")]
-    assert [len(file["slot"]) for file in files] == [100] * 64
+    assert [len(file["age"]) for file in files] == [100] * 64
     for name, value in (("age", 0.3), ("site", "site321")):
         assert sum(min(file[name]) <= value <= max(file[name]) for file in files) <= 16
 
@@ -54,7 +59,7 @@ def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
 def test_nulls_repeats_and_a_crowded_cell(spark):
     rows = [(n, "x" * (n % 7), None, "hot") for n in range(500)]
     rows += [(None, None, None, None)] * 3 + [(1, "é" * 100, "de", "a"), (2, "b", "en", None)] * 2
-    docs = with_clashing_columns(documents(spark, rows), "shard")
+    docs = with_clashing_columns(documents(spark, rows), "shard", "slot", "_metadata")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         found = hilbert_shards(docs, ["lang", "source"], 4, bits=3).collect()
     assert_extra_columns_kept(found)
