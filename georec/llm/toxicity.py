@@ -27,7 +27,7 @@ from georec.plans.lineage import materialize_measured
 
 SEGMENT = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa.float64())])
 SCAN = pa.struct([("words", pa.int64()), ("segments", pa.list_(SEGMENT))])
-BYTES_PER_LABEL = 32
+BYTES_PER_LABEL = 96
 # Intercept and slope that the logistic curve has without examples, and the weight of that belief.
 DEFAULT_CURVE = np.array([-5.0, 1.0])
 CURVE_RIDGE = 0.5
