@@ -81,7 +81,7 @@ def test_genre_audiences(spark, data_dir):
 def test_a_large_audience_counts_returning_users_once(spark):
     ratings = spark.range(200_000).select(
         (F.col("id") % 150_000 * 2**32).alias("user_id"),
-        F.lit(1).alias("item_id"),
+        F.least(F.col("id") + 1, F.lit(1)).alias("item_id"),
         F.lit(3.0).alias("rating"),
         F.when(F.col("id") < 100_000, 0).otherwise(40_000_000).alias("rated_at"),
     )

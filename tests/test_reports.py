@@ -33,7 +33,7 @@ def test_a_rerun_replaces_the_product_list_and_nothing_else(spark, data_dir, tmp
     pairs = [{"rating": str(rating), "title": title} for _, rating, title, _ in expected]
     assert delivered(tmp_path / "lowest_rated") == pairs
     assert (tmp_path / "notes.txt").read_text() == "keep"
-    assert [len(delivered(folder)) for folder in (tmp_path / "_earlier").iterdir()] == [30]
+    assert [len(delivered(folder)) for folder in sorted(tmp_path.glob("_earlier/*"))] == [30, 1]
 
 
 def test_the_mean_rating_is_delivered_even_without_low_ratings(spark, tmp_path):
@@ -80,7 +80,7 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
     meta = table(spark, "asin string, title string", [("a", ' A "hat",\n')])
 
     def export(rating):
-        ratings = spark.range(1).select(F.lit("a").alias("asin"), rating.alias("rating"))
+        ratings = spark.range(97, 98).select(F.char("id").alias("asin"), rating.alias("rating"))
         return rows_of(reports.export_low_ratings(ratings, meta, str(tmp_path)))
 
     export(F.lit(1.0))
