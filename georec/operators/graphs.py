@@ -1,5 +1,6 @@
 """Connected components and PageRank over a table of edges ``(source, target)``."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -32,12 +33,19 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
         return F.xxhash64(F.lit(len(levels)), node).alias(f"{node}_priority")
 
     while True:
+        remaining, counted = materialize_measured(
+            remaining.where(F.col("source") != F.col("target")).distinct()
+        )
+        # Full chunks connect the most, however finely the edges happen to be partitioned.
+        chunks = math.ceil((counted["rows"] + 1) / chunk_edges)
         pieces = materialize(
-            remaining.where(F.col("source") != F.col("target"))
-            .distinct()
+            remaining.coalesce(chunks)
             .select("*", priority("source"), priority("target"))
             .mapInArrow(find_roots, f"node {node_type}, root {node_type}")
         )
+        if chunks == 1:
+            labels = pieces.toDF("node", "component")
+            break
         adopted = pieces.groupBy("node").agg(
             F.min_by("root", priority("root")).alias("component"),
             (F.min("root") != F.max("root")).alias("joins_pieces"),
