@@ -44,7 +44,7 @@ HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 CORPUS_ORDER = ["doc", "version", "start"]
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, max_bucket: int = 512) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, max_bucket: int = 128) -> DataFrame:
     """Cut out every byte that lies in a ``length``-byte string which also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Strings
