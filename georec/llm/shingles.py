@@ -28,6 +28,9 @@ from georec.plans.partitions import hash_bucket, task_count
 # Bytes of text whose shingles are listed, and counted, in one piece.
 BLOCK_BYTES = 2 * 2**20
 SHARD_BYTES = 8 * 2**20
+# Beyond this corpus size both grow, up to a bound, so that the lists between them stay long.
+GROWTH_FROM_BYTES = 2**36
+MAX_GROWTH = 32
 HALF = np.uint64(32)
 
 
@@ -70,7 +73,8 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("text").where(F.col("text").rlike(WORD))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, shards = task_count(spark, size, BLOCK_BYTES), task_count(spark, size, SHARD_BYTES)
+    growth = min(max(math.sqrt(size / GROWTH_FROM_BYTES), 1), MAX_GROWTH)
+    blocks, shards = (task_count(spark, size, growth * part) for part in (BLOCK_BYTES, SHARD_BYTES))
 
     # Copies of a text collapse before the shuffle, so that even a very common one takes no room.
     blocked = (
