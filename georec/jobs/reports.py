@@ -104,16 +104,16 @@ def zone_traffic(
     Writes the rankings ``by_starts``, ``by_ends`` and ``by_total``, and ``map``, which has one
     GeoJSON Feature per line with its zone's total.
     """
-    features = materialize(read_zones(spark, zones_path))
+    features = read_zones(spark, zones_path)
     traffic = materialize(zones.zone_traffic(TRIP_FEED.read(spark, trips_path, records), features))
     shaded = zones.choropleth_table(traffic, features).orderBy("feature_pos")
     map_lines = shaded.select(feature_json(zone=F.col("zone_name"), total=F.col("total")))
-    publish(spark, output_dir, "map", map_lines.write.text)
     rankings = {
         f"by_{measure}": traffic.orderBy(F.desc(measure), "zone_name")
         for measure in ("starts", "ends", "total")
     }
-    _deliver(output_dir, **rankings)
+    write_map = partial(publish, spark, output_dir, "map", map_lines.write.text)
+    side_by_side(spark, [write_map, partial(_deliver, output_dir, **rankings)])
     return rankings["by_total"]
 
 
