@@ -55,8 +55,8 @@ def drop_exact_copies(
 
 
 def _with_verdict(docs: DataFrame, verdict: str, prefix_chars: int, filter_words: int) -> DataFrame:
-    word, bits, digest, content, group = unused_names(
-        docs, "word", "bits", "digest", "content", "group"
+    word, bits, digest, number, content, group = unused_names(
+        docs, "word", "bits", "digest", "number", "content", "group"
     )
 
     def result(*values: Column) -> Column:
@@ -74,14 +74,22 @@ def _with_verdict(docs: DataFrame, verdict: str, prefix_chars: int, filter_words
     unique = unique.withColumn(verdict, result(F.col("doc_id"), F.lit(1).cast("long"), F.lit(True)))
 
     hashed = probed.where(survives).drop(word, bits)
-    hashed = hashed.withColumns({digest: F.sha2(comparable_text(), 256), content: row_hash()})
-    groups = hashed.groupBy(digest).agg(
-        F.struct(F.min("doc_id").alias("first"), F.count("*").alias("size")).alias(group)
+    hashed = hashed.withColumns(
+        {digest: F.sha2(comparable_text(), 256), number: id_or_last(), content: row_hash()}
     )
+    members = materialize(hashed.groupBy(digest, number, "doc_id").count())
+    summary = F.struct(F.min("doc_id").alias("first"), F.sum("count").alias("size"))
+    groups = members.groupBy(digest).agg(summary.alias(group))
+
+    # Whole rows are shuffled once, by digest and id, which spreads even a very common text.
     first, size = F.col(group)["first"], F.col(group)["size"]
-    kept = F.col("doc_id").eqNullSafe(first) & is_first_row([digest, "doc_id"], content)
-    copies = lookup_join(hashed, groups, digest).withColumn(verdict, result(first, size, kept))
-    return unique.union(copies.drop(digest, content, group))
+    kept = F.col("doc_id").eqNullSafe(first) & is_first_row([digest, number], content)
+    copies = (
+        hashed.join(lookup_join(members.select(digest, number), groups, digest), [digest, number])
+        .withColumn(verdict, result(first, size, kept))
+        .drop(digest, number, content, group)
+    )
+    return unique.union(copies)
 
 
 def _survivors(docs: DataFrame, prefix_chars: int) -> DataFrame:
