@@ -5,6 +5,7 @@ it, therefore spans a small range of all dimensions at once, and a reader that f
 them can skip most files by their minima and maxima.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -53,8 +54,8 @@ def write_shards(
     curve_bits = bits * len(dimensions)
     if shards < 1 or bits > MAX_DIMENSION_BITS or not 1 <= curve_bits <= MAX_CURVE_BITS:
         raise ValueError(f"cannot cut a curve of {len(dimensions)} x {bits} bits in {shards}")
-    tie, index, place, *cells = unused_names(
-        docs, "tie", "index", "place", *(f"cell{number}" for number in range(len(dimensions)))
+    tie, index, place, run, *cells = unused_names(
+        docs, "tie", "index", "place", "run", *(f"cell{n}" for n in range(len(dimensions)))
     )
     values = dict(zip(cells, map(as_column, dimensions), strict=True))
     rows = docs.withColumns({tie: row_hash(), **values})
@@ -73,13 +74,16 @@ def write_shards(
             .drop(tie, *cells)
         )
 
-    shard = _part(place, _cuts(on_curve(listing).select(place, "weight"), shards))
+    # Each shard is cut further into runs of equal size, one for each task.
+    runs = math.ceil(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
+    run_cuts = _cuts(on_curve(listing).select(place, "weight"), shards * runs)
     ordered = (
         on_curve(rows)
-        .withColumns({"curve_index": F.col(index), "shard": shard})
-        .repartitionByRange(place)
+        .withColumn(run, _part(place, run_cuts))
+        .withColumns({"curve_index": F.col(index), "shard": (F.col(run) / runs).cast("int")})
+        .repartitionById(shards * runs, run)
         .sortWithinPartitions("shard", place)
-        .drop(index, place, "slot")
+        .drop(index, place, run, "slot")
     )
     ordered.write.partitionBy("shard").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return _with_slots(docs.sparkSession.read.schema(ordered.schema).parquet(folder))
