@@ -167,7 +167,7 @@ def _partition(sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFram
     to it form a ``family``. They are connected through it and need not visit each other, which
     keeps the work linear for a text with millions of near copies.
     """
-    oddness = F.struct((1 - F.col("shared") / F.col("size")).alias("own_share"), "node")
+    oddness = F.struct((-F.col("typicality")).alias("rarity"), "node")
     holders = sets.select("node", "size", oddness.alias("odd"), F.explode("prefix").alias("token"))
     typical = holders.groupBy("token").agg(F.min("odd").alias("typical"))
     followers = materialize(

@@ -66,6 +66,7 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     ``shared`` counts its tokens that other texts hold too. If these suffice to reach
     ``threshold``, the row has all its ``tokens``, and as ``prefix`` so many of the rarest shared
     ones that the prefixes of any two similar texts meet. Otherwise both lists are empty.
+    ``typicality`` is the higher, the more common even its rarest tokens are.
 
     Frequencies are counted over all texts, without a row per token. Each block of texts sends its
     tokens as one list to each counting shard and gets a list of one byte per token back.
@@ -92,7 +93,8 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     )
     return blocked.cogroup(answers.groupBy("asker")).applyInArrow(
         lambda block, answers: _rank(block, answers, width, threshold),
-        "node long, digest binary, size long, shared long, tokens array<long>, prefix array<long>",
+        "node long, digest binary, size long, shared long, typicality double, "
+        "tokens array<long>, prefix array<long>",
     )
 
 
@@ -133,13 +135,14 @@ def _rank(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -
     levels = elements(answers.sort_by("shard")["levels"])[asked_at]
     shared = np.add.reduceat(levels > 0, offsets[:-1], dtype=np.int64)
 
-    kept, prefixes = [], []
-    for tokens, start, common in zip(sets, offsets[:-1], shared, strict=True):
-        spare = common - math.ceil(threshold * len(tokens))
-        tokens = tokens.view(np.int64)[: len(tokens) if spare >= 0 else 0]
-        rarest_first = tokens[np.argsort(levels[start : start + len(tokens)], kind="stable")]
-        kept.append(tokens)
-        prefixes.append(rarest_first[len(tokens) - common :][: spare + 1])
+    kept, prefixes, typicality = [[]] * len(sets), [[]] * len(sets), np.zeros(len(sets))
+    for row, tokens in enumerate(sets):
+        needed = math.ceil(threshold * len(tokens))
+        if shared[row] >= needed:
+            own = levels[offsets[row] : offsets[row + 1]]
+            rarest = np.argsort(own, kind="stable")[: len(tokens) - needed + 1]
+            kept[row], typicality[row] = tokens.view(np.int64), own[rarest].mean()
+            prefixes[row] = kept[row][rarest[own[rarest] > 0]]
 
     digests = [hashlib.sha256(text).digest() for text in texts.cast(pa.binary()).to_pylist()]
     return pa.table(
@@ -148,6 +151,7 @@ def _rank(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -
             "digest": digests,
             "size": np.diff(offsets),
             "shared": shared,
+            "typicality": typicality,
             "tokens": pa.array(kept, pa.list_(pa.int64())),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
         }

@@ -88,6 +88,16 @@ def test_near_copies_and_shared_frames_cause_no_quadratic_work(spark):
     assert jaccard._visits(members, Fraction(9, 10)).count() < 2_000
 
 
+def test_the_original_leads_its_near_copies_even_if_their_edits_recur(spark):
+    words = prose(1, 200).split()
+    changed = [set(random.Random(seed).sample(range(200), seed % 4)) for seed in range(2_000)]
+    texts = [" ".join("the" if n in at else word for n, word in enumerate(words)) for at in changed]
+    sets = materialize(ranked_sets(numbered(spark, texts), 3, Fraction(9, 10)))
+    families = jaccard._partition(sets, Fraction(9, 10), spanning=True).select("family").distinct()
+    (only,) = families.collect()
+    assert only.family != jaccard.NO_FAMILY
+
+
 def test_a_group_is_opened_only_if_its_union_allows_a_match():
     held = np.packbits([[1] * 10 + [0] * 2, [0] * 2 + [1] * 10], axis=1)
     group = TokenGroup(np.arange(12), np.array([70, 71]), held.tobytes())
