@@ -82,6 +82,11 @@ def test_dimensions_with_a_single_value(spark):
     assert_balanced_runs(found, [2] * 4, 2)
 
 
+def test_a_single_shard_is_still_in_curve_order(spark):
+    docs = documents(spark, [(n * 37 % 101, "a") for n in range(101)])
+    assert_balanced_runs(hilbert_shards(docs, ["doc_id"], 1).collect(), [2] * 101, 1)
+
+
 def test_the_query_balances_bytes(spark, data_dir):
     found = queries.curve_shards(spark, data_dir).collect()
     texts = sql_rows("SELECT doc_id, encode(text) FROM documents", data_dir)
