@@ -15,7 +15,7 @@ are compared by 64-bit hashes. Nothing is sampled or capped.
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georec.llm.columns import (
@@ -31,7 +31,7 @@ from georec.llm.shingles import ranked_sets, text_digest
 from georec.llm.token_groups import GROUP_SCHEMA, LINK_SCHEMA, build_groups, query_groups
 from georec.operators.graphs import connected_components
 from georec.plans.joins import lookup_join
-from georec.plans.lineage import materialize, shuffles_released
+from georec.plans.lineage import materialize, materialize_measured, shuffles_released
 from georec.plans.partitions import hash_bucket
 
 GROUP_TEXTS = 128
@@ -134,7 +134,7 @@ def _classes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
 
 def _links(sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
     """The similar pairs of nodes; with ``spanning``, only enough to give the same components."""
-    members = materialize(_partition(sets.where(F.size("prefix") > 0), threshold, spanning))
+    members = _members(sets.where(F.size("prefix") > 0), threshold, spanning)
     visits = materialize(_visits(members, threshold))
 
     # A group that many texts visit is copied to several tasks.
@@ -159,40 +159,81 @@ def _links(sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
     return links.unionByName(to_leaders.toDF("source", "target"), allowMissingColumns=True)
 
 
-def _partition(sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
+def _members(sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
     """Give every set a ``group`` of bounded size, shared with sets that have the same leader.
 
     A set's leader is the most typical one among those that have one of its rarest tokens. Where a
     leader's following fills several groups and only components are wanted, those that are similar
     to it form a ``family``. They are connected through it and need not visit each other, which
     keeps the work linear for a text with millions of near copies.
+
+    The rest of such a following are strays, often the copies of other versions of that text. They
+    choose again among themselves, so that each version gets a family of its own.
     """
+    members, measured = materialize_measured(
+        _partition(sets, _nominations(sets), threshold, spanning), strays=F.count_if("stray")
+    )
+    if measured["strays"] <= GROUP_TEXTS:
+        return members
+    strays = members.where("stray")
+    regrouped = _partition(strays, _tried_nominations(strays, threshold), threshold, spanning)
+    # A stray may lead twice, and its two followings must not add up in one group.
+    regrouped = materialize(regrouped.withColumn("group", F.xxhash64("group")))
+    return members.where(~F.col("stray")).unionByName(regrouped)
+
+
+def _nominations(sets: DataFrame) -> DataFrame:
+    """For each of a set's rarest tokens, its most typical holder as a ``choice`` of leader."""
     oddness = F.struct((-F.col("typicality")).alias("rarity"), "node")
     holders = sets.select("node", "size", oddness.alias("odd"), F.explode("prefix").alias("token"))
-    typical = holders.groupBy("token").agg(F.min("odd").alias("typical"))
+    typical = holders.groupBy("token").agg(F.min("odd").alias("choice"))
+    return lookup_join(holders, typical, "token").select("node", "size", "choice")
+
+
+def _tried_nominations(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``_nominations``, led by those that many sets make and that prove to be similar."""
+
+    def ranked(rows: DataFrame, rank: int) -> DataFrame:
+        choice = F.struct(F.lit(rank).alias("rank"), "choice.rarity", "choice.node")
+        return rows.select("node", "size", choice.alias("choice"))
+
+    named = materialize(_nominations(sets).distinct()).withColumn("leader", F.col("choice.node"))
+    trials = lookup_join(named, _leaders(named, sets).where(F.col("parts") > 1), "leader")
+    proven = trials.join(sets.select("node", "tokens"), "node").where(_like_model(threshold))
+    return ranked(proven, 0).union(ranked(named, 1))
+
+
+def _partition(sets: DataFrame, named: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
+    """Let every set follow the least ``choice`` that it has ``named``, in a group and a family."""
     followers = materialize(
-        lookup_join(holders, typical, "token")
-        .groupBy("node", "size")
-        .agg(F.min("typical")["node"].alias("leader"))
+        named.groupBy("node", "size").agg(F.min("choice")["node"].alias("leader"))
     )
-    parts = F.ceil(F.greatest(F.count("*") / GROUP_TEXTS, F.sum("size") / GROUP_TOKENS))
-    leaders = (
-        followers.groupBy("leader")
-        .agg(parts.alias("parts"))
-        .join(sets.select("node", "tokens").toDF("leader", "model"), "leader")
-        .withColumn("model", F.when((F.col("parts") > 1) & spanning, F.col("model")))
-    )
-    common = F.array_size(F.array_intersect("tokens", "model")).cast("long")
-    sizes = F.col("size") + F.array_size("model")
-    similar = common * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+    crowded = (F.col("parts") > 1) & spanning
+    leaders = _leaders(followers, sets).withColumn("model", F.when(crowded, F.col("model")))
+    own = sets.select("node", "size", "shared", "typicality", "tokens", "prefix")
     return (
-        lookup_join(sets.join(followers.drop("size"), "node"), leaders, "leader")
-        .withColumn("family", F.when(similar, F.col("leader")).otherwise(NO_FAMILY))
+        lookup_join(own.join(followers.drop("size"), "node"), leaders, "leader")
+        .withColumn("family", F.when(_like_model(threshold), F.col("leader")).otherwise(NO_FAMILY))
         .withColumn("group", F.xxhash64("leader", "family", hash_bucket(F.col("parts"), "node")))
-        .select("node", "size", "shared", "tokens", "prefix", "family", "group")
+        .withColumn("stray", crowded & (F.col("family") == NO_FAMILY))
+        .select(*own.columns, "family", "group", "stray")
     )
 
 
+def _leaders(followers: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each ``leader`` with its tokens as ``model``, and how many ``parts`` its followers fill."""
+    parts = F.ceil(F.greatest(F.count("*") / GROUP_TEXTS, F.sum("size") / GROUP_TOKENS))
+    models = sets.select("node", "tokens").toDF("leader", "model")
+    return followers.groupBy("leader").agg(parts.alias("parts")).join(models, "leader")
+
+
+def _like_model(threshold: Fraction) -> Column:
+    """Whether a set's ``tokens`` are similar to the ``model``; null without one."""
+    common = F.array_size(F.array_intersect("tokens", "model")).cast("long")
+    sizes = F.col("size") + F.array_size("model")
+    return common * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+
+
 def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of a ``node`` and a ``group`` that the matrix cannot rule out.
 

@@ -56,9 +56,17 @@ def brute_force_links(texts, width, threshold):
             yield a, b, common / either
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8)])
-def test_components_equal_brute_force(spark, width, threshold):
-    texts = tricky_texts()
+def copied_versions(spacings, copies):
+    """Versions of one text, with a new word at each of these spacings, and their near copies."""
+    words = prose(1, 200).split()
+    versions = [
+        " ".join(f"v{v}w{n}" if n % every == 5 * v else word for n, word in enumerate(words))
+        for v, every in enumerate(spacings)
+    ]
+    return versions + [edited(versions[seed % len(versions)], seed, 1) for seed in range(copies)]
+
+
+def assert_components_equal_brute_force(spark, texts, width, threshold):
     component = np.arange(len(texts))
     for a, b, _ in brute_force_links(texts, width, threshold):
         low, high = sorted([component[a], component[b]])
@@ -68,6 +76,18 @@ def test_components_equal_brute_force(spark, width, threshold):
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8)])
+def test_components_equal_brute_force(spark, width, threshold):
+    assert_components_equal_brute_force(spark, tricky_texts(), width, threshold)
+
+
+def test_versions_on_both_sides_of_the_threshold_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "GROUP_TEXTS", 16)
+    texts = copied_versions([200, 100, 100, 70, 50, 40], copies=480)
+    texts += [edited(text, seed, 3) for seed, text in enumerate(texts[:100], start=1_000)]
+    assert_components_equal_brute_force(spark, texts, 3, 0.9)
+
+
 def test_pairs_equal_brute_force_even_in_tiny_groups_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "GROUP_TEXTS", 16)
     monkeypatch.setattr(jaccard, "QUERIES_PER_TILE", 20)
@@ -82,18 +102,25 @@ def test_near_copies_and_shared_frames_cause_no_quadratic_work(spark):
     texts = [base, *(edited(base, seed, 1) for seed in range(2_000))]
     texts += [f"{frame} {prose(10 + seed, 40)}" for seed in range(2_000)]
     sets = materialize(ranked_sets(numbered(spark, texts), 3, Fraction(9, 10)))
-    members = jaccard._partition(sets.where("size(prefix) > 0"), Fraction(9, 10), spanning=True)
-    members = materialize(members)
+    members = jaccard._members(sets.where("size(prefix) > 0"), Fraction(9, 10), spanning=True)
     assert members.count() <= 2_001
     assert jaccard._visits(members, Fraction(9, 10)).count() < 2_000
 
 
+def test_several_much_copied_versions_cause_no_quadratic_work(spark):
+    texts = copied_versions([40] * 4, copies=4_000)
+    sets = materialize(ranked_sets(numbered(spark, texts), 3, Fraction(9, 10)))
+    members = jaccard._members(sets, Fraction(9, 10), spanning=True)
+    assert members.count() == len(set(texts))
+    assert jaccard._visits(members, Fraction(9, 10)).count() < 4_000
+
+
 def test_the_original_leads_its_near_copies_even_if_their_edits_recur(spark):
     words = prose(1, 200).split()
     changed = [set(random.Random(seed).sample(range(200), seed % 4)) for seed in range(2_000)]
     texts = [" ".join("the" if n in at else word for n, word in enumerate(words)) for at in changed]
     sets = materialize(ranked_sets(numbered(spark, texts), 3, Fraction(9, 10)))
-    families = jaccard._partition(sets, Fraction(9, 10), spanning=True).select("family").distinct()
+    families = jaccard._members(sets, Fraction(9, 10), spanning=True).select("family").distinct()
     (only,) = families.collect()
     assert only.family != jaccard.NO_FAMILY
 
