@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from georec.jobs import exports, ingest, reports
+from georec.plans.lineage import tables_released
 from georec.queries.registry import all_queries
 from georec.session import build_session
 from georec.sources.deliveries import infer_file_schemas, read_lines
@@ -116,14 +117,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print or save its result."""
+    """Run one command and print or save its result; its intermediate tables are then deleted."""
     arguments = vars(build_parser().parse_args(argv))
     command, show, save = (arguments.pop(name) for name in ("command", "show", "save"))
-    result = COMMANDS[command](build_session(f"georec {command}"), **arguments)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    spark = build_session(f"georec {command}")
+    with tables_released(spark):
+        result = COMMANDS[command](spark, **arguments)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,8 @@ Result = TypeVar("Result")
 def side_by_side(
     spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:
-    """Run ``actions`` in threads that keep the caller's job group; results come in order."""
+    """Run ``actions`` in threads with the caller's job group and context; results are in order."""
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [job.result() for job in running]

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import Any
 
@@ -11,9 +12,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from georec.plans.concurrency import side_by_side
+from georec.sources import filesystem
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that this module has created within the innermost ``tables_released`` block.
+_written: ContextVar[list[str]] = ContextVar("written")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -44,10 +49,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table reports its true size to the optimizer and lets each consumer
     read only the columns it needs.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = new_folder(frame.sparkSession, "stage")
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _read_back(frame, folder)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, then delete the tables that it wrote on the way."""
+    folder = new_folder(spark, "stage")
+    with tables_released(spark):
+        frame = build()
+        frame.write.parquet(folder)
+    return _read_back(frame, folder)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -62,6 +75,24 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, [partial(materialize, frame) for frame in frames])
 
 
+@contextmanager
+def tables_released(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables materialized within the block when it ends, even by an error.
+
+    Frames that read them cannot be used afterwards. Nothing else is touched: neither earlier
+    tables, nor those of other threads, nor any folder that a caller has written.
+    """
+    folders: list[str] = []
+    outer = _written.set(folders)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for folder in folders:
+            system, path = filesystem.resolve(spark, folder)
+            system.delete(path, True)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees the shuffle files of each action as soon as it has ended.
@@ -75,3 +106,9 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _read_back(frame: DataFrame, folder: str) -> DataFrame:
+    """Scan the new table of ``frame``, and list it for release if a block asks for that."""
+    _written.get([]).append(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

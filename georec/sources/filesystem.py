@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries in ``folder``; none if it does not exist."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     if not system.exists(path):
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
@@ -21,20 +21,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     system.mkdirs(path)
 
 
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, failing if it exists."""
-    system, path = _resolve(spark, file)
+    system, path = resolve(spark, file)
     system.create(path, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``."""
-    system, source_path = _resolve(spark, source)
-    _, target_path = _resolve(spark, target)
+    system, source_path = resolve(spark, source)
+    _, target_path = resolve(spark, target)
     if not system.rename(source_path, target_path):
         raise OSError(f"could not move {source} to {target}")
 
@@ -53,6 +53,7 @@ def publish(spark: SparkSession, parent: str, name: str, write: Callable[[str],
     move(spark, draft, target)
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple:
+def resolve(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system that holds ``location``, and the path within it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

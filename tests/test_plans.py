@@ -1,7 +1,10 @@
 """Lineage, hot keys and what reaches the scan."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,9 +22,13 @@ from georec.plans.joins import (
 from georec.plans.lineage import (
     SHUFFLE_CLEANUP,
     materialize,
+    materialize_all,
     materialize_measured,
+    materialize_result,
+    new_folder,
     shared_folder,
     shuffles_released,
+    tables_released,
 )
 from georec.queries import catalog, places, trips
 from tests.support import assert_same_rows, plan_of, rows_of, settings
@@ -35,12 +42,45 @@ def hot_rows(spark, count):
     return spark.range(count, numPartitions=8).withColumn("key", key)
 
 
+def is_stored(frame):
+    """Whether the files that ``frame`` was made to read still exist."""
+    return all(Path(urlparse(file).path).exists() for file in frame.inputFiles())
+
+
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     stored, measured = materialize_measured(spark.range(10), total=F.sum("id"))
     assert measured == {"rows": 10, "total": 45}
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_block_releases_only_the_tables_that_it_materialized(spark):
+    rows, output = spark.range(3, numPartitions=1), new_folder(spark, "output")
+    earlier = materialize(rows)
+    with pytest.raises(KeyError), tables_released(spark), ThreadPoolExecutor() as elsewhere:
+        own = [materialize(earlier), *materialize_all(rows, rows)]
+        foreign = elsewhere.submit(materialize, rows).result()
+        rows.write.parquet(output)
+        assert all(map(is_stored, own))
+        raise KeyError
+    assert not any(map(is_stored, own))
+    for kept in (earlier, foreign, spark.read.parquet(output)):
+        assert_same_rows(kept, rows)
+
+
+def test_a_result_outlives_its_steps_until_an_outer_block_ends(spark):
+    steps = []
+
+    def doubled():
+        steps.append(materialize(spark.range(3, numPartitions=1)))
+        return steps[0].withColumn("id", 2 * F.col("id"))
+
+    with tables_released(spark):
+        result = materialize_result(spark, doubled)
+        assert not is_stored(steps[0])
+        assert_same_rows(result, [(0,), (2,), (4,)])
+    assert not is_stored(result)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
