@@ -2,13 +2,14 @@
 
 A commit writes its datasets to ``<folder>/<dataset>/commit=<name>`` and then creates the marker
 ``<folder>/commits/<name>``. Readers ignore data without a marker, and nothing is ever overwritten.
-One writer at a time is assumed.
+One writer at a time is assumed. Once that folder is full, markers go on in ``commits-1`` and so on,
+so that a job which runs for years lists only the newest ones again.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from georec.sources import filesystem
 Merge = Callable[[DataFrame], DataFrame]
 
 COMMITS_PER_COMPACTION = 8
+MARKERS_PER_PAGE = 512
 
 
 def greatest_by(keys: Sequence[str], order: Sequence[str]) -> Merge:
@@ -91,6 +93,7 @@ class StoredTable:
         earlier = self._commits()
         number = len(earlier) + 1
         name = f"{number:010d}-{uuid.uuid4().hex}"
+        marker = f"{self._page(len(self._full_pages))}/{name}"
         rows = rows.select(self.schema.names)
         if self.merge:
             absorbed = self._live(earlier, after=number - _span(number))
@@ -105,11 +108,29 @@ class StoredTable:
 
         writes = [partial(write, dataset, frame) for dataset, frame in attachments.items()]
         side_by_side(self.spark, [partial(write, "rows", rows, self.partition_by), *writes])
-        filesystem.create_marker(self.spark, f"{self.folder}/commits/{name}")
+        filesystem.create_marker(self.spark, marker)
+
+    @cached_property
+    def _full_pages(self) -> dict[int, list[str]]:
+        """The markers in each folder that takes no more, by the folder's number."""
+        return {}
+
+    def _page(self, number: int) -> str:
+        return f"{self.folder}/commits-{number}" if number else f"{self.folder}/commits"
 
     def _commits(self) -> list[str]:
-        names = filesystem.list_names(self.spark, f"{self.folder}/commits")
-        if [int(name.partition("-")[0]) for name in names] != list(range(1, len(names) + 1)):
+        commits, page = [], 0
+        while True:
+            names = self._full_pages.get(page) or self._markers(page, first=len(commits) + 1)
+            commits += names
+            if len(names) < MARKERS_PER_PAGE:
+                return commits
+            self._full_pages[page] = names
+            page += 1
+
+    def _markers(self, page: int, first: int) -> list[str]:
+        names = filesystem.list_names(self.spark, self._page(page))
+        if any(int(name.partition("-")[0]) != number for number, name in enumerate(names, first)):
             raise RuntimeError(f"{self.folder} lacks a commit, or two writers made the same one")
         return names
 

@@ -4,12 +4,13 @@ import csv
 import json
 import os
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from georec.sources import files, schemas, stored
+from georec.sources import files, filesystem, schemas, stored
 from georec.sources.deliveries import read_lines
 from georec.sources.geojson import read_zones, with_polygons, write_zones
 from georec.sources.stored import StoredTable, greatest_by, sum_by
@@ -134,6 +135,22 @@ def test_upserts_compact_and_keep_earlier_versions_readable(spark, tmp_path, mon
     assert len({file.rpartition("/")[0] for file in counts.read().inputFiles()}) == 3
 
 
+def test_only_the_newest_markers_are_listed_again(spark, tmp_path, monkeypatch):
+    counts = StoredTable(spark, str(tmp_path), COUNTS)
+    for number in range(6):
+        # The first folder has more markers than a page, as in a table that had only that folder.
+        monkeypatch.setattr(stored, "MARKERS_PER_PAGE", 100 if number < 3 else 2)
+        counts.commit(table(spark, COUNTS, [("a", number)]))
+    reopened = StoredTable(spark, str(tmp_path), COUNTS)
+    assert_same_rows(reopened.read(), [("a", number) for number in range(6)])
+    assert_same_rows(reopened.read(4), [("a", number) for number in range(4)])
+
+    listing = Mock(wraps=filesystem.list_names)
+    monkeypatch.setattr(filesystem, "list_names", listing)
+    assert counts.version == 6
+    listing.assert_called_once_with(spark, f"{tmp_path}/commits-2")
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     counts = StoredTable(spark, str(tmp_path), COUNTS)
     counts.commit(table(spark, COUNTS, [("a", 1)]))
