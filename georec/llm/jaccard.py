@@ -31,7 +31,12 @@ from georec.llm.shingles import ranked_sets, text_digest
 from georec.llm.token_groups import GROUP_SCHEMA, LINK_SCHEMA, build_groups, query_groups
 from georec.operators.graphs import connected_components
 from georec.plans.joins import lookup_join
-from georec.plans.lineage import materialize, materialize_measured, shuffles_released
+from georec.plans.lineage import (
+    materialize,
+    materialize_measured,
+    materialize_result,
+    shuffles_released,
+)
 from georec.plans.partitions import hash_bucket
 
 GROUP_TEXTS = 128
@@ -86,7 +91,7 @@ def jaccard_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
     """
     limit = _checked(width, threshold)
     with shuffles_released(docs.sparkSession):
-        sets = materialize(ranked_sets(docs, width, limit))
+        sets = _stored_sets(docs, width, limit)
         links = _links(sets, limit, spanning=False)
         names = materialize(_named(sets, docs).select("node", "text_id"))
     nodes = [F.least("source", "target").alias("source"), F.greatest("source", "target")]
@@ -107,6 +112,10 @@ def _checked(width: int, threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
+def _stored_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    return materialize_result(docs.sparkSession, partial(ranked_sets, docs, width, threshold))
+
+
 def _named(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The distinct texts, each with the smallest id that has it."""
     ids = docs.groupBy(text_digest().alias("digest")).agg(F.min(id_or_last()).alias("text_id"))
@@ -116,10 +125,14 @@ def _named(sets: DataFrame, docs: DataFrame) -> DataFrame:
 def _classes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """Per distinct text, its ``component_id`` and whether it ``is_first`` in that component."""
     limit = _checked(width, threshold)
-    with shuffles_released(docs.sparkSession):
-        sets = materialize(ranked_sets(docs, width, limit))
+
+    def labelled() -> DataFrame:
+        sets = _stored_sets(docs, width, limit)
         components = connected_components(_links(sets, limit, spanning=True))
-        texts = materialize(_named(sets, docs).join(components, "node", "left"))
+        return _named(sets, docs).join(components, "node", "left")
+
+    with shuffles_released(docs.sparkSession):
+        texts = materialize_result(docs.sparkSession, labelled)
     place = F.struct("text_id", "digest")
     linked = texts.where(F.col("component").isNotNull())
     firsts = linked.groupBy("component").agg(F.min(place).alias("first"))
