@@ -5,6 +5,8 @@ All but the last return the columns they were given, extra ones included. An emp
 empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from georec.llm.columns import unused_names
@@ -13,7 +15,7 @@ from georec.llm.jaccard import drop_near_copies
 from georec.llm.language import fit_language_model, keep_identified
 from georec.llm.mixing import mix_sources
 from georec.llm.packing import pack_documents
-from georec.plans.lineage import materialize
+from georec.plans.lineage import materialize_result
 from georec.sources.tables import read_table
 
 
@@ -65,8 +67,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing the result of each as Parquet."""
+    """Apply all stages to the table ``documents``, storing the result of each as Parquet.
+
+    The tables that a stage writes on the way are deleted as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
