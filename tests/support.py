@@ -2,8 +2,9 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -69,6 +70,26 @@ def plan_of(frame: DataFrame) -> str:
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffle_files(spark: SparkSession) -> dict[str, int]:
+    """The size of each shuffle file that a local session now has on disk, by name."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in disk.localDirs():
+        for file in Path(folder.getPath()).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file.name] = file.stat().st_size
+    return sizes
+
+
+def shuffle_sizes(spark: SparkSession, earlier: dict[str, int]) -> list[int]:
+    """The bytes of each shuffle on disk that is not among the ``earlier`` files."""
+    sizes = Counter()
+    for name, size in shuffle_files(spark).items():
+        if name not in earlier:
+            sizes[name.split("_")[1]] += size
+    return list(sizes.values())
+
+
 def refuse_unscalable_plans(spark: SparkSession, patch: pytest.MonkeyPatch) -> None:
     """Make every write and collect fail whose plan joins all pairs or runs Python row by row."""
 
