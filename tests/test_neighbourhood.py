@@ -165,3 +165,11 @@ def test_ranking_metrics(spark):
     ndcg = (1 / np.log2(3) / (1 + 1 / np.log2(3))).item()
     expected = [(1, 2, [9, 8, 7], 1, 1 / 3, 0.5, ndcg), (2, 1, [], 0, 0.0, 0.0, 0.0)]
     assert_same_rows(ranking_metrics(lists, liked, 3), expected)
+
+
+def test_a_prolific_user_gets_the_same_item_based_recommendations(spark, monkeypatch):
+    frame = table(spark, RATINGS, [*TRAIN, (5, 10, 1), (5, 20, 3), (5, 40, 5), (5, 50, 0)])
+    together = rows_of(neighbourhood.recommend_from_items(frame))
+    assert [row[2] for row in together if row[0] == 5] == [30]
+    monkeypatch.setattr(neighbourhood, "VOTES_PER_TASK", 25)
+    assert_same_rows(neighbourhood.recommend_from_items(frame), together)
