@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from georec.queries.neighbours import rating_train_test_split
 from georec.recommend import neighbourhood, ratings
-from georec.recommend.baselines import predict_global_mean
+from georec.recommend.baselines import predict_global_mean, predict_with_offsets
 from georec.recommend.evaluation import ranking_metrics, rmse
 from georec.recommend.paths import mean_over_paths
-from tests.support import assert_same_rows, plan_of, rows_of, sql_rows, table
+from tests.support import assert_same_rows, plan_of, rows_of, settings, sql_rows, table
 
 RATINGS = "user_id long, item_id long, rating double"
 TRAIN = [
@@ -173,3 +173,11 @@ def test_a_prolific_user_gets_the_same_item_based_recommendations(spark, monkeyp
     assert [row[2] for row in together if row[0] == 5] == [30]
     monkeypatch.setattr(neighbourhood, "VOTES_PER_TASK", 25)
     assert_same_rows(neighbourhood.recommend_from_items(frame), together)
+
+
+def test_offsets_are_not_forced_through_the_driver(spark):
+    train = table(spark, RATINGS, TRAIN)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        predicted = predict_with_offsets(train, train, iterations=2)
+        assert len(predicted.collect()) == len(TRAIN)
+        assert "BroadcastExchange" not in plan_of(predicted)
