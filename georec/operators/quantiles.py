@@ -12,10 +12,15 @@ SKETCHES_PER_CORE = 4
 
 
 def for_sketching(frame: DataFrame) -> DataFrame:
-    """Cap the number of tasks, because one reducer merges a sketch from each of them."""
+    """Cap the number of tasks, because one reducer merges a sketch from each of them.
+
+    Surplus partitions are joined by a shuffle, which carries only the columns used afterwards.
+    Coalescing them would cap the scan too, so that each task read more as the input grew.
+    """
     spark = frame.sparkSession
     reducers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.coalesce(max(SKETCHES_PER_CORE * spark.sparkContext.defaultParallelism, reducers))
+    sketches = max(SKETCHES_PER_CORE * spark.sparkContext.defaultParallelism, reducers)
+    return frame.repartition(sketches) if frame.rdd.getNumPartitions() > sketches else frame
 
 
 def exact_median(
